@@ -20,9 +20,12 @@ JSON_NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 # Bare numerals that Spark's parser accepts but strict JSON (with the usual
 # NaN, Infinity and -Infinity extension) does not.
 _EXTRA_NUMERALS = r"(\+INF|-INF|(?<![A-Za-z])INF(?![A-Za-z])|\+Infinity|[+-]NaN)"
-# A JSON string literal, used to blank out string contents before looking
-# for bare numerals.
-_STRING_LITERAL = r'"(?:[^"\\]|\\.)*"'
+# Escape sequences, then string literals (which then hold no backslash), are
+# blanked out before looking for bare numerals.  Both patterns are plain
+# character-class loops, which the JVM's regex engine runs without
+# recursion, so long texts cannot overflow its stack.
+_ESCAPE = r"\\."
+_PLAIN_STRING = r'"[^"]*"'
 
 # Strict JSON: no single-quoted strings (Spark allows them by default).
 JSON_OPTIONS = {"allowSingleQuotes": "false"}
@@ -69,7 +72,8 @@ def json_document(text: Column) -> Column:
     )
     # Rare numerals Spark accepts (+INF, -INF, ...) make the text malformed.
     suspicious = (F.instr(text, "INF") > 0) | (F.instr(text, "+Infinity") > 0) | (F.instr(text, "NaN") > 0)
-    extra_numeral = suspicious & F.regexp_replace(text, _STRING_LITERAL, '""').rlike(_EXTRA_NUMERALS)
+    outside_strings = F.regexp_replace(F.regexp_replace(text, _ESCAPE, "_"), _PLAIN_STRING, '""')
+    extra_numeral = suspicious & outside_strings.rlike(_EXTRA_NUMERALS)
     status = F.when(text.isNull(), F.lit(None)).when(
         (parsed_status != "malformed") & extra_numeral, F.lit("malformed")
     ).otherwise(parsed_status)

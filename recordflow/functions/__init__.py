@@ -4,7 +4,6 @@ from recordflow.functions.json import (
     JSON_NUMBER_PATTERN,
     bigint_value,
     double_value,
-    json_document,
     last_value,
     strip_one_cr,
 )
@@ -15,7 +14,6 @@ __all__ = [
     "bigint_value",
     "decode_utf8",
     "double_value",
-    "json_document",
     "last_value",
     "strip_one_cr",
 ]

@@ -1,7 +1,7 @@
 """Strict JSON syntax checks and value coercion with built-in expressions.
 
 Spark's JSON reader is lenient: it ignores trailing text after the first
-value.  ``json_document`` therefore parses the text wrapped in an array
+value.  The document check therefore parses the text wrapped in an array
 followed by a sentinel that holds the MD5 of the text.  The sentinel can
 only come back intact when the parser consumed the text as exactly one JSON
 value, so trailing junk, two objects on a line, cut lines and unbalanced
@@ -40,44 +40,32 @@ def strip_one_cr(value: Column | str) -> Column:
     return F.when(col.endswith("\r"), col.substr(F.lit(1), F.length(col) - 1)).otherwise(col)
 
 
-def json_document(text: Column) -> Column:
-    """Parse text as one JSON document.
-
-    Returns ``struct<status string, doc map<string,string>>``.  ``status`` is
-    ``object``, ``not_object`` or ``malformed``; ``doc`` holds the top-level
-    entries of an object in document order, repeated keys included, each value
-    as text (strings unchanged, other values as compact JSON, JSON null as
-    null).  A null text gives a null status.
-    """
-    digest = F.md5(text)
-    as_object = F.from_json(
-        F.concat(F.lit("["), text, F.lit(',{"#":"'), digest, F.lit('"}]')),
-        "array<map<string,string>>",
-        JSON_OPTIONS,
+def object_wrapper(text: Column, digest: Column) -> Column:
+    """Parse ``[text, {"#": digest}]``: element 1 is the object's entries when text is one object."""
+    return F.from_json(
+        F.concat(F.lit("["), text, F.lit(',{"#":"'), digest, F.lit('"}]')), "array<map<string,string>>", JSON_OPTIONS
     )
-    object_ok = F.coalesce(
-        (F.size(as_object) == 2) & (F.try_element_at(F.try_element_at(as_object, F.lit(2)), F.lit("#")) == digest),
+
+
+def object_wrapper_ok(wrapped: Column, digest: Column) -> Column:
+    """True when the parser consumed the whole text and reached the sentinel."""
+    return F.coalesce(
+        (F.size(wrapped) == 2) & (F.try_element_at(F.try_element_at(wrapped, F.lit(2)), F.lit("#")) == digest),
         F.lit(False),
     )
-    doc = F.try_element_at(as_object, F.lit(1))
-    as_value = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>", JSON_OPTIONS)
-    value_ok = F.coalesce(
-        (F.size(as_value) == 2) & (F.try_element_at(as_value, F.lit(2)) == digest), F.lit(False)
-    )
-    parsed_status = (
-        F.when(object_ok & doc.isNotNull(), F.lit("object"))
-        .when(object_ok, F.lit("not_object"))
-        .when(value_ok, F.lit("not_object"))
-        .otherwise(F.lit("malformed"))
-    )
-    # Rare numerals Spark accepts (+INF, -INF, ...) make the text malformed.
+
+
+def value_wrapper_ok(text: Column, digest: Column) -> Column:
+    """True when ``text`` is exactly one JSON value of any kind (parsed as ``[text, "digest"]``)."""
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>", JSON_OPTIONS)
+    return F.coalesce((F.size(wrapped) == 2) & (F.try_element_at(wrapped, F.lit(2)) == digest), F.lit(False))
+
+
+def has_extra_numeral(text: Column) -> Column:
+    """True when the text holds a bare numeral such as ``+INF`` that strict JSON rejects."""
     suspicious = (F.instr(text, "INF") > 0) | (F.instr(text, "+Infinity") > 0) | (F.instr(text, "NaN") > 0)
     outside_strings = F.regexp_replace(F.regexp_replace(text, _ESCAPE, "_"), _PLAIN_STRING, '""')
-    extra_numeral = suspicious & outside_strings.rlike(_EXTRA_NUMERALS)
-    status = F.when(text.isNull(), F.lit(None)).when(
-        (parsed_status != "malformed") & extra_numeral, F.lit("malformed")
-    ).otherwise(parsed_status)
-    return F.struct(status.alias("status"), F.when(status == "object", doc).alias("doc"))
+    return suspicious & outside_strings.rlike(_EXTRA_NUMERALS)
 
 
 def key_position(doc: Column, key: str) -> Column:

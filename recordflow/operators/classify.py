@@ -30,9 +30,12 @@ from recordflow.functions.json import (
     JSON_OPTIONS,
     bigint_value,
     double_value,
-    json_document,
+    has_extra_numeral,
     last_value,
+    object_wrapper,
+    object_wrapper_ok,
     strip_one_cr,
+    value_wrapper_ok,
 )
 from recordflow.functions.utf8 import decode_utf8
 from recordflow.specs import BIGINT, DAY_FIELDS, DOUBLE, HOURS, RecordSpec
@@ -56,23 +59,48 @@ def parse_text(df: DataFrame, text: Column, spec: RecordSpec | None = None) -> D
 
     Adds ``_rf_text`` (the text), ``_rf_status`` (object, not_object,
     malformed, or null when the text itself is null) and ``_rf_doc`` (the
-    top-level entries of an object).  For a spec with an ``hours`` record it
-    also adds ``_rf_hours``, the object under the last ``hours`` key as a map
-    in document order (null when that value is not an object).
+    top-level entries of an object, in document order with repeated keys,
+    values as text).  For a spec with an ``hours`` record it also adds
+    ``_rf_hours_<key>``, the object under the last such key as a map in
+    document order (null when that value is not an object).
+
+    Each step sits behind a barrier so that every JSON parse runs once per
+    record: one parse for a valid object, a second one only for texts that
+    are not objects.
     """
-    base = df.withColumn(f"{_P}text", text)
-    parsed = json_document(F.col(f"{_P}text"))
-    cols = [F.col(f"`{c}`") for c in base.columns] + [
-        parsed["status"].alias(f"{_P}status"),
-        parsed["doc"].alias(f"{_P}doc"),
-    ]
+    keep = [F.col(f"`{c}`") for c in df.columns]
+    t, d = F.col(f"{_P}text"), F.col(f"{_P}digest")
+    step1 = _barrier(df.select(*keep, text.alias(f"{_P}text")).withColumn(f"{_P}digest", F.md5(F.col(f"{_P}text"))))
+    step2 = _barrier(step1.select(*keep, t, d, object_wrapper(t, d).alias(f"{_P}wrapped")))
+    wrapped = F.col(f"{_P}wrapped")
+    object_ok = object_wrapper_ok(wrapped, d)
+    step3 = _barrier(step2.select(
+        *keep, t,
+        object_ok.alias(f"{_P}object_ok"),
+        F.try_element_at(wrapped, F.lit(1)).alias(f"{_P}first"),
+        F.when(~object_ok, value_wrapper_ok(t, d)).alias(f"{_P}value_ok"),
+    ))
+    ok, first, value_ok = F.col(f"{_P}object_ok"), F.col(f"{_P}first"), F.col(f"{_P}value_ok")
+    parsed = (
+        F.when(t.isNull(), F.lit(None))
+        .when(ok & first.isNotNull(), F.lit("object"))
+        .when(ok | value_ok, F.lit("not_object"))
+        .otherwise(F.lit("malformed"))
+    )
+    step4 = _barrier(step3.select(*keep, t, parsed.alias(f"{_P}parsed"), first))
+    p = F.col(f"{_P}parsed")
+    status = F.when(p.isNotNull() & (p != "malformed") & has_extra_numeral(t), F.lit("malformed")).otherwise(p)
+    cols = [*keep, t, status.alias(f"{_P}status")]
+    step5 = _barrier(step4.select(*cols, first))
+    st = F.col(f"{_P}status")
+    out = [*keep, t, st, F.when(st == "object", F.col(f"{_P}first")).alias(f"{_P}doc")]
     if spec is not None and any(f.dtype == HOURS for f in spec.fields):
         hours_keys = [f.source_key for f in spec.fields if f.dtype == HOURS]
         schema = "struct<" + ",".join(f"`{k}`:map<string,string>" for k in hours_keys) + ">"
-        nested = F.from_json(F.col(f"{_P}text"), schema, JSON_OPTIONS)
+        nested = F.from_json(t, schema, JSON_OPTIONS)
         for k in hours_keys:
-            cols.append(F.when(parsed["status"] == "object", nested[k]).alias(f"{_P}hours_{k}"))
-    return _barrier(base.select(*cols))
+            out.append(F.when(st == "object", nested[k]).alias(f"{_P}hours_{k}"))
+    return _barrier(step5.select(*out))
 
 
 def _first_name(conditions: list[tuple[Column, str]]) -> Column:

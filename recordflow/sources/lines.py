@@ -18,6 +18,21 @@ LINE_SCHEMA = T.StructType(
 )
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks before CPU-heavy parsing.
+
+    A scan is as wide as its splits: one gzip file, or one Parquet row
+    group, is read by one task however large it is.  Parsing JSON costs far
+    more than moving the raw text, so a scan narrower than the cluster
+    (default: ``spark.default.parallelism``) is redistributed round-robin;
+    a wide scan is left alone and costs no shuffle.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 def read_lines(spark: SparkSession, glob: str) -> DataFrame:
     """Read every line of the text files matching ``glob``.
 
@@ -27,7 +42,7 @@ def read_lines(spark: SparkSession, glob: str) -> DataFrame:
     ``file_ts`` (modification time) and ``value``.
     """
     df = spark.read.option("lineSep", "\n").text(glob)
-    return df.select(
+    return spread(df).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_ts"),
         F.col("value"),
@@ -36,4 +51,4 @@ def read_lines(spark: SparkSession, glob: str) -> DataFrame:
 
 def line_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table of landing lines (line_id, path, file_ts, line_no, value)."""
-    return spark.read.parquet(path)
+    return spread(spark.read.parquet(path))

@@ -50,7 +50,9 @@ def read_messages(
 
 def read_message_log(spark: SparkSession, path: str) -> DataFrame:
     """Read a bounded message log (a Parquet table of messages) as a batch."""
-    return spark.read.parquet(path)
+    from recordflow.sources.lines import spread
+
+    return spread(spark.read.parquet(path))
 
 
 def publish_lines(lines: DataFrame, destination: str | None, fmt: str = "parquet", value: str = "value",

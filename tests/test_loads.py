@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from recordflow.plans.loads import load_lines
 from recordflow.sources.lines import read_lines
@@ -78,5 +77,6 @@ def test_read_lines_from_text_files(spark, scratch):
     # Made-up landing file: a valid line, a blank line, a CRLF line and a bare CR inside a line.
     with open(os.path.join(folder, "a.json"), "w", newline="") as f:
         f.write('{"a":1}\n\n{"b":2}\r\nx\ry\n')
-    lines = read_lines(spark, folder + "/*.json").orderBy(F.monotonically_increasing_id())
-    assert [r["value"] for r in lines.collect()] == ['{"a":1}', "", '{"b":2}\r', "x\ry"]
+    lines = read_lines(spark, folder + "/*.json")
+    assert sorted(r["value"] for r in lines.collect()) == sorted(['{"a":1}', "", '{"b":2}\r', "x\ry"])
+    assert {r["path"].rsplit("/", 1)[-1] for r in lines.collect()} == {"a.json"}

@@ -359,3 +359,26 @@ def publish_and_stream_covid(spark, tables_dir):
     query = load.start(stream_messages(spark, topic, max_files_per_trigger=4), f"{root}/checkpoint")
     query.awaitTermination()
     return wh.read("test.yelp_covid", COVID.schema)
+
+
+# ------------------------------------------------------- graph, geo and model
+
+
+def user_business_components(spark, tables_dir):
+    from recordflow.plans.graph import user_business_components as components
+
+    return components(valid_reviews(spark, tables_dir))
+
+
+def business_geo_clusters(spark, tables_dir):
+    from recordflow.plans.geo import business_geo_clusters as clusters
+
+    return clusters(current_businesses(spark, tables_dir))
+
+
+def predict_review_stars(spark, tables_dir):
+    """Train the star model on earlier reviews, save it, and score the latest ones."""
+    from recordflow.plans.ml import predict_review_stars as predict
+
+    model_path = work_dir(spark, "predict_review_stars") + "/model"
+    return predict(valid_reviews(spark, tables_dir, keep_origin=True), model_path=model_path)

@@ -9,18 +9,14 @@ from pyspark.sql import functions as F
 HOURS_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})-([0-9]{1,2}):([0-9]{1,2})$"
 
 
-def _part(text: Column, i: int) -> Column:
-    return F.regexp_extract(text, HOURS_PATTERN, i).cast("int")
-
-
 def open_close_minutes(text: Column) -> Column:
     """``struct<open int, close int>`` minutes after midnight, or null when the text is unusable.
 
     Usable text is exactly ``H:M-H:M`` with hours 0-23 and minutes 0-59.
     """
-    matched = text.rlike(HOURS_PATTERN)
-    oh, om, ch, cm = (_part(text, i) for i in (1, 2, 3, 4))
-    valid = matched & (oh <= 23) & (ch <= 23) & (om <= 59) & (cm <= 59)
+    parts = F.transform(F.split(F.regexp_replace(text, "-", ":"), ":"), lambda p: p.try_cast("int"))
+    oh, om, ch, cm = (F.try_element_at(parts, F.lit(i)) for i in (1, 2, 3, 4))
+    valid = text.rlike(HOURS_PATTERN) & (oh <= 23) & (ch <= 23) & (om <= 59) & (cm <= 59)
     return F.when(valid, F.struct((oh * 60 + om).alias("open"), (ch * 60 + cm).alias("close")))
 
 

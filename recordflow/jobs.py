@@ -382,3 +382,18 @@ def predict_review_stars(spark, tables_dir):
 
     model_path = work_dir(spark, "predict_review_stars") + "/model"
     return predict(valid_reviews(spark, tables_dir, keep_origin=True), model_path=model_path)
+
+
+def incremental_review_load(spark, tables_dir):
+    """Load the review files up to 2022-02-15, then the newer ones, then re-run; return the review table."""
+    import datetime as dt
+
+    from recordflow.plans.incremental import IncrementalReviewLoad
+
+    wh = Warehouse(spark, work_dir(spark, "incremental_review_load"))
+    load = IncrementalReviewLoad(wh)
+    lines = review_lines(spark, tables_dir)
+    load.run(lines, until=dt.datetime(2022, 2, 15))
+    load.run(lines)
+    load.run(lines)
+    return load.read()

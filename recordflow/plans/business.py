@@ -87,12 +87,18 @@ def business_closures(history: DataFrame) -> DataFrame:
 def business_weekly_hours(latest: DataFrame) -> DataFrame:
     """Days open, minutes open per week and unusable day texts, from current hours."""
     has_hours = latest.where(F.col("hours").isNotNull())
-    day_text = [F.col("hours")[d] for d in DAY_FIELDS]
-    minutes = [open_minutes(t) for t in day_text]
+    per_day = has_hours.select(
+        "business_id",
+        *[F.col("hours")[d].alias(f"_t{i}") for i, d in enumerate(DAY_FIELDS)],
+        *[open_minutes(F.col("hours")[d]).alias(f"_m{i}") for i, d in enumerate(DAY_FIELDS)],
+    )
+    n = len(DAY_FIELDS)
+    minutes = [F.col(f"_m{i}") for i in range(n)]
+    texts = [F.col(f"_t{i}") for i in range(n)]
     days_open = sum((F.when(m.isNotNull(), 1).otherwise(0) for m in minutes), F.lit(0))
     weekly = sum((F.coalesce(m, F.lit(0)) for m in minutes), F.lit(0))
-    bad = sum((F.when(t.isNotNull() & m.isNull(), 1).otherwise(0) for t, m in zip(day_text, minutes)), F.lit(0))
-    return has_hours.select(
+    bad = sum((F.when(t.isNotNull() & m.isNull(), 1).otherwise(0) for t, m in zip(texts, minutes)), F.lit(0))
+    return per_day.select(
         "business_id",
         days_open.cast("bigint").alias("days_open"),
         weekly.cast("bigint").alias("weekly_minutes"),

@@ -88,3 +88,58 @@ class Warehouse:
             reader = reader.schema(T.StructType(list(schema.fields) + [T.StructField(LOAD_ID, T.StringType())]))
         df = reader.parquet(self.path(name))
         return df if with_load_id else df.drop(LOAD_ID)
+
+
+BUCKET = "_bucket"
+
+
+class KeyedTable:
+    """A table with one row per key, updated by merges that keep the greatest order per key.
+
+    Rows are spread over ``buckets`` partitions by a hash of the key.  A merge
+    reads only the buckets its rows fall in, keeps the row with the greatest
+    ``order`` tuple per key (stored or incoming) and rewrites just those
+    buckets by dynamic partition overwrite.  Merging the same rows again
+    changes nothing, so a replayed merge is harmless.  The merged rows are
+    checkpointed to the shared checkpoint folder before the rewrite, so the
+    write never reads the files it replaces.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, order: list[str], buckets: int = 64):
+        self.spark = spark
+        self.path = path
+        self.key = key
+        self.order = list(order)
+        self.buckets = buckets
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+
+    def exists(self) -> bool:
+        return path_exists(self.spark, self.path)
+
+    def merge(self, rows: DataFrame) -> None:
+        """Merge ``rows`` (the key, the order columns and values) into the table."""
+        from recordflow.operators.latest import latest_by_key
+        from recordflow.session import shared_root
+
+        shared_root(self.spark)
+        values = [c for c in rows.columns if c != self.key]
+        incoming = latest_by_key(rows, [self.key], self.order, values).withColumn(BUCKET, self._bucket())
+        incoming = incoming.checkpoint(eager=True)
+        touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        if self.exists():
+            stored = self.spark.read.schema(incoming.schema).parquet(self.path).where(F.col(BUCKET).isin(touched))
+            incoming = stored.unionByName(incoming)
+        merged = latest_by_key(incoming, [self.key], self.order, [*values, BUCKET]).checkpoint(eager=True)
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.path)
+        )
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path).drop(BUCKET)

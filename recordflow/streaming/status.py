@@ -1,14 +1,10 @@
 """Streaming upsert of the newest status per key.
 
-Each micro-batch keeps only the newest data message per business, then
-merges it into a status table that is partitioned into hash buckets of the
-key.  Only the buckets the batch touches are read, merged and rewritten (by
-dynamic partition overwrite), so a batch costs its own size plus the touched
-buckets, not the whole table.  The merge keeps the row with the greater
-(publish_ts, msg_offset), which makes it idempotent: replaying a batch after
-a restart leaves the table unchanged, and late messages never overwrite
-newer ones.  The merged rows are checkpointed to the shared checkpoint
-folder before the overwrite, so the write never reads the files it replaces.
+Each micro-batch's data messages are merged into a keyed status table
+(see ``KeyedTable``): only the hash buckets the batch touches are read and
+rewritten, and the row with the greater (publish_ts, msg_offset) wins.  The
+merge is idempotent, so replaying a batch after a restart leaves the table
+unchanged, and late messages never overwrite newer ones.
 """
 
 from __future__ import annotations
@@ -21,15 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.operators.classify import classify_messages
-from recordflow.operators.latest import latest_by_key
 from recordflow.plans.loads import DEFAULT_ERROR_TABLE, error_rows
-from recordflow.session import path_exists, shared_root
-from recordflow.sources.tables import Warehouse
+from recordflow.sources.tables import KeyedTable, Warehouse
 from recordflow.specs import COVID, RecordSpec
 
-BUCKET = "_bucket"
-
-
 class StatusUpsert:
     """Keep one newest row per key of a message stream in a status table."""
 
@@ -44,14 +35,10 @@ class StatusUpsert:
         self.buckets = buckets
         self.error_columns = error_columns
         self.values = [c for c in spec.columns if c != key]
+        self.status = KeyedTable(warehouse.spark, warehouse.path(table), key, ["publish_ts", "msg_offset"], buckets)
         self._identity = None
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        shared_root(spark)
         classified = classify_messages(batch.select("msg_offset", "publish_ts", "value"), self.spec).persist(
             StorageLevel.MEMORY_AND_DISK
         )
@@ -59,33 +46,10 @@ class StatusUpsert:
             load_id = f"{self._identity}-{batch_id}"
             self.warehouse.append(error_rows(classified, self.spec, self.error_columns), self.error_table, load_id)
             data = classified.where(F.col("error_kind").isNull() & F.col(self.key).isNotNull())
-            newest = latest_by_key(
-                data, [self.key], ["publish_ts", "msg_offset"], [*self.values, "publish_ts", "msg_offset"]
-            ).withColumn(BUCKET, self._bucket())
-            self._merge(newest)
+            self.status.merge(data.select(self.key, *self.values, "publish_ts", "msg_offset"))
         finally:
             classified.unpersist()
 
-    def _merge(self, newest: DataFrame) -> None:
-        spark = newest.sparkSession
-        path = self.warehouse.path(self.table)
-        touched = [r[BUCKET] for r in newest.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        incoming = newest.select(self.key, *self.values, "publish_ts", "msg_offset", BUCKET)
-        if path_exists(spark, path):
-            stored = spark.read.schema(incoming.schema).parquet(path).where(F.col(BUCKET).isin(touched))
-            incoming = stored.unionByName(incoming)
-        merged = latest_by_key(incoming, [self.key], ["publish_ts", "msg_offset"],
-                               [*self.values, "publish_ts", "msg_offset", BUCKET])
-        merged = merged.checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(path)
-        )
-
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         self._identity = hashlib.sha1(checkpoint.encode()).hexdigest()[:16]
         writer = stream.writeStream.foreachBatch(self.write_batch).option("checkpointLocation", checkpoint)
@@ -95,5 +59,4 @@ class StatusUpsert:
 
     def read(self) -> DataFrame:
         """The status table: the key, the value columns and ``updated_ts``."""
-        df = self.warehouse.spark.read.parquet(self.warehouse.path(self.table))
-        return df.select(self.key, *self.values, F.col("publish_ts").alias("updated_ts"))
+        return self.status.read().select(self.key, *self.values, F.col("publish_ts").alias("updated_ts"))

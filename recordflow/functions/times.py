@@ -10,14 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def ntz_as_utc_instant(ts: Column) -> Column:
     """The instant whose UTC wall-clock time equals ``ts``."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, ts))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), ts))
 
 
 def utc_instant_as_ntz(ts: Column) -> Column:
     """The UTC wall-clock time of an instant, without time zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch())

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.utf8 import decode_utf8
 from recordflow.operators.latest import latest_by_key
+from recordflow.operators.sequence import previous_in_order
 from recordflow.specs import COVID
 
 FEATURES = [c for c in COVID.columns if c != "business_id"]
@@ -26,14 +27,17 @@ def covid_latest_status(covid_data: DataFrame) -> DataFrame:
 
 
 def covid_status_changes(covid_data: DataFrame, flag: str = "delivery_or_takeout") -> DataFrame:
-    """Messages where a business's ``flag`` differs from its previous message's, in publish order."""
+    """Messages where a business's ``flag`` differs from its previous message's, in publish order.
+
+    The previous message is found over range partitions of (business,
+    publish_ts, msg_offset), so a business with a large share of all
+    messages is spread over several tasks.
+    """
     keyed = covid_data.where(F.col("business_id").isNotNull()).select("msg_offset", "business_id", "publish_ts", flag)
-    w = Window.partitionBy("business_id").orderBy("publish_ts", "msg_offset")
-    prev = F.lag(flag).over(w)
-    first = F.row_number().over(w) == 1
-    marked = keyed.select("msg_offset", "business_id", "publish_ts", prev.alias("previous"),
-                          F.col(flag).alias("current"), first.alias("_first"))
-    return marked.where(~F.col("_first") & ~F.col("previous").eqNullSafe(F.col("current"))).drop("_first")
+    marked = previous_in_order(keyed, "business_id", ["publish_ts", "msg_offset"], flag)
+    changed = marked.where(~F.col("_first") & ~F.col("_prev").eqNullSafe(F.col(flag)))
+    return changed.select("msg_offset", "business_id", "publish_ts", F.col("_prev").alias("previous"),
+                          F.col(flag).alias("current"))
 
 
 def covid_temporary_closures(latest: DataFrame) -> DataFrame:

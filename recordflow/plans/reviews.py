@@ -9,7 +9,7 @@ reduced inside each task before it is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.text import usable_date_text, usable_datetime, words
@@ -127,9 +127,23 @@ def late_review_arrivals(valid_with_origin: DataFrame, late_days: int = 30) -> D
     )
 
 
+def content_digest(columns: list[str]) -> Column:
+    """SHA-256 of a row's columns: equal exactly when the values are equal (nulls equal, -0.0 = 0.0)."""
+    parts = []
+    for c in columns:
+        col = F.col(c)
+        parts.append(F.when(col == 0, F.lit(0.0)).otherwise(col) if c == "stars" else col)
+    return F.sha2(F.to_json(F.array(F.struct(*[p.alias(c) for p, c in zip(parts, columns)])),
+                            {"ignoreNullFields": "false"}), 256)
+
+
 def conflicting_review_ids(review_data: DataFrame) -> DataFrame:
-    """Review ids loaded more than once with different contents."""
-    content = F.struct(*[F.col(c) for c in REVIEW.columns])
+    """Review ids loaded more than once with different contents.
+
+    Versions are counted on a digest of the nine columns, so the distinct
+    count shuffles 32-byte digests rather than whole review texts.
+    """
+    content = content_digest(REVIEW.columns)
     out = review_data.groupBy("review_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(content).alias("versions"),

@@ -147,3 +147,43 @@ def test_weekly_hours_usable_text(spark):
                                   for d in ("Monday", "Tuesday", "Friday", "Wednesday", "Thursday", "Sunday", "Saturday")]).alias("hours"))
     got = {r["business_id"]: (r["days_open"], r["weekly_minutes"], r["bad_days"]) for r in B.business_weekly_hours(df).collect()}
     assert got == {"a": (1, 570, 0), "b": (1, 240, 0), "c": (1, 1440, 0), "d": (0, 0, 1), "e": (0, 0, 1), "f": (0, 0, 0)}
+
+
+def test_status_changes_match_sequential_scan(spark, sf001):
+    rows = pq.read_table(os.path.join(sf001, "covid_messages.parquet")).to_pylist()
+    seq = defaultdict(list)
+    for r in rows:
+        kind, _, row = M.classify(M.decode(r["value"]), COVID)
+        if kind is None and row["business_id"] is not None:
+            seq[row["business_id"]].append((r["publish_ts"], r["msg_offset"], row["delivery_or_takeout"]))
+    expected = set()
+    for b, items in seq.items():
+        items.sort()
+        for prev, cur in zip(items, items[1:]):
+            if prev[2] != cur[2]:
+                expected.add((cur[1], b, prev[2], cur[2]))
+    data = classify_messages(spark.read.parquet(os.path.join(sf001, "covid_messages.parquet")), COVID)
+    for parts in (1, 5, 40):
+        got = C.covid_status_changes(data.where("error_kind is null"))
+        from recordflow.operators import sequence
+
+        marked = sequence.previous_in_order(
+            data.where("error_kind is null and business_id is not null"), "business_id",
+            ["publish_ts", "msg_offset"], "delivery_or_takeout", partitions=parts)
+        changed = {(r["msg_offset"], r["business_id"], r["_prev"], r["delivery_or_takeout"])
+                   for r in marked.where("not _first and not (_prev <=> delivery_or_takeout)").collect()}
+        assert changed == expected, parts
+    assert {(r["msg_offset"], r["business_id"], r["previous"], r["current"]) for r in got.collect()} == expected
+
+
+def test_conflicting_review_ids(spark, sf001):
+    rows = pq.read_table(os.path.join(sf001, "review_lines.parquet")).to_pylist()
+    per = defaultdict(list)
+    for r in rows:
+        kind, _, row = M.classify(M.strip_cr(r["value"]), REVIEW)
+        if kind is None:
+            per[row["review_id"]].append((r["file_ts"], tuple(row[c] for c in REVIEW.columns)))
+    expected = {k: (len(v), len({x[1] for x in v})) for k, v in per.items() if len({x[1] for x in v}) > 1}
+    data = classify_lines(spark.read.parquet(os.path.join(sf001, "review_lines.parquet")), REVIEW)
+    got = {r["review_id"]: (r["rows"], r["versions"]) for r in R.conflicting_review_ids(data.where("error_kind is null")).collect()}
+    assert got == expected

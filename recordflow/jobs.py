@@ -270,11 +270,22 @@ def approx_heavy_businesses(spark, tables_dir):
 
 
 def business_latest_state(spark, tables_dir):
-    return current_businesses(spark, tables_dir)
+    """Merge the listing snapshots one by one, in file_ts order, into a keyed business table."""
+    from recordflow.plans.snapshots import BusinessState, apply_snapshots
+
+    state = BusinessState(spark, work_dir(spark, "business_latest_state") + "/business")
+    apply_snapshots(business_data(spark, tables_dir).select(*BUSINESS.columns, "file_ts", "path", "line_no"), state=state)
+    return state.read()
 
 
 def business_history(spark, tables_dir):
-    return B.business_history(business_data(spark, tables_dir))
+    """Merge the listing snapshots one by one into the history table, closing replaced versions."""
+    from recordflow.plans.snapshots import BusinessHistory, apply_snapshots
+
+    history = BusinessHistory(spark, work_dir(spark, "business_history") + "/history")
+    apply_snapshots(business_data(spark, tables_dir).select(*BUSINESS.columns, "file_ts", "path", "line_no"),
+                    history=history)
+    return history.read().select("business_id", "valid_from", "valid_to", "is_current", *B.HISTORY_COLUMNS)
 
 
 def business_closures(spark, tables_dir):

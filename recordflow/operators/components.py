@@ -47,12 +47,12 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
             .select("node", F.least("label", "old").alias("label"), (F.col("label") < F.col("old")).alias("_moved"))
             .checkpoint(eager=True)
         )
-        moved_l = new_l.where("_moved").limit(1).count()
-        moved_r = 1 if lab_r is None else (
-            new_r.join(lab_r.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
+        settled_l = new_l.where("_moved").isEmpty()
+        settled_r = lab_r is not None and (
+            new_r.join(lab_r.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).isEmpty()
         )
         lab_l, lab_r = new_l.drop("_moved"), new_r
-        if moved_l == 0 and moved_r == 0:
+        if settled_l and settled_r:
             return lab_l, lab_r
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 

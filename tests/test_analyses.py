@@ -187,3 +187,50 @@ def test_conflicting_review_ids(spark, sf001):
     data = classify_lines(spark.read.parquet(os.path.join(sf001, "review_lines.parquet")), REVIEW)
     got = {r["review_id"]: (r["rows"], r["versions"]) for r in R.conflicting_review_ids(data.where("error_kind is null")).collect()}
     assert got == expected
+
+
+def test_snapshot_merges_equal_one_pass(spark, sf001, scratch):
+    from recordflow.plans.snapshots import BusinessHistory, BusinessState, apply_snapshots
+
+    data = classify_lines(spark.read.parquet(os.path.join(sf001, "business_lines.parquet")), BUSINESS)
+    rows = data.where("error_kind is null").select(*BUSINESS.columns, "file_ts", "path", "line_no").cache()
+    state = BusinessState(spark, os.path.join(scratch, "state"))
+    history = BusinessHistory(spark, os.path.join(scratch, "history"))
+    apply_snapshots(rows, state, history)
+    bag = lambda df: sorted(tuple(r) for r in df.collect())
+    assert bag(state.read()) == bag(B.business_latest_state(rows))
+    cols = ["business_id", "valid_from", "valid_to", "is_current", *B.HISTORY_COLUMNS]
+    one_pass = B.business_history(rows)
+    assert bag(history.read().select(*cols)) == bag(one_pass.select(*cols))
+    apply_snapshots(rows, state, history)
+    assert bag(state.read()) == bag(B.business_latest_state(rows))
+    assert bag(history.read().select(*cols)) == bag(one_pass.select(*cols))
+
+
+def test_components_match_union_find(spark):
+    from recordflow.operators.components import bipartite_components, component_table
+
+    # Made-up review graph: a chain, a star around one hot business, and a lone pair.
+    edges = [("u:1", "b:1"), ("u:2", "b:1"), ("u:2", "b:2"), ("u:3", "b:2"), ("u:3", "b:3")]
+    edges += [(f"u:h{i}", "b:hot") for i in range(50)] + [("u:h0", "b:z")]
+    edges += [("u:x", "b:y"), ("u:x", "b:y")]
+    parent = {}
+
+    def find(a):
+        parent.setdefault(a, a)
+        while parent[a] != a:
+            a = parent[a]
+        return a
+
+    for u, b in edges:
+        ra, rb = find(u), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    groups = defaultdict(set)
+    for n in {x for e in edges for x in e}:
+        groups[find(n)].add(n)
+    expected = {n: (min(g), len(g)) for g in groups.values() for n in g}
+    df = spark.createDataFrame(edges, "u string, b string")
+    users, businesses = bipartite_components(df, "u", "b")
+    got = {r["node"]: (r["component"], r["size"]) for r in component_table(users.unionByName(businesses)).collect()}
+    assert got == expected

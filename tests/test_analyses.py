@@ -234,3 +234,66 @@ def test_components_match_union_find(spark):
     users, businesses = bipartite_components(df, "u", "b")
     got = {r["node"]: (r["component"], r["size"]) for r in component_table(users.unionByName(businesses)).collect()}
     assert got == expected
+
+
+def test_approx_distinct_reviewers_within_bound(valid, model):
+    per = defaultdict(set)
+    count = defaultdict(int)
+    for r in model["reviews"].values():
+        per[r["business_id"]].add(r["user_id"])
+        count[r["business_id"]] += 1
+    got = {r["business_id"]: r for r in R.approx_distinct_reviewers(valid).collect()}
+    assert set(got) == set(per)
+    for b, users in per.items():
+        assert got[b]["reviews"] == count[b]
+        assert abs(got[b]["reviewers"] - len(users)) <= 0.05 * len(users)
+        if len(users) == 1:
+            assert got[b]["reviewers"] == 1.0
+
+
+def test_length_quantiles_within_rank_bound(valid, model):
+    lengths = defaultdict(list)
+    for r in model["reviews"].values():
+        if r["text"] is not None and r["stars"] in (1.0, 2.0, 3.0, 4.0, 5.0):
+            lengths[r["stars"]].append(len(r["text"]))
+    got = {r["stars"]: r for r in R.approx_review_length_quantiles(valid).collect()}
+    assert set(got) == set(lengths)
+    for s, xs in lengths.items():
+        xs.sort()
+        n = len(xs)
+        assert got[s]["reviews"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            v = got[s][col]
+            ranks = [i + 1 for i, x in enumerate(xs) if x == v]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_star_model_beats_mean_on_later_reviews(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from recordflow.plans.ml import predict_review_stars, rated_reviews
+
+    data = classify_lines(spark.read.parquet(os.path.join(sf001, "review_lines.parquet")), REVIEW)
+    valid = R.dedupe_reviews(data.where("error_kind is null"), keep_origin=True)
+    rated = rated_reviews(valid)
+    cut = F.lit("2022-03-15 00:00:00").cast("timestamp_ntz")
+    mean = rated.where(F.col("file_ts") < cut).agg(F.avg("stars")).first()[0]
+    pred = predict_review_stars(valid, model_path=os.path.join(scratch, "model"))
+    scored = rated.where(F.col("file_ts") >= cut).join(pred, "review_id")
+    assert scored.count() == rated.where(F.col("file_ts") >= cut).count() == pred.count()
+    mae, base = scored.agg(F.avg(F.abs(F.col("predicted") - F.col("stars"))),
+                           F.avg(F.abs(F.lit(mean) - F.col("stars")))).first()
+    assert mae <= 0.8 * base
+    assert pred.where((F.col("predicted") < 1) | (F.col("predicted") > 5)).isEmpty()
+    assert os.path.isdir(os.path.join(scratch, "model"))
+
+
+def test_geo_clusters_cover_located_businesses(latest):
+    from pyspark.sql import functions as F
+
+    from recordflow.plans.geo import business_geo_clusters
+
+    located = latest.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+    out = business_geo_clusters(latest, k=4)
+    assert out.count() == located.count() == out.select("business_id").distinct().count()
+    assert {r["cluster"] for r in out.select("cluster").distinct().collect()} <= set(range(4))

@@ -12,12 +12,12 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from recordflow.operators.classify import classify_lines, classify_messages
 from recordflow.sources.tables import Warehouse, new_load_id
-from recordflow.specs import RecordSpec
+from recordflow.specs import ERROR_KINDS, RecordSpec
 
 DEFAULT_ERROR_TABLE = "test.error"
 
@@ -77,12 +77,18 @@ def write_outcomes(classified: DataFrame, spec: RecordSpec, warehouse: Warehouse
     """
     kept = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        data = kept.where(F.col("error_kind").isNull()).select(*data_extra, *spec.columns)
+        # The outcome counts are observed while the data write runs, so they
+        # cost no extra pass over the records.
+        observation = Observation("outcomes")
+        outcome = F.coalesce(F.col("error_kind"), F.lit("data"))
+        observed = kept.observe(observation, *[F.count_if(outcome == k).alias(k) for k in ("data", *ERROR_KINDS)])
+        data = observed.where(F.col("error_kind").isNull()).select(*data_extra, *spec.columns)
         warehouse.append(data, table, load_id)
+        counts = {k: int(v) for k, v in observation.get.items() if v}
         if after_data_write is not None:
             after_data_write()
         warehouse.append(error_rows(kept, spec, error_columns), error_table, load_id)
-        return outcome_counts(kept)
+        return counts
     finally:
         kept.unpersist()
 

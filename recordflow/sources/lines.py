@@ -18,16 +18,20 @@ LINE_SCHEMA = T.StructType(
 )
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks before CPU-heavy parsing.
+def spread(df: DataFrame, bytes_per_task: int = 1 << 20, max_partitions: int | None = None) -> DataFrame:
+    """Spread rows over more tasks before CPU-heavy parsing when the scan is too narrow.
 
     A scan is as wide as its splits: one gzip file, or one Parquet row
     group, is read by one task however large it is.  Parsing JSON costs far
-    more than moving the raw text, so a scan narrower than the cluster
-    (default: ``spark.default.parallelism``) is redistributed round-robin;
-    a wide scan is left alone and costs no shuffle.
+    more than moving the raw text, so a scan with fewer tasks than its size
+    warrants (about one task per ``bytes_per_task`` of input, at most
+    ``max_partitions``, default ``spark.default.parallelism``) is
+    redistributed round-robin.  A wide scan is left alone and costs no
+    shuffle; a small table is not shattered into thousands of tiny tasks.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    limit = max_partitions or df.sparkSession.sparkContext.defaultParallelism
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    want = max(1, min(limit, -(-size // bytes_per_task)))
     if df.rdd.getNumPartitions() < want:
         return df.repartition(want)
     return df

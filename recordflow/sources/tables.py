@@ -126,14 +126,18 @@ class KeyedTable:
         shared_root(self.spark)
         values = [c for c in rows.columns if c != self.key]
         incoming = latest_by_key(rows, [self.key], self.order, values).withColumn(BUCKET, self._bucket())
-        incoming = incoming.checkpoint(eager=True)
-        touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        if self.exists():
-            stored = self.spark.read.schema(incoming.schema).parquet(self.path).where(F.col(BUCKET).isin(touched))
-            incoming = stored.unionByName(incoming)
-        merged = latest_by_key(incoming, [self.key], self.order, [*values, BUCKET]).checkpoint(eager=True)
+        incoming = incoming.persist()
+        try:
+            touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
+            if not touched:
+                return
+            both = incoming
+            if self.exists():
+                stored = self.spark.read.schema(incoming.schema).parquet(self.path).where(F.col(BUCKET).isin(touched))
+                both = stored.unionByName(incoming)
+            merged = latest_by_key(both, [self.key], self.order, [*values, BUCKET]).checkpoint(eager=True)
+        finally:
+            incoming.unpersist()
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

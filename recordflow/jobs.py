@@ -92,10 +92,10 @@ def load_business_files(spark, tables_dir):
 
 
 def load_covid_files(spark, tables_dir):
-    """Load COVID feature lines into ``test.yelp_covid`` and ``test.error``; return the feature table."""
+    """Load COVID feature lines into ``test.covid_features`` and ``test.error``; return the feature table."""
     wh = Warehouse(spark, work_dir(spark, "load_covid_files"))
-    load_lines(covid_lines(spark, tables_dir), COVID, wh, "test.yelp_covid", "test.error")
-    return wh.read("test.yelp_covid", COVID.schema)
+    load_lines(covid_lines(spark, tables_dir), COVID, wh, "test.covid_features", "test.error")
+    return wh.read("test.covid_features", COVID.schema)
 
 
 def shared_error_table(spark, tables_dir):
@@ -104,7 +104,7 @@ def shared_error_table(spark, tables_dir):
     cols = ("error", "error_kind", "source")
     load_lines(review_lines(spark, tables_dir), REVIEW, wh, "test.review", "test.error", error_columns=cols)
     load_lines(business_lines(spark, tables_dir), BUSINESS, wh, "test.business", "test.error", error_columns=cols)
-    load_messages(covid_messages(spark, tables_dir), COVID, wh, "test.yelp_covid", "test.error", error_columns=cols)
+    load_messages(covid_messages(spark, tables_dir), COVID, wh, "test.covid_features", "test.error", error_columns=cols)
     return wh.read("test.error").select("source", "error_kind", "error")
 
 
@@ -366,10 +366,10 @@ def publish_and_stream_covid(spark, tables_dir):
     topic = f"{root}/topic"
     publish_lines(covid_lines(spark, tables_dir), topic)
     wh = Warehouse(spark, f"{root}/warehouse")
-    load = StreamLoad(COVID, wh, "test.yelp_covid", "test.error", payload="messages")
+    load = StreamLoad(COVID, wh, "test.covid_features", "test.error", payload="messages")
     query = load.start(stream_messages(spark, topic, max_files_per_trigger=4), f"{root}/checkpoint")
     query.awaitTermination()
-    return wh.read("test.yelp_covid", COVID.schema)
+    return wh.read("test.covid_features", COVID.schema)
 
 
 # ------------------------------------------------------- graph, geo and model

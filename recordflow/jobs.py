@@ -288,6 +288,10 @@ def business_history(spark, tables_dir):
     return history.read().select("business_id", "valid_from", "valid_to", "is_current", *B.HISTORY_COLUMNS)
 
 
+def business_snapshot_changes(spark, tables_dir):
+    return B.business_snapshot_changes(business_data(spark, tables_dir))
+
+
 def business_closures(spark, tables_dir):
     return B.business_closures(B.business_history(business_data(spark, tables_dir)))
 

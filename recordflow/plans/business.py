@@ -126,3 +126,41 @@ def project_business_hours(business_data_with_id: DataFrame) -> DataFrame:
         F.col("hours").isNull().alias("hours_null"),
         *[F.col("hours")[d].alias(d) for d in ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")],
     )
+
+
+def business_snapshot_changes(business_data: DataFrame) -> DataFrame:
+    """Per listing snapshot: businesses listed, new, changed, unchanged and dropped since the one before.
+
+    A business is listed in a snapshot when it has a data row with that
+    file_ts; it is new in its first snapshot, changed when its version
+    differs from its version in the previous snapshot that listed it, and
+    dropped from a snapshot when the snapshot just before listed it and this
+    one does not.  Each business contributes one row per snapshot, so the
+    per-business window is bounded by the number of snapshots.
+    """
+    per_snapshot = latest_by_key(
+        business_data, ["business_id", "file_ts"], ["path", "line_no"],
+        [c for c in BUSINESS.columns if c != "business_id"],
+    )
+    content = F.struct(*[F.col(c) for c in BUSINESS.columns if c != "business_id"])
+    snapshots = per_snapshot.select("file_ts").distinct()
+    order = Window.orderBy("file_ts")
+    ranked = snapshots.select("file_ts", F.row_number().over(order).alias("_snap"))
+    w = Window.partitionBy("business_id").orderBy("file_ts")
+    marked = per_snapshot.join(F.broadcast(ranked), "file_ts").select(
+        "business_id", "file_ts", "_snap",
+        F.lag(content).over(w).alias("_prev"), content.alias("_cur"), F.lag("_snap").over(w).alias("_prev_snap"),
+    )
+    counts = marked.groupBy("file_ts", "_snap").agg(
+        F.count(F.lit(1)).alias("listed"),
+        F.count_if(F.col("_prev_snap").isNull()).alias("new"),
+        F.count_if(F.col("_prev_snap").isNotNull() & ~F.col("_prev").eqNullSafe(F.col("_cur"))).alias("changed"),
+        F.count_if(F.col("_prev_snap").isNotNull() & F.col("_prev").eqNullSafe(F.col("_cur"))).alias("unchanged"),
+    )
+    nxt = F.lead("_snap").over(w)
+    gone = marked.select("_snap", nxt.alias("_next")).where(F.col("_next").isNull() | (F.col("_next") > F.col("_snap") + 1))
+    dropped = gone.groupBy((F.col("_snap") + 1).alias("_snap")).agg(F.count(F.lit(1)).alias("dropped"))
+    return counts.join(dropped, "_snap", "left").join(ranked.select("_snap"), "_snap").select(
+        F.col("file_ts").alias("snapshot_ts"), "listed", "new", "changed", "unchanged",
+        F.coalesce(F.col("dropped"), F.lit(0)).cast("bigint").alias("dropped"),
+    )

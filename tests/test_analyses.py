@@ -297,3 +297,33 @@ def test_geo_clusters_cover_located_businesses(latest):
     out = business_geo_clusters(latest, k=4)
     assert out.count() == located.count() == out.select("business_id").distinct().count()
     assert {r["cluster"] for r in out.select("cluster").distinct().collect()} <= set(range(4))
+
+
+def test_business_snapshot_changes(spark, sf001):
+    rows = pq.read_table(os.path.join(sf001, "business_lines.parquet")).to_pylist()
+    per = {}
+    for r in rows:
+        kind, _, row = M.classify(M.strip_cr(r["value"]), BUSINESS)
+        if kind is None:
+            k = (row["business_id"], r["file_ts"])
+            if k not in per or per[k][0] < (r["path"], r["line_no"]):
+                per[k] = ((r["path"], r["line_no"]), tuple(str(row[c]) for c in BUSINESS.columns))
+    snaps = sorted({ts for _, ts in per})
+    expected = {}
+    for i, ts in enumerate(snaps):
+        listed = {b for b, t in per if t == ts}
+        prev_listed = {b for b, t in per if t == snaps[i - 1]} if i else set()
+        new = changed = unchanged = 0
+        for b in listed:
+            earlier = [t for bb, t in per if bb == b and t < ts]
+            if not earlier:
+                new += 1
+            elif per[(b, max(earlier))][1] != per[(b, ts)][1]:
+                changed += 1
+            else:
+                unchanged += 1
+        expected[ts] = (len(listed), new, changed, unchanged, len(prev_listed - listed))
+    data = classify_lines(spark.read.parquet(os.path.join(sf001, "business_lines.parquet")), BUSINESS)
+    got = {r["snapshot_ts"]: (r["listed"], r["new"], r["changed"], r["unchanged"], r["dropped"])
+           for r in B.business_snapshot_changes(data.where("error_kind is null")).collect()}
+    assert got == expected

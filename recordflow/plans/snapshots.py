@@ -31,7 +31,7 @@ def snapshot_times(business_data: DataFrame) -> list:
 class BusinessState:
     """Current row per business, merged snapshot by snapshot."""
 
-    def __init__(self, spark, path: str, buckets: int = 64):
+    def __init__(self, spark, path: str, buckets: int | None = None):
         self.table = KeyedTable(spark, path, "business_id", LINE_ORDER, buckets)
 
     def apply(self, snapshot_rows: DataFrame) -> None:
@@ -44,10 +44,10 @@ class BusinessState:
 class BusinessHistory:
     """Validity intervals per business, extended snapshot by snapshot."""
 
-    def __init__(self, spark, path: str, buckets: int = 64):
+    def __init__(self, spark, path: str, buckets: int | None = None):
         self.spark = spark
         self.path = path
-        self.buckets = buckets
+        self.buckets = buckets or 64
 
     def _bucket(self):
         return F.pmod(F.xxhash64(F.col("business_id")), F.lit(self.buckets)).cast("int")
@@ -85,7 +85,7 @@ class BusinessHistory:
         )
         merged = kept.unionByName(opened.select(*kept.columns)).checkpoint(eager=True)
         (
-            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET).parquet(self.path)
         )
 

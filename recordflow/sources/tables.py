@@ -105,12 +105,14 @@ class KeyedTable:
     write never reads the files it replaces.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, order: list[str], buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, key: str, order: list[str], buckets: int | None = None):
         self.spark = spark
         self.path = path
         self.key = key
         self.order = list(order)
-        self.buckets = buckets
+        # The bucket count is part of the table's layout: every session that
+        # merges into the same table must use the same count.
+        self.buckets = buckets or 64
 
     def _bucket(self):
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
@@ -139,7 +141,7 @@ class KeyedTable:
         finally:
             incoming.unpersist()
         (
-            merged.write.mode("overwrite")
+            merged.repartition(BUCKET).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
             .parquet(self.path)

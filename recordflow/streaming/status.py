@@ -25,7 +25,7 @@ class StatusUpsert:
     """Keep one newest row per key of a message stream in a status table."""
 
     def __init__(self, warehouse: Warehouse, table: str, error_table: str | None = DEFAULT_ERROR_TABLE,
-                 spec: RecordSpec = COVID, key: str = "business_id", buckets: int = 64,
+                 spec: RecordSpec = COVID, key: str = "business_id", buckets: int | None = None,
                  error_columns: tuple[str, ...] = ("error",)):
         self.warehouse = warehouse
         self.table = table

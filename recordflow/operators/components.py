@@ -1,14 +1,16 @@
-"""Connected components of a large bipartite graph with DataFrame joins.
-
-Labels start as the node names and each round every node takes the least
-label among itself and its neighbours, alternating between the two sides of
-the graph, until no label changes.  The final label of a node is the least
-node name of its component.  Every round is a pair of equi-joins and
-grouped minimums (which combine on the map side, so a node with a huge
-degree is reduced before the shuffle; adaptive execution splits its skewed
-join partitions).  The labels are checkpointed to the shared checkpoint
-folder every round, which keeps the plan small and lets a lost executor
-recompute one round instead of the whole history.
+"""Connected components of a large graph with DataFrame joins.
+
+Alternates two rewrites of the edge list until it no longer changes.  In a
+*large star* every node links its larger neighbours to the least node of its
+neighbourhood; in a *small star* it links its smaller neighbours and itself
+to that node.  Both keep the components intact, and the edges end up as one
+star per component around its least node.  The number of rounds grows with
+the logarithm of the longest chain, not with its length, and has no limit.
+
+Every rewrite is a grouped minimum, which combines on the map side, and one
+equi-join, whose hot keys adaptive execution splits.  The edges are
+checkpointed to the shared checkpoint folder after each round, so a lost
+executor recomputes one round and the plan stays small.
 """
 
 from __future__ import annotations
@@ -19,45 +21,47 @@ from pyspark.sql import functions as F
 from recordflow.session import shared_root
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> tuple[DataFrame, DataFrame]:
-    """Component labels of a bipartite graph given as (left, right) node-name pairs.
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """(node, component) of every node that ``edges`` names; the component is its least node.
 
-    Returns (left labels, right labels): frames of (node, label) where the
-    label is the least node name, in code point order, of the component.
-    Raises RuntimeError when the labels have not settled after
-    ``max_rounds`` rounds.
+    Edges have no direction.  Loops name their node; edges with a null end
+    are ignored.  Both columns must have the same, ordered type.
     """
     shared_root(edges.sparkSession)
-    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint(eager=True)
-    lab_l = e.groupBy("l").agg(F.least(F.min("r"), F.first("l")).alias("label"))
-    lab_l = lab_l.select(F.col("l").alias("node"), "label").checkpoint(eager=True)
-    lab_r = None
-    for _ in range(max_rounds):
-        new_r = (
-            e.join(lab_l.withColumnRenamed("node", "l"), "l")
-            .groupBy("r").agg(F.least(F.min("label"), F.first("r")).alias("label"))
-            .select(F.col("r").alias("node"), "label")
-            .checkpoint(eager=True)
-        )
-        new_l = (
-            e.join(new_r.withColumnRenamed("node", "r"), "r")
-            .groupBy("l").agg(F.min("label").alias("label"))
-            .select(F.col("l").alias("node"), "label")
-            .join(lab_l.withColumnRenamed("label", "old"), "node")
-            .select("node", F.least("label", "old").alias("label"), (F.col("label") < F.col("old")).alias("_moved"))
-            .checkpoint(eager=True)
-        )
-        settled_l = new_l.where("_moved").isEmpty()
-        settled_r = lab_r is not None and (
-            new_r.join(lab_r.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).isEmpty()
-        )
-        lab_l, lab_r = new_l.drop("_moved"), new_r
-        if settled_l and settled_r:
-            return lab_l, lab_r
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    pairs = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where("u is not null and v is not null")
+    pairs = pairs.distinct().checkpoint(eager=True)
+    links = pairs.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+    state = None
+    while True:
+        links = _small_star(_large_star(links)).distinct().checkpoint(eager=True)
+        now = links.agg(
+            F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.hash("u", "v")),
+        ).first()
+        if now == state:
+            break
+        state = now
+    loops = pairs.where("u = v").select("u", "v")
+    nodes = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    return nodes.unionByName(links.select(F.col("v").alias("node"), F.col("v").alias("component"))).unionByName(
+        loops.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    ).groupBy("node").agg(F.min("component").alias("component"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link every node's larger neighbours to the least node around it."""
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the least of them; ``u`` is the larger end."""
+    least = links.groupBy("u").agg(F.min("v").alias("m"))
+    moved = links.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(least.select("u", F.col("m").alias("v")))
 
 
 def component_table(labels: DataFrame) -> DataFrame:
-    """(node, component, size) from (node, label) rows of all nodes."""
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
+    """(node, component, size) from (node, component) rows of all nodes."""
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("node", "component", "size")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.operators.components import bipartite_components, component_table
+from recordflow.operators.components import component_table, connected_components
 
 
 def user_business_components(valid: DataFrame) -> DataFrame:
@@ -13,5 +13,4 @@ def user_business_components(valid: DataFrame) -> DataFrame:
     edges = valid.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull()).select(
         F.concat(F.lit("u:"), F.col("user_id")).alias("u"), F.concat(F.lit("b:"), F.col("business_id")).alias("b")
     )
-    users, businesses = bipartite_components(edges, "u", "b")
-    return component_table(users.unionByName(businesses))
+    return component_table(connected_components(edges, "u", "b"))

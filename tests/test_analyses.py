@@ -208,12 +208,13 @@ def test_snapshot_merges_equal_one_pass(spark, sf001, scratch):
 
 
 def test_components_match_union_find(spark):
-    from recordflow.operators.components import bipartite_components, component_table
+    from recordflow.operators.components import component_table, connected_components
 
     # Made-up review graph: a chain, a star around one hot business, and a lone pair.
     edges = [("u:1", "b:1"), ("u:2", "b:1"), ("u:2", "b:2"), ("u:3", "b:2"), ("u:3", "b:3")]
     edges += [(f"u:h{i}", "b:hot") for i in range(50)] + [("u:h0", "b:z")]
     edges += [("u:x", "b:y"), ("u:x", "b:y")]
+    edges += [(f"u:chain{i:04}", f"b:chain{i + d:04}") for i in range(500) for d in (0, 1)]
     parent = {}
 
     def find(a):
@@ -231,8 +232,7 @@ def test_components_match_union_find(spark):
         groups[find(n)].add(n)
     expected = {n: (min(g), len(g)) for g in groups.values() for n in g}
     df = spark.createDataFrame(edges, "u string, b string")
-    users, businesses = bipartite_components(df, "u", "b")
-    got = {r["node"]: (r["component"], r["size"]) for r in component_table(users.unionByName(businesses)).collect()}
+    got = {r["node"]: (r["component"], r["size"]) for r in component_table(connected_components(df, "u", "b")).collect()}
     assert got == expected
 
 

@@ -39,7 +39,7 @@ def distinct_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Sequences of token ids, each of a power-of-two length and from one document."""
-    return packing.pack(docs, tokenizer_file("byte_bpe_50k.tiktoken"), longest=1024)
+    return packing.pack(docs, tokenizer_file("byte_bpe_50k.tiktoken"), longest=1024).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

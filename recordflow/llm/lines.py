@@ -14,7 +14,7 @@ repeated chunks are fetched and sent to the documents that must compare them.
 Defined cases: null texts stay null.  Single-line chunks always stay, and
 so do chunks of blank lines only.  A document made only of repeats becomes
 empty.  Rows that share an id count as one document.  Rows with a null id
-lose only what they repeat themselves or share with a document that has an id.
+lose only what they repeat themselves.
 """
 
 from __future__ import annotations
@@ -59,31 +59,32 @@ def _removable(chunk: Column) -> Column:
 def remove_repeated_lines(docs: DataFrame, lines_per_chunk: int = 3,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the same rows and columns, and repeated multi-line chunks removed from the text."""
-    texts = docs.select(F.col(id_col).alias("id"), line_chunks(F.col(text_col), lines_per_chunk).alias("chunks"))
     hashes = saved(
-        texts.select("id", F.explode(F.array_distinct(F.transform(
+        docs.select(F.col(id_col).alias("id"), line_chunks(F.col(text_col), lines_per_chunk).alias("chunks"))
+        .where("id is not null")
+        .select("id", F.explode(F.array_distinct(F.transform(
             F.filter("chunks", _removable), lambda c: F.xxhash64(c["text"])))).alias("chunk")),
         "line-chunks",
     )
     owners = saved(
         hashes.groupBy("chunk").agg(F.min("id").alias("owner"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1 and owner is not null").select("chunk", "owner"),
+        .where("n > 1").select("chunk", "owner"),
         "repeated-chunks",
     )
-    kept = owners.groupBy("owner").agg(F.collect_set("chunk").alias("own"))
-    kept_texts = saved(
-        texts.join(kept, F.col("id") == F.col("owner"))
-        .select("own", F.explode(F.filter("chunks", _removable)).alias("c"))
-        .select(F.xxhash64("c.text").alias("chunk"), F.col("c.text").alias("kept_text"), "own")
-        .where(F.array_contains("own", F.col("chunk"))).select("chunk", "kept_text"),
-        "kept-chunks",
-    ).dropDuplicates(["chunk", "kept_text"])
-    foreign = hashes.join(owners, "chunk").where(~F.col("id").eqNullSafe(F.col("owner"))).select("chunk", "id")
+    # The same rows meet twice by id, first those that keep a chunk, then those that must compare;
+    # both meetings read one shuffle of the texts.
+    named = docs.where(F.col(id_col).isNotNull())
+    kept = owners.groupBy(F.col("owner").alias("_line_owner")).agg(F.collect_set("chunk").alias("_own"))
+    kept_texts = named.join(kept, F.col(id_col) == F.col("_line_owner")).select(F.explode(F.array_distinct(F.filter(
+        F.transform(F.filter(line_chunks(F.col(text_col), lines_per_chunk), _removable),
+                    lambda c: F.struct(F.xxhash64(c["text"]).alias("chunk"), c["text"].alias("text"))),
+        lambda c: F.array_contains("_own", c["chunk"])))).alias("c"), "_line_owner").select("c.chunk", F.col("c.text").alias("kept_text"), F.col("_line_owner").alias("owner"))
     to_compare = (
-        foreign.join(saved(kept_texts, "kept-texts"), "chunk")
-        .groupBy(F.col("id").alias("_line_id")).agg(F.collect_list("kept_text").alias("_kept_elsewhere"))
+        hashes.join(kept_texts, "chunk").where("id != owner")
+        .groupBy(F.col("id").alias("_line_id")).agg(F.collect_set("kept_text").alias("_kept_elsewhere"))
     )
-    met = docs.join(to_compare, docs[id_col].eqNullSafe(to_compare["_line_id"]), "left")
+    met = named.join(to_compare, F.col(id_col) == F.col("_line_id"), "left").select(*[named[c] for c in named.columns], "_kept_elsewhere")
+    met = met.unionByName(docs.where(F.col(id_col).isNull()).withColumn("_kept_elsewhere", F.lit(None).cast("array<string>")))
 
     def stays(chunks: Column) -> Column:
         all_texts = F.transform(chunks, lambda c: c["text"])

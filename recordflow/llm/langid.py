@@ -67,13 +67,16 @@ def _bucket_shares(texts: pd.Series) -> pd.DataFrame:
     for text in texts:
         counts = sum(np.bincount(part, minlength=BUCKETS) for part in subword_buckets(text))
         used = np.flatnonzero(counts)
-        rows.append((used.astype(np.int32), (counts[used] / counts.sum()).astype(np.float32)))
+        rows.append((used.astype(np.uint16).tobytes(), (counts[used] / counts.sum()).astype(np.float32).tobytes()))
     return pd.DataFrame(rows, columns=["buckets", "shares"])
 
 
 def training_sample(docs: DataFrame, per_language: int, max_languages: int,
                     id_col: str, text_col: str, lang_col: str) -> list:
-    """Rows of (language, buckets, shares) for a bounded, repeatable sample of labelled documents."""
+    """Rows of (language, buckets, shares) for a bounded, repeatable sample of labelled documents.
+
+    The last two are packed arrays of 16-bit bucket numbers and 32-bit floats, which keeps the driver's copy small.
+    """
     labelled = docs.where(F.col(lang_col).isNotNull())
     counts = labelled.groupBy(lang_col).count().orderBy(F.desc("count"), lang_col).limit(max_languages).collect()
     if not counts:
@@ -83,7 +86,7 @@ def training_sample(docs: DataFrame, per_language: int, max_languages: int,
     place = F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(slots))
     for row in counts:
         chosen = chosen | ((F.col(lang_col) == row[0]) & (place < F.lit(int(slots * min(1, per_language / row[1])))))
-    shares = F.pandas_udf(_bucket_shares, "buckets array<int>, shares array<float>")
+    shares = F.pandas_udf(_bucket_shares, "buckets binary, shares binary")
     return (
         labelled.where(chosen & F.col(text_col).rlike(r"\p{L}"))
         .select(F.col(lang_col).alias("lang"), shares(F.col(text_col)).alias("x"))
@@ -111,7 +114,7 @@ def fit(rows: list, width: int = 16, epochs: int = 12, batch: int = 32, rate: fl
     def dense(part: np.ndarray) -> np.ndarray:
         x = np.zeros((len(part), BUCKETS), np.float32)
         for row, i in zip(x, part):
-            row[rows[i][1]] = rows[i][2]
+            row[np.frombuffer(rows[i][1], np.uint16)] = np.frombuffer(rows[i][2], np.float32)
         return x
 
     embed = rng.normal(0, 0.1, (BUCKETS, width)).astype(np.float32)
@@ -131,7 +134,7 @@ def fit(rows: list, width: int = 16, epochs: int = 12, batch: int = 32, rate: fl
             embed -= step * x.T @ back
     scores = embed @ out
 
-    logits = np.concatenate([dense(part) @ scores + bias for part in np.array_split(held, len(held) // 256 + 1)])
+    logits = np.concatenate([dense(part) @ scores + bias for part in np.array_split(held, len(held) // 64 + 1)])
     truth = label[held]
 
     def loss(heat: float) -> float:

@@ -26,7 +26,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,13 +62,13 @@ def has_letter(text: str | None) -> bool:
     return text is not None and any(map(str.isalpha, text))
 
 
-def _bucket_shares(texts: pd.Series) -> pd.DataFrame:
+def _bucket_shares(texts: pa.Array) -> pa.Array:
     rows = []
-    for text in texts:
+    for text in (value.as_py() for value in texts):
         counts = sum(np.bincount(part, minlength=BUCKETS) for part in subword_buckets(text))
         used = np.flatnonzero(counts)
         rows.append((used.astype(np.uint16).tobytes(), (counts[used] / counts.sum()).astype(np.float32).tobytes()))
-    return pd.DataFrame(rows, columns=["buckets", "shares"])
+    return pa.StructArray.from_arrays([pa.array([r[i] for r in rows], pa.binary()) for i in (0, 1)], ["buckets", "shares"])
 
 
 def training_sample(docs: DataFrame, per_language: int, max_languages: int,
@@ -86,7 +86,7 @@ def training_sample(docs: DataFrame, per_language: int, max_languages: int,
     place = F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(slots))
     for row in counts:
         chosen = chosen | ((F.col(lang_col) == row[0]) & (place < F.lit(int(slots * min(1, per_language / row[1])))))
-    shares = F.pandas_udf(_bucket_shares, "buckets binary, shares binary")
+    shares = F.arrow_udf(_bucket_shares, "buckets binary, shares binary")
     return (
         labelled.where(chosen & F.col(text_col).rlike(r"\p{L}"))
         .select(F.col(lang_col).alias("lang"), shares(F.col(text_col)).alias("x"))
@@ -154,9 +154,10 @@ def train(docs: DataFrame, per_language: int = 1000, max_languages: int = 200,
 def predict_language(model: LanguageModel, text: Column) -> Column:
     """Struct of lang_pred, score (probability of that language) and rejected, from the whole text."""
 
-    def classify(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf(_RESULT)
+    def classify(texts: pa.Array) -> pa.Array:
         found = []
-        for t in texts:
+        for t in (value.as_py() for value in texts):
             if not model.languages or not has_letter(t):
                 found.append((UNKNOWN, 0.0, True))
                 continue
@@ -167,6 +168,7 @@ def predict_language(model: LanguageModel, text: Column) -> Column:
             p = _softmax((total / n + model.bias)[None])[0]
             best = int(p.argmax())
             found.append((model.languages[best], float(p[best]), bool(p[best] < model.threshold)))
-        return pd.DataFrame(found, columns=["lang_pred", "score", "rejected"])
+        columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.bool_()))]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "rejected"])
 
-    return F.pandas_udf(classify, _RESULT)(text)
+    return classify(text)

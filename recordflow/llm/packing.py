@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordflow.llm.batches import few_rows
 from recordflow.llm.ordering import with_global_position
 from recordflow.llm.storage import saved
 
@@ -66,7 +67,7 @@ def binary_pieces(docs: DataFrame, ranks_file: str, longest: int = 1024, end_id:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, made, part = byte_pair_encoding(ranks).encode_ordinary, Counter(), TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in few_rows(batches):
             rows, where, starts, lengths, totals, nth = [], [], [], [], [], []
             for i, text in enumerate(batch.column(1).to_pylist()):
                 ids = np.array([*encode(text), end_id], "<u4").tobytes()

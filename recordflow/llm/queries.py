@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm import exact, langid, licenses, lines, neighbours, packing, sentences, sharding, simhash
+from recordflow.llm.batches import few_rows
 from recordflow.llm.subwords import codec
 
 
@@ -85,7 +86,7 @@ def subword_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         pieces = codec(model)
         decimal = [str(i) for i in range(len(pieces.text_of))]
         sha256 = lambda text: hashlib.sha256(text.encode()).hexdigest()
-        for batch in batches:
+        for batch in few_rows(batches):
             counts, of_ids, of_text = [], [], []
             for text in batch.column(1):
                 ids = pieces.encode(text.as_py())

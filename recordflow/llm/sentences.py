@@ -24,13 +24,13 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordflow.llm.batches import few_rows
 from recordflow.llm.storage import saved
 
 #: A sentence with the white space after it: up to closing punctuation before a space, or a line end.
@@ -67,7 +67,7 @@ def document_spans(docs: DataFrame, least_sentences: int, least_words: int, id_c
     """(span, id): the distinct span hashes of each row."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             found, where = [], []
             for i, text in enumerate(batch.column(1).to_pylist()):
                 own = {h for h, _, _ in spans(sentences(text), least_sentences, least_words)}
@@ -104,13 +104,17 @@ def remove_repeated_passages(docs: DataFrame, least_sentences: int = 2, least_wo
     foreign = found.join(owners, "span").where(~F.col("id").eqNullSafe(F.col("owner")))
     per_doc = foreign.groupBy("id").agg(F.collect_set("span").alias("_foreign_spans")).withColumnRenamed("id", "_span_id")
 
-    @F.pandas_udf("string")
-    def clean(texts: pd.Series, foreign: pd.Series) -> pd.Series:
-        return pd.Series([
-            t if t is None else without_spans(
-                t, set() if f is None else {int(h) & (1 << 64) - 1 for h in f}, least_sentences, least_words)
-            for t, f in zip(texts, foreign)
-        ], dtype=object)
+    names, at = docs.columns, docs.columns.index(text_col)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in few_rows(batches):
+            *columns, foreign = batch.columns
+            columns[at] = pa.array([
+                t if t is None else without_spans(
+                    t, {h & (1 << 64) - 1 for h in hashes or ()}, least_sentences, least_words)
+                for t, hashes in zip(columns[at].to_pylist(), foreign.to_pylist())
+            ], columns[at].type)
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     met = docs.join(per_doc, docs[id_col].eqNullSafe(per_doc["_span_id"]), "left")
-    return met.withColumn(text_col, clean(F.col(text_col), F.col("_foreign_spans"))).select(*docs.columns)
+    return met.select(*[docs[c] for c in docs.columns], "_foreign_spans").mapInArrow(clean, docs.schema)

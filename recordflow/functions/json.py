@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 # RFC 8259 number syntax.  Spark renders a JSON number read into a string
 # field as Java text (``1.0E20``), which this pattern also accepts.
-JSON_NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+JSON_NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Bare numerals that Spark's parser accepts but strict JSON (with the usual
 # NaN, Infinity and -Infinity extension) does not.

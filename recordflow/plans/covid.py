@@ -12,7 +12,7 @@ from recordflow.specs import COVID
 
 FEATURES = [c for c in COVID.columns if c != "business_id"]
 # ``yyyy-MM-ddTHH:mm:ss.SSSZ``: a UTC time with milliseconds.
-UNTIL_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.([0-9]{3})Z$"
+UNTIL_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.([0-9]{3})Z\z"
 
 
 def covid_latest_status(covid_data: DataFrame) -> DataFrame:

@@ -45,9 +45,9 @@ class IncrementalReviewLoad:
         previous = self.mark()
         todo = lines
         if previous is not None:
-            todo = todo.where(F.col("file_ts") > F.lit(previous))
+            todo = todo.where(F.col("file_ts") > F.lit(str(previous)).cast("timestamp_ntz"))
         if until is not None:
-            todo = todo.where(F.col("file_ts") <= F.lit(until))
+            todo = todo.where(F.col("file_ts") <= F.lit(str(until)).cast("timestamp_ntz"))
         new_mark = todo.agg(F.max("file_ts")).first()[0]
         if new_mark is None:
             return 0

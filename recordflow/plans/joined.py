@@ -51,7 +51,7 @@ def city_review_summary(valid: DataFrame, latest: DataFrame) -> DataFrame:
 
 def category_review_counts(valid: DataFrame, latest: DataFrame) -> DataFrame:
     """Businesses, reviews and mean stars per listed category."""
-    parts = F.transform(F.split(F.col("categories"), ","), lambda p: F.trim(p))
+    parts = F.transform(F.split(F.col("categories"), ","), lambda p: F.regexp_replace(p, r"^\s+|\s+\z", ""))
     cats = latest.select(
         "business_id", F.explode(F.array_distinct(F.filter(parts, lambda p: p != ""))).alias("category")
     )

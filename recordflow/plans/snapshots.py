@@ -97,7 +97,7 @@ def apply_snapshots(business_data: DataFrame, state: BusinessState | None = None
                     history: BusinessHistory | None = None) -> None:
     """Apply every snapshot of ``business_data`` in file_ts order to the given tables."""
     for ts in snapshot_times(business_data):
-        rows = business_data.where(F.col("file_ts") == F.lit(ts))
+        rows = business_data.where(F.col("file_ts") == F.lit(str(ts)).cast("timestamp_ntz"))
         if state is not None:
             state.apply(rows)
         if history is not None:

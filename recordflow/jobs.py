@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from recordflow.operators.classify import classify_lines, classify_messages
 from recordflow.plans import business as B
@@ -66,8 +67,9 @@ def covid_message_data(spark, tables_dir) -> DataFrame:
     return _data(classify_messages(covid_messages(spark, tables_dir), COVID))
 
 
-def valid_reviews(spark, tables_dir, keep_origin: bool = False) -> DataFrame:
-    return R.dedupe_reviews(review_data(spark, tables_dir), keep_origin)
+def valid_reviews(spark, tables_dir, *columns: str, keep_origin: bool = False) -> DataFrame:
+    """The current row of each review, with the named columns or all of them."""
+    return R.dedupe_reviews(review_data(spark, tables_dir), keep_origin, columns)
 
 
 def current_businesses(spark, tables_dir) -> DataFrame:
@@ -105,7 +107,7 @@ def shared_error_table(spark, tables_dir):
     load_lines(review_lines(spark, tables_dir), REVIEW, wh, "test.review", "test.error", error_columns=cols)
     load_lines(business_lines(spark, tables_dir), BUSINESS, wh, "test.business", "test.error", error_columns=cols)
     load_messages(covid_messages(spark, tables_dir), COVID, wh, "test.covid_features", "test.error", error_columns=cols)
-    return wh.read("test.error").select("source", "error_kind", "error")
+    return wh.read("test.error", T.StructType([T.StructField(c, T.StringType()) for c in ("source", "error_kind", "error")]))
 
 
 def run_load_requests(spark, tables_dir):
@@ -208,7 +210,13 @@ def quarantine_bad_lines(spark, tables_dir):
     rows = Q.quarantine_rows(classify_lines(review_lines(spark, tables_dir), REVIEW), "review").unionByName(
         Q.quarantine_rows(classify_lines(business_lines(spark, tables_dir), BUSINESS), "business"))
     wh.append(rows, "ops.quarantine")
-    return wh.read("ops.quarantine")
+    return wh.read("ops.quarantine", rows.schema)
+
+
+def landing_gaps(spark, tables_dir):
+    """Landing days of reviews and snapshot months of businesses with no or unusually few lines."""
+    return Q.landing_gaps(_table(spark, tables_dir, "review_lines"), "review", "dt", "day").unionByName(
+        Q.landing_gaps(_table(spark, tables_dir, "business_lines"), "business", "snapshot", "month"))
 
 
 def duplicate_review_lines(spark, tables_dir):
@@ -227,39 +235,43 @@ def conflicting_review_ids(spark, tables_dir):
 
 
 def reviews_per_business(spark, tables_dir):
-    return R.reviews_per_business(valid_reviews(spark, tables_dir))
+    return R.reviews_per_business(valid_reviews(spark, tables_dir, "business_id", "stars", "user_id"))
 
 
 def business_star_histogram(spark, tables_dir):
-    return R.business_star_histogram(valid_reviews(spark, tables_dir))
+    return R.business_star_histogram(valid_reviews(spark, tables_dir, "business_id", "stars"))
 
 
 def reviews_by_month(spark, tables_dir):
-    return R.reviews_by_month(valid_reviews(spark, tables_dir))
+    return R.reviews_by_month(valid_reviews(spark, tables_dir, "date", "stars"))
 
 
 def user_review_activity(spark, tables_dir):
-    return R.user_review_activity(valid_reviews(spark, tables_dir))
+    return R.user_review_activity(valid_reviews(spark, tables_dir, "user_id", "stars", "business_id", "date", "useful"))
 
 
 def top_useful_reviews(spark, tables_dir):
-    return R.top_useful_reviews(valid_reviews(spark, tables_dir))
+    return R.top_useful_reviews(valid_reviews(spark, tables_dir, "business_id", "review_id", "useful", "stars"))
 
 
 def approx_distinct_reviewers(spark, tables_dir):
-    return R.approx_distinct_reviewers(valid_reviews(spark, tables_dir))
+    return R.approx_distinct_reviewers(valid_reviews(spark, tables_dir, "business_id", "user_id"))
 
 
 def approx_review_length_quantiles(spark, tables_dir):
-    return R.approx_review_length_quantiles(valid_reviews(spark, tables_dir))
+    return R.approx_review_length_quantiles(valid_reviews(spark, tables_dir, "stars", "text"))
 
 
 def review_term_frequencies(spark, tables_dir):
-    return R.review_term_frequencies(valid_reviews(spark, tables_dir))
+    return R.review_term_frequencies(valid_reviews(spark, tables_dir, "stars", "text"))
+
+
+def review_sentiment_words(spark, tables_dir):
+    return R.review_sentiment_words(valid_reviews(spark, tables_dir, "stars", "text"))
 
 
 def late_review_arrivals(spark, tables_dir):
-    return R.late_review_arrivals(valid_reviews(spark, tables_dir, keep_origin=True))
+    return R.late_review_arrivals(valid_reviews(spark, tables_dir, "date", keep_origin=True))
 
 
 def approx_heavy_businesses(spark, tables_dir):
@@ -274,7 +286,7 @@ def business_latest_state(spark, tables_dir):
     from recordflow.plans.snapshots import BusinessState, apply_snapshots
 
     state = BusinessState(spark, work_dir(spark, "business_latest_state") + "/business")
-    apply_snapshots(business_data(spark, tables_dir).select(*BUSINESS.columns, "file_ts", "path", "line_no"), state=state)
+    apply_snapshots(_table(spark, tables_dir, "business_lines"), state)
     return state.read()
 
 
@@ -283,8 +295,7 @@ def business_history(spark, tables_dir):
     from recordflow.plans.snapshots import BusinessHistory, apply_snapshots
 
     history = BusinessHistory(spark, work_dir(spark, "business_history") + "/history")
-    apply_snapshots(business_data(spark, tables_dir).select(*BUSINESS.columns, "file_ts", "path", "line_no"),
-                    history=history)
+    apply_snapshots(_table(spark, tables_dir, "business_lines"), history)
     return history.read().select("business_id", "valid_from", "valid_to", "is_current", *B.HISTORY_COLUMNS)
 
 
@@ -308,31 +319,31 @@ def open_businesses_at(spark, tables_dir):
 
 
 def orphan_reviews(spark, tables_dir):
-    return J.orphan_reviews(valid_reviews(spark, tables_dir), current_businesses(spark, tables_dir))
+    return J.orphan_reviews(valid_reviews(spark, tables_dir, "review_id", "business_id", "user_id"), current_businesses(spark, tables_dir))
 
 
 def enrich_reviews_with_business(spark, tables_dir):
     """Join valid reviews with current listings and write the wide table; return it."""
     wh = Warehouse(spark, work_dir(spark, "enrich_reviews_with_business"))
-    wide = J.enrich_reviews_with_business(valid_reviews(spark, tables_dir), current_businesses(spark, tables_dir))
+    wide = J.enrich_reviews_with_business(valid_reviews(spark, tables_dir, "review_id", "business_id", "user_id", "stars", "date"), current_businesses(spark, tables_dir))
     wh.append(wide, "analytics.review_business")
-    return wh.read("analytics.review_business")
+    return wh.read("analytics.review_business", wide.schema)
 
 
 def city_review_summary(spark, tables_dir):
-    return J.city_review_summary(valid_reviews(spark, tables_dir), current_businesses(spark, tables_dir))
+    return J.city_review_summary(valid_reviews(spark, tables_dir, "business_id", "stars"), current_businesses(spark, tables_dir))
 
 
 def category_review_counts(spark, tables_dir):
-    return J.category_review_counts(valid_reviews(spark, tables_dir), current_businesses(spark, tables_dir))
+    return J.category_review_counts(valid_reviews(spark, tables_dir, "business_id", "stars"), current_businesses(spark, tables_dir))
 
 
 def top_businesses_per_city(spark, tables_dir):
-    return J.top_businesses_per_city(valid_reviews(spark, tables_dir), current_businesses(spark, tables_dir))
+    return J.top_businesses_per_city(valid_reviews(spark, tables_dir, "business_id", "stars"), current_businesses(spark, tables_dir))
 
 
 def business_rating_drift(spark, tables_dir):
-    return J.business_rating_drift(valid_reviews(spark, tables_dir), current_businesses(spark, tables_dir))
+    return J.business_rating_drift(valid_reviews(spark, tables_dir, "business_id", "stars"), current_businesses(spark, tables_dir))
 
 
 # -------------------------------------------------------------- COVID analyses
@@ -382,7 +393,7 @@ def publish_and_stream_covid(spark, tables_dir):
 def user_business_components(spark, tables_dir):
     from recordflow.plans.graph import user_business_components as components
 
-    return components(valid_reviews(spark, tables_dir))
+    return components(valid_reviews(spark, tables_dir, "user_id", "business_id"))
 
 
 def business_geo_clusters(spark, tables_dir):

@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from recordflow.operators.classify import classify_lines
 from recordflow.plans.loads import DEFAULT_ERROR_TABLE, error_rows
-from recordflow.sources.tables import KeyedTable, Warehouse, new_load_id
+from recordflow.sources.lines import LINE_SCHEMA
+from recordflow.sources.tables import KeyedTable, Warehouse
 from recordflow.specs import REVIEW
 
 _MARK_SCHEMA = T.StructType([T.StructField("mark", T.TimestampNTZType())])
@@ -33,7 +34,9 @@ class IncrementalReviewLoad:
         self.warehouse = warehouse
         self.error_table = error_table
         self.mark_table = mark_table
-        self.reviews = KeyedTable(warehouse.spark, warehouse.path(table), "review_id", ORDER)
+        self.reviews = KeyedTable(
+            warehouse.spark, warehouse.path(table),
+            T.StructType([*REVIEW.schema.fields, *[LINE_SCHEMA[c] for c in ORDER]]), "review_id", ORDER)
 
     def mark(self) -> dt.datetime | None:
         if not self.warehouse.exists(self.mark_table):
@@ -51,12 +54,12 @@ class IncrementalReviewLoad:
         new_mark = todo.agg(F.max("file_ts")).first()[0]
         if new_mark is None:
             return 0
-        load_id = new_load_id()
+        # A run repeated after a failure has the same marks, so it replaces what it wrote.
+        load_id = "-".join(f"{t:%Y%m%dT%H%M%S%f}" if t else "start" for t in (previous, new_mark))
         classified = classify_lines(todo.select(*ORDER, "value"), REVIEW).persist()
         try:
             self.warehouse.append(error_rows(classified, REVIEW), self.error_table, load_id)
-            data = classified.where(F.col("error_kind").isNull()).select(*REVIEW.columns, *ORDER)
-            self.reviews.merge(data)
+            self.reviews.merge(classified.where(F.col("error_kind").isNull()), load_id)
             loaded = classified.count()
         finally:
             classified.unpersist()

@@ -140,3 +140,23 @@ def resolve_record_kind(requests: DataFrame) -> DataFrame:
     return requests.select(
         "request_id", inferred.alias("inferred_kind"), kind.alias("kind"), (r == b).alias("legacy_mismatch")
     )
+
+
+def landing_gaps(lines: DataFrame, kind: str, folder: str, unit: str) -> DataFrame:
+    """Periods in which nothing or less than half the usual number of lines landed.
+
+    A line's period is the day or month (``unit``) of the date in its path's
+    ``<folder>=yyyy-MM-dd`` folder; lines without a real date there are left
+    out.  All periods from the first to the last with lines are looked at.
+    The usual number is the median of the periods that have lines.
+    """
+    date = F.regexp_extract("path", rf"(?:^|/){folder}=(\d{{4}}-\d{{2}}-\d{{2}})/", 1)
+    day = F.when(date != "", date).try_cast("date")
+    counts = lines.select(F.trunc(day, "month").alias("period") if unit == "month" else day.alias("period")).where(
+        "period is not null").groupBy("period").agg(F.count(F.lit(1)).alias("lines"))
+    span = counts.agg(F.min("period").alias("a"), F.max("period").alias("b"), F.median("lines").alias("usual_lines"))
+    periods = span.where("a is not null").select(
+        "usual_lines", F.explode(F.sequence("a", "b", F.expr(f"interval 1 {unit}"))).alias("period"))
+    found = F.coalesce("lines", F.lit(0)).cast("bigint")
+    return periods.join(counts, "period", "left").where(found < F.col("usual_lines") / 2).select(
+        F.lit(kind).alias("kind"), "period", found.alias("lines"), "usual_lines")

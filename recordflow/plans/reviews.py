@@ -9,7 +9,9 @@ reduced inside each task before it is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.text import usable_date_text, usable_datetime, words
@@ -21,16 +23,18 @@ LINE_ORDER = ("file_ts", "path", "line_no")
 STAR_VALUES = (1.0, 2.0, 3.0, 4.0, 5.0)
 
 
-def dedupe_reviews(review_data: DataFrame, keep_origin: bool = False) -> DataFrame:
+def dedupe_reviews(review_data: DataFrame, keep_origin: bool = False, columns: Sequence[str] | None = None) -> DataFrame:
     """One current row per review id from review data rows with their line origin.
 
     ``review_data`` holds the review columns plus file_ts, path and line_no.
     The kept row is the one whose line has the greatest (file_ts, path,
-    line_no); exact repeats and older versions are dropped.
+    line_no); exact repeats and older versions are dropped.  Name the
+    ``columns`` that are needed, so that others, long texts above all, are
+    not shuffled; by default all review columns are kept.
     """
-    values = [c for c in REVIEW.columns if c != "review_id"] + (list(LINE_ORDER) if keep_origin else [])
-    latest = latest_by_key(review_data, ["review_id"], LINE_ORDER, values)
-    return latest.select(*REVIEW.columns, *(list(LINE_ORDER) if keep_origin else []))
+    kept = [*(columns or REVIEW.columns), *(LINE_ORDER if keep_origin else ())]
+    latest = latest_by_key(review_data, ["review_id"], LINE_ORDER, [c for c in kept if c != "review_id"])
+    return latest.select(*kept)
 
 
 def reviews_per_business(valid: DataFrame) -> DataFrame:
@@ -105,15 +109,39 @@ def approx_review_length_quantiles(valid: DataFrame, accuracy: int = 10000) -> D
 def review_term_frequencies(valid: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most frequent words per star rating, with the reviews that hold them."""
     rows = valid.where(F.col("text").isNotNull() & F.col("stars").isin(*STAR_VALUES))
-    exploded = rows.select("stars", "review_id", F.explode(words(F.col("text"))).alias("word"))
-    per_review = exploded.groupBy("stars", "review_id", "word").agg(F.count(F.lit(1)).alias("n"))
-    per_word = per_review.groupBy("stars", "word").agg(
-        F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("reviews")
+    # Sorted words show which is the first of its kind in the review, so one grouping gives both counts.
+    in_order = rows.select("stars", F.array_sort(words(F.col("text"))).alias("_words"))
+    marked = in_order.select("stars", F.explode(F.transform("_words", lambda w, i: F.struct(
+        w.alias("word"), ((i == 0) | (F.get("_words", i - 1) != w)).alias("first")))).alias("_w"))
+    per_word = marked.groupBy("stars", F.col("_w.word").alias("word")).agg(
+        F.count(F.lit(1)).alias("occurrences"), F.count_if("_w.first").alias("reviews")
     )
     top = top_k_per_group(per_word, ["stars"], [F.col("occurrences").desc(), F.col("word").asc()], k, "word")
     return top.select("stars", F.col("rank").cast("int").alias("rank"), "word", "occurrences", "reviews")
 
 
+def review_sentiment_words(valid: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` words whose share among low-star reviews most exceeds their share among high-star reviews.
+
+    Low reviews have 1 or 2 stars, high ones 4 or 5.  Differences are
+    compared as whole numbers over a common denominator, so equal ones tie
+    exactly and go by word.
+    """
+    low = F.col("stars").isin(1.0, 2.0)
+    rows = valid.where(F.col("text").isNotNull() & F.col("stars").isin(1.0, 2.0, 4.0, 5.0)).select(
+        low.alias("low"), F.array_distinct(words(F.col("text"))).alias("_words"))
+    totals = rows.agg(F.count_if("low").alias("_lows"), F.count_if(~F.col("low")).alias("_highs"))
+    per_word = rows.select("low", F.explode("_words").alias("word")).groupBy("word").agg(
+        F.count_if("low").alias("_low"), F.count_if(~F.col("low")).alias("_high"))
+    lows, highs = (F.greatest(F.col(c), F.lit(1)).cast("decimal(19,0)") for c in ("_lows", "_highs"))
+    scored = per_word.join(F.broadcast(totals)).withColumn(  # one row of totals
+        "_lead", F.col("_low").cast("decimal(19,0)") * highs - F.col("_high").cast("decimal(19,0)") * lows)
+    top = scored.where("_lead > 0").orderBy(F.col("_lead").desc(), "word").limit(k)
+    rank = F.row_number().over(Window.orderBy(F.col("_lead").desc(), "word"))
+    return top.select(rank.alias("rank"), "word", (F.col("_low") / F.greatest("_lows", F.lit(1))).alias("low_share"),
+                      (F.col("_high") / F.greatest("_highs", F.lit(1))).alias("high_share"))
+
+
 def late_review_arrivals(valid_with_origin: DataFrame, late_days: int = 30) -> DataFrame:
     """Per landing day: reviews, late (written over ``late_days`` before landing), future and unusable dates."""
     review_ts = usable_datetime(F.col("date"))

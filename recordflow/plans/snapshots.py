@@ -3,102 +3,72 @@
 ``BusinessState`` keeps one current row per business: a snapshot row
 replaces the stored one when its (file_ts, path, line_no) is greater, and a
 business missing from a snapshot keeps its row.  ``BusinessHistory`` keeps
-validity intervals: a snapshot row that differs from a business's current
-version closes it (``valid_to`` = the snapshot time) and opens a new current
-version.  Both rewrite only the hash buckets a snapshot touches, and
-applying a snapshot again changes nothing.
+one row per version of a business: a snapshot adds the businesses that
+differ from their version before it, and a version ends where the next one
+begins.  Both only add rows, and applying a snapshot again changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from recordflow.operators.classify import classify_lines
 from recordflow.operators.latest import latest_by_key
-from recordflow.session import path_exists, shared_root
-from recordflow.sources.tables import BUCKET, KeyedTable
+from recordflow.sources.lines import LINE_SCHEMA
+from recordflow.sources.tables import LOAD_ID, KeyedTable, read_loads, write_loads
 from recordflow.specs import BUSINESS
 
 LINE_ORDER = ["file_ts", "path", "line_no"]
 CONTENT = [c for c in BUSINESS.columns if c != "business_id"]
 
 
-def snapshot_times(business_data: DataFrame) -> list:
-    """The distinct snapshot times (file_ts) in ascending order; one per snapshot folder."""
-    return [r["file_ts"] for r in business_data.select("file_ts").distinct().orderBy("file_ts").collect()]
-
-
 class BusinessState:
     """Current row per business, merged snapshot by snapshot."""
 
-    def __init__(self, spark, path: str, buckets: int | None = None):
-        self.table = KeyedTable(spark, path, "business_id", LINE_ORDER, buckets)
+    def __init__(self, spark, path: str):
+        schema = T.StructType([*BUSINESS.schema.fields, *[LINE_SCHEMA[c] for c in LINE_ORDER]])
+        self.table = KeyedTable(spark, path, schema, "business_id", LINE_ORDER)
 
-    def apply(self, snapshot_rows: DataFrame) -> None:
-        self.table.merge(snapshot_rows.select("business_id", *CONTENT, *LINE_ORDER))
+    def apply(self, snapshot_rows: DataFrame, load_id: str) -> None:
+        self.table.merge(snapshot_rows, load_id)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*BUSINESS.columns, F.col("file_ts").alias("updated_ts"))
 
 
 class BusinessHistory:
-    """Validity intervals per business, extended snapshot by snapshot."""
+    """Validity intervals per business, extended snapshot by snapshot in the order of their times."""
 
-    def __init__(self, spark, path: str, buckets: int | None = None):
+    def __init__(self, spark, path: str):
         self.spark = spark
         self.path = path
-        self.buckets = buckets or 64
-
-    def _bucket(self):
-        return F.pmod(F.xxhash64(F.col("business_id")), F.lit(self.buckets)).cast("int")
-
-    def apply(self, snapshot_rows: DataFrame) -> None:
-        """Merge one snapshot (rows sharing one file_ts) into the history."""
-        shared_root(self.spark)
-        latest = latest_by_key(snapshot_rows, ["business_id", "file_ts"], ["path", "line_no"], CONTENT)
-        incoming = latest.select(
-            "business_id", F.col("file_ts").alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-            F.lit(True).alias("is_current"), *CONTENT,
-        ).withColumn(BUCKET, self._bucket()).checkpoint(eager=True)
-        touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        if path_exists(self.spark, self.path):
-            stored = self.spark.read.schema(incoming.schema).parquet(self.path).where(F.col(BUCKET).isin(touched))
-        else:
-            stored = self.spark.createDataFrame([], incoming.schema)
-        current = stored.where("is_current").select(
-            "business_id", F.col("valid_from").alias("_cur_from"), F.struct(*CONTENT).alias("_cur")
-        )
-        new = incoming.join(current, "business_id", "left")
-        same = F.col("_cur").eqNullSafe(F.struct(*CONTENT))
-        already = F.col("_cur_from") >= F.col("valid_from")
-        opened = new.where(F.col("_cur").isNull() | (~same & ~already)).drop("_cur", "_cur_from")
-        closing = new.where(F.col("_cur").isNotNull() & ~same & ~already).select(
-            "business_id", F.col("_cur_from").alias("valid_from"), F.col("valid_from").alias("_closed_at")
-        )
-        kept = stored.join(closing, ["business_id", "valid_from"], "left").select(
-            "business_id", "valid_from",
-            F.coalesce(F.col("_closed_at"), F.col("valid_to")).alias("valid_to"),
-            (F.col("is_current") & F.col("_closed_at").isNull()).alias("is_current"),
-            *CONTENT, BUCKET,
-        )
-        merged = kept.unionByName(opened.select(*kept.columns)).checkpoint(eager=True)
-        (
-            merged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET).parquet(self.path)
-        )
+        self.schema = T.StructType([*BUSINESS.schema.fields, T.StructField("valid_from", T.TimestampNTZType())])
+
+    def apply(self, snapshot_rows: DataFrame, load_id: str) -> None:
+        """Add the versions that one snapshot (rows sharing one file_ts) begins."""
+        listed = latest_by_key(snapshot_rows, ["business_id"], ["path", "line_no"], [*CONTENT, "file_ts"])
+        # Load ids are in the order of the snapshots, so this reads only what earlier ones wrote.
+        earlier = read_loads(self.spark, self.path, self.schema).where(F.col(LOAD_ID) < load_id)
+        before = latest_by_key(earlier, ["business_id"], ["valid_from"], CONTENT).select(
+            "business_id", F.struct(*CONTENT).alias("_before"))
+        changed = listed.join(before, "business_id", "left").where(
+            F.col("_before").isNull() | ~F.col("_before").eqNullSafe(F.struct(*CONTENT)))
+        write_loads(changed.select(*BUSINESS.columns, F.col("file_ts").alias("valid_from"),
+                                   F.lit(load_id).alias(LOAD_ID)), self.path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop(BUCKET)
-
-
-def apply_snapshots(business_data: DataFrame, state: BusinessState | None = None,
-                    history: BusinessHistory | None = None) -> None:
-    """Apply every snapshot of ``business_data`` in file_ts order to the given tables."""
-    for ts in snapshot_times(business_data):
-        rows = business_data.where(F.col("file_ts") == F.lit(str(ts)).cast("timestamp_ntz"))
-        if state is not None:
-            state.apply(rows)
-        if history is not None:
-            history.apply(rows)
+        """All versions; the window holds at most one row per snapshot and business."""
+        following = F.lead("valid_from").over(Window.partitionBy("business_id").orderBy("valid_from"))
+        return read_loads(self.spark, self.path, self.schema).drop(LOAD_ID).withColumn(
+            "valid_to", following).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def apply_snapshots(lines: DataFrame, table: BusinessState | BusinessHistory) -> None:
+    """Apply every snapshot among the business ``lines`` in file_ts order; each line is parsed once."""
+    times = lines.select(F.col("file_ts").cast("string")).distinct().orderBy("file_ts").collect()
+    for (time,) in times:  # one per snapshot
+        snapshot = lines.where(F.col("file_ts") == F.lit(time).cast("timestamp_ntz"))
+        data = classify_lines(snapshot.select(*LINE_ORDER, "value"), BUSINESS).where(F.col("error_kind").isNull())
+        table.apply(data, "at-" + "".join(c for c in time if c.isdigit()).ljust(20, "0"))

@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordflow.session import path_exists
+from recordflow.operators.latest import latest_by_key
+from recordflow.session import hadoop_fs, path_exists
 
 LOAD_ID = "_load_id"
 
@@ -29,12 +31,24 @@ def new_load_id() -> str:
     return uuid.uuid4().hex
 
 
+def write_loads(rows: DataFrame, path: str) -> None:
+    """Write each load's rows to its own partition of the table, in place of what the load wrote before."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(LOAD_ID).parquet(path)
+
+
+def read_loads(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows of a table with their load id; none if nothing was written yet."""
+    full = T.StructType([*schema.fields, T.StructField(LOAD_ID, T.StringType())])
+    return spark.read.schema(full).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], full)
+
+
 class Warehouse:
     """Parquet tables under one root folder, addressed by ``[project:]dataset.table``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._schemas: dict[str, T.StructType] = {}
 
     def path(self, name: str) -> str:
         clean = name.strip()
@@ -48,14 +62,14 @@ class Warehouse:
         return path_exists(self.spark, self.path(name))
 
     def _existing_schema(self, name: str) -> T.StructType | None:
-        path = self.path(name)
-        if not path_exists(self.spark, path):
-            return None
-        try:
-            return self.spark.read.parquet(path).schema
-        except Exception:
-            # A table created by an empty load has no data files yet.
-            return None
+        """The table's schema, or null while it has no data files; read once, as it lists the table's files."""
+        if name not in self._schemas and self.exists(name):
+            try:
+                self._schemas[name] = self.spark.read.parquet(self.path(name)).schema
+            except AnalysisException as e:
+                if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+        return self._schemas.get(name)
 
     def append(self, df: DataFrame, name: str, load_id: str | None = None) -> str:
         """Append ``df`` to table ``name`` (created if missing) under ``load_id``.
@@ -73,12 +87,7 @@ class Warehouse:
             if want != got:
                 raise SchemaMismatch(f"table {name!r} has columns {want}, rows have {got}")
         rows = df if load_id is None else df.withColumn(LOAD_ID, F.lit(load_id))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(LOAD_ID)
-            .parquet(self.path(name))
-        )
+        write_loads(rows, self.path(name))
         return load_id
 
     def read(self, name: str, schema: T.StructType | None = None, with_load_id: bool = False) -> DataFrame:
@@ -90,62 +99,44 @@ class Warehouse:
         return df if with_load_id else df.drop(LOAD_ID)
 
 
-BUCKET = "_bucket"
-
-
 class KeyedTable:
-    """A table with one row per key, updated by merges that keep the greatest order per key.
-
-    Rows are spread over ``buckets`` partitions by a hash of the key.  A merge
-    reads only the buckets its rows fall in, keeps the row with the greatest
-    ``order`` tuple per key (stored or incoming) and rewrites just those
-    buckets by dynamic partition overwrite.  Merging the same rows again
-    changes nothing, so a replayed merge is harmless.  The merged rows are
-    checkpointed to the shared checkpoint folder before the rewrite, so the
-    write never reads the files it replaces.
+    """A table with one row per key: the one with the greatest ``order`` of all that were merged.
+
+    A merge writes only its own rows, at most one per key, under its load
+    id; reading picks the greatest row per key.  So a merge costs as much as
+    its own rows, and one that fails or is replayed harms no stored key.
+    ``compact`` writes the current rows to a new version folder, which later
+    merges and reads use once it is complete.  Earlier versions stay for
+    readers that still use them.  One writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, order: list[str], buckets: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, order: list[str]):
         self.spark = spark
         self.path = path
+        self.schema = schema
         self.key = key
         self.order = list(order)
-        # The bucket count is part of the table's layout: every session that
-        # merges into the same table must use the same count.
-        self.buckets = buckets or 64
-
-    def _bucket(self):
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
-
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
-
-    def merge(self, rows: DataFrame) -> None:
-        """Merge ``rows`` (the key, the order columns and values) into the table."""
-        from recordflow.operators.latest import latest_by_key
-        from recordflow.session import shared_root
-
-        shared_root(self.spark)
-        values = [c for c in rows.columns if c != self.key]
-        incoming = latest_by_key(rows, [self.key], self.order, values).withColumn(BUCKET, self._bucket())
-        incoming = incoming.persist()
-        try:
-            touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
-            if not touched:
-                return
-            both = incoming
-            if self.exists():
-                stored = self.spark.read.schema(incoming.schema).parquet(self.path).where(F.col(BUCKET).isin(touched))
-                both = stored.unionByName(incoming)
-            merged = latest_by_key(both, [self.key], self.order, [*values, BUCKET]).checkpoint(eager=True)
-        finally:
-            incoming.unpersist()
-        (
-            merged.repartition(BUCKET).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
+
+    def _version(self) -> int:
+        """The newest complete version; 0 is the one that merges begin with."""
+        fs, folder = hadoop_fs(self.spark, self.path)
+        found = [f.getPath() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+        return max((int(p.getName().partition("-")[2]) for p in found
+                    if path_exists(self.spark, f"{p}/_SUCCESS")), default=0)
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/version-{version}"
+
+    def merge(self, rows: DataFrame, load_id: str | None = None) -> None:
+        """Merge ``rows``, which hold the table's columns; the same load id replaces what it merged before."""
+        newest = latest_by_key(rows.select(*self.schema.names), [self.key], self.order)
+        write_loads(newest.withColumn(LOAD_ID, F.lit(load_id or new_load_id())), self._folder(self._version()))
+
+    def compact(self) -> None:
+        """Keep one stored row per key."""
+        version = self._version()
+        write_loads(self.read().withColumn(LOAD_ID, F.lit("compacted")), self._folder(version + 1))
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop(BUCKET)
+        rows = read_loads(self.spark, self._folder(self._version()), self.schema).drop(LOAD_ID)
+        return latest_by_key(rows, [self.key], self.order)

@@ -2,6 +2,6 @@
 
 from recordflow.streaming.ingest import StreamLoad, stream_line_files, stream_messages
 from recordflow.streaming.status import StatusUpsert
-from recordflow.streaming.windows import hourly_message_counts
+from recordflow.streaming.windows import HourlyCounts
 
-__all__ = ["StatusUpsert", "StreamLoad", "hourly_message_counts", "stream_line_files", "stream_messages"]
+__all__ = ["HourlyCounts", "StatusUpsert", "StreamLoad", "stream_line_files", "stream_messages"]

@@ -3,7 +3,7 @@
 Each micro-batch is classified with the same record spec as the batch load
 and written by ``foreachBatch`` to the data table and the error table.  The
 writes are idempotent: a micro-batch writes its own ``_load_id`` partition
-(checkpoint identity + batch id) by dynamic partition overwrite, so a batch
+(query id + batch number) by dynamic partition overwrite, so a batch
 replayed after a failure, even one that failed between the two writes,
 replaces its earlier output instead of duplicating it.  A new checkpoint has
 a new identity, so a fresh run appends beside earlier rows.
@@ -11,8 +11,6 @@ a new identity, so a fresh run appends beside earlier rows.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +19,7 @@ from recordflow.plans.loads import DEFAULT_ERROR_TABLE, write_outcomes
 from recordflow.sources.messages import read_messages
 from recordflow.sources.tables import Warehouse
 from recordflow.specs import RecordSpec
+from recordflow.streaming.batches import start_batches
 
 
 class StreamLoad:
@@ -40,7 +39,6 @@ class StreamLoad:
         self.error_columns = error_columns
         self.data_extra = data_extra
         self.value = value
-        self._identity = None
 
     def classify(self, batch: DataFrame) -> DataFrame:
         cols = [*self.data_extra, self.value]
@@ -51,21 +49,14 @@ class StreamLoad:
     def _after_data_write(self) -> None:
         """Hook between the two writes of a micro-batch (no-op)."""
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        load_id = f"{self._identity}-{batch_id}"
+    def write_batch(self, batch: DataFrame, load_id: str) -> None:
         write_outcomes(self.classify(batch), self.spec, self.warehouse, self.table, self.error_table, load_id,
                        self.error_columns, self.data_extra, self._after_data_write)
 
     def start(self, stream: DataFrame, checkpoint: str, *, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:
         """Start the load; with ``available_now`` it stops once the input present at start is consumed."""
-        self._identity = hashlib.sha1(checkpoint.encode()).hexdigest()[:16]
-        writer = stream.writeStream.foreachBatch(self.write_batch).option("checkpointLocation", checkpoint)
-        if processing_time:
-            writer = writer.trigger(processingTime=processing_time)
-        elif available_now:
-            writer = writer.trigger(availableNow=True)
-        return writer.start()
+        return start_batches(stream, self.write_batch, checkpoint, available_now, processing_time)
 
 
 def stream_messages(spark: SparkSession, source: str, fmt: str = "parquet",

@@ -1,12 +1,10 @@
 """Streaming message counts per publish hour.
 
-The classified stream is aggregated into one-hour event-time windows of
-``publish_ts`` with a watermark, so a message published long before others
-already seen still lands in its own window, while state for windows older
-than the watermark is dropped.  In update mode each micro-batch emits the
-windows it changed; the sink rewrites exactly those windows' partitions, so
-the table always holds the latest count of every window and a replayed
-batch rewrites the same values.
+Each micro-batch is reduced to one row per publish hour and business and
+written under its own load id; reading the table adds the rows up.  So a
+message counts in its hour however late it arrives, no state grows with the
+stream, an hour with very many messages is counted by all tasks, and a
+replayed micro-batch replaces its own rows.
 """
 
 from __future__ import annotations
@@ -15,54 +13,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from recordflow.functions.times import ntz_as_utc_instant, utc_instant_as_ntz
 from recordflow.operators.classify import classify_messages
+from recordflow.sources.tables import Warehouse
 from recordflow.specs import COVID
+from recordflow.streaming.batches import start_batches
 
-HOUR = "_hour"
+HOURLY_SCHEMA = "window_start timestamp_ntz, business_id string, messages bigint, data_messages bigint"
 
 
-def hourly_message_counts(messages: DataFrame, late_allowance: str = "48 hours") -> DataFrame:
-    """Per one-hour publish window: all messages, data messages and distinct businesses.
-
-    ``late_allowance`` is the watermark delay: how long before the newest
-    publish time a message may have been published and still be counted.
-    """
+def hourly_business_counts(messages: DataFrame) -> DataFrame:
+    """Messages and data messages per publish hour and business (null for rejected messages)."""
     classified = classify_messages(messages.select("publish_ts", "value"), COVID)
-    timed = classified.withColumn("_event", ntz_as_utc_instant(F.col("publish_ts"))).withWatermark(
-        "_event", late_allowance
-    )
     is_data = F.col("error_kind").isNull()
-    return timed.groupBy(F.window("_event", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(is_data).alias("data_messages"),
-        F.collect_set(F.when(is_data, F.col("business_id"))).alias("_ids"),
-    ).select(
-        utc_instant_as_ntz(F.col("w.start")).alias("window_start"),
-        "messages",
-        "data_messages",
-        F.size("_ids").cast("bigint").alias("businesses"),
-    )
+    return classified.groupBy(
+        F.window("publish_ts", "1 hour")["start"].alias("window_start"),
+        F.when(is_data, F.col("business_id")).alias("business_id"),
+    ).agg(F.count(F.lit(1)).alias("messages"), F.count_if(is_data).alias("data_messages"))
 
 
-def write_window_counts(counts: DataFrame, table_path: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
-    """Keep the latest count of every window in a table partitioned by hour."""
+class HourlyCounts:
+    """Counts per publish hour of a message stream, kept in a table of partial counts."""
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn(HOUR, F.date_format("window_start", "yyyyMMddHH"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(HOUR)
-            .parquet(table_path)
-        )
+    def __init__(self, warehouse: Warehouse, table: str):
+        self.warehouse = warehouse
+        self.table = table
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    def write_batch(self, batch: DataFrame, load_id: str) -> None:
+        self.warehouse.append(hourly_business_counts(batch), self.table, load_id)
 
+    def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+        return start_batches(stream, self.write_batch, checkpoint, available_now)
 
-def read_window_counts(spark, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).drop(HOUR)
+    def read(self) -> DataFrame:
+        """Per hour with messages: all messages, data messages and distinct businesses."""
+        schema = self.warehouse.spark.createDataFrame([], HOURLY_SCHEMA).schema
+        return self.warehouse.read(self.table, schema).groupBy("window_start").agg(
+            F.sum("messages").alias("messages"),
+            F.sum("data_messages").alias("data_messages"),
+            F.count_distinct("business_id").alias("businesses"),
+        )

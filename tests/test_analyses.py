@@ -192,17 +192,20 @@ def test_conflicting_review_ids(spark, sf001):
 def test_snapshot_merges_equal_one_pass(spark, sf001, scratch):
     from recordflow.plans.snapshots import BusinessHistory, BusinessState, apply_snapshots
 
-    data = classify_lines(spark.read.parquet(os.path.join(sf001, "business_lines.parquet")), BUSINESS)
+    lines = spark.read.parquet(os.path.join(sf001, "business_lines.parquet"))
+    data = classify_lines(lines, BUSINESS)
     rows = data.where("error_kind is null").select(*BUSINESS.columns, "file_ts", "path", "line_no").cache()
     state = BusinessState(spark, os.path.join(scratch, "state"))
     history = BusinessHistory(spark, os.path.join(scratch, "history"))
-    apply_snapshots(rows, state, history)
+    apply_snapshots(lines, state)
+    apply_snapshots(lines, history)
     bag = lambda df: sorted(tuple(r) for r in df.collect())
     assert bag(state.read()) == bag(B.business_latest_state(rows))
     cols = ["business_id", "valid_from", "valid_to", "is_current", *B.HISTORY_COLUMNS]
     one_pass = B.business_history(rows)
     assert bag(history.read().select(*cols)) == bag(one_pass.select(*cols))
-    apply_snapshots(rows, state, history)
+    apply_snapshots(lines, state)
+    apply_snapshots(lines, history)
     assert bag(state.read()) == bag(B.business_latest_state(rows))
     assert bag(history.read().select(*cols)) == bag(one_pass.select(*cols))
 
@@ -327,3 +330,59 @@ def test_business_snapshot_changes(spark, sf001):
     got = {r["snapshot_ts"]: (r["listed"], r["new"], r["changed"], r["unchanged"], r["dropped"])
            for r in B.business_snapshot_changes(data.where("error_kind is null")).collect()}
     assert got == expected
+
+
+def test_keyed_table_replay_and_compaction(spark, scratch):
+    from pyspark.sql import types as T
+
+    from recordflow.sources.tables import KeyedTable
+
+    schema = T.StructType().add("k", "string").add("n", "long").add("v", "string")
+    table = KeyedTable(spark, os.path.join(scratch, "keyed"), schema, "k", ["n"])
+    rows = lambda *r: spark.createDataFrame(list(r), schema)
+    got = lambda: sorted(tuple(r) for r in table.read().collect())
+    assert got() == []
+    table.merge(rows(), "empty")
+    assert got() == []
+    table.merge(rows(("a", 1, "old"), ("a", 2, "new"), ("b", 5, None)), "one")
+    for _ in range(2):
+        table.merge(rows(("a", 1, "late"), ("c", 1, "x")), "two")
+    assert got() == [("a", 2, "new"), ("b", 5, None), ("c", 1, "x")]
+    os.makedirs(os.path.join(scratch, "keyed", "version-7"))  # a compaction that never finished
+    table.compact()
+    assert got() == [("a", 2, "new"), ("b", 5, None), ("c", 1, "x")]
+    table.merge(rows(("b", 6, "y")), "three")
+    assert got() == [("a", 2, "new"), ("b", 6, "y"), ("c", 1, "x")]
+
+
+def test_text_stays_out_of_shuffles_that_do_not_need_it(spark, sf001):
+    from recordflow import jobs
+
+    plan = jobs.reviews_per_business(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    kept = [line for line in plan.splitlines() if "max_by" in line]
+    assert kept and not any("text" in line for line in kept)
+
+
+def test_sentiment_words(spark):
+    # Made-up reviews.
+    rows = [(1.0, "Bad bad food"), (2.0, "bad, slow"), (4.0, "good food"), (5.0, "Good slow"), (3.0, "odd"), (1.0, None)]
+    got = R.review_sentiment_words(spark.createDataFrame(rows, "stars double, text string")).collect()
+    assert [tuple(r) for r in got] == [(1, "bad", 1.0, 0.0)]
+    one_sided = R.review_sentiment_words(spark.createDataFrame(rows[:2], "stars double, text string")).collect()
+    assert [(r["word"], r["low_share"]) for r in one_sided] == [("bad", 1.0), ("food", 0.5), ("slow", 0.5)]
+    assert R.review_sentiment_words(spark.createDataFrame([], "stars double, text string")).count() == 0
+
+
+def test_landing_gaps(spark):
+    import datetime as dt
+
+    from recordflow.plans.quality import landing_gaps
+
+    # Made-up paths: a missing day, a thin day, one at exactly half, and folders without a real date.
+    per_day = {"2022-02-01": 4, "2022-02-02": 1, "2022-02-04": 2, "2022-02-05": 4, "2022-02-06": 4, "2022-02-31": 9, "x": 3}
+    lines = spark.createDataFrame([(f"in/dt={d}/a.json",) for d, n in per_day.items() for _ in range(n)], "path string")
+    got = sorted(tuple(r) for r in landing_gaps(lines, "review", "dt", "day").collect())
+    assert got == [("review", dt.date(2022, 2, 2), 1, 4.0), ("review", dt.date(2022, 2, 3), 0, 4.0)]
+    months = spark.createDataFrame([("s/snapshot=2021-12-05/b",)] * 3 + [("s/snapshot=2022-02-01/b",)] * 3, "path string")
+    assert [tuple(r) for r in landing_gaps(months, "business", "snapshot", "month").collect()] == [
+        ("business", dt.date(2022, 1, 1), 0, 3.0)]

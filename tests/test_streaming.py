@@ -1,12 +1,15 @@
 """Streaming loads from a message folder: replay safety and agreement with batch."""
 
+import datetime as dt
 import os
+import shutil
 from collections import Counter
 
 from recordflow.operators.classify import classify_messages
 from recordflow.sources.tables import Warehouse
 from recordflow.specs import COVID
 from recordflow.streaming.ingest import StreamLoad, stream_messages
+from recordflow.streaming.windows import HourlyCounts
 
 # Made-up COVID feature payloads: valid ones, a missing key, bad UTF-8, junk.
 GOOD = ('{"business_id":"b%d","highlights":"FALSE","delivery or takeout":"TRUE","Grubhub enabled":"FALSE",'
@@ -62,3 +65,37 @@ def test_stream_restart_equals_batch(spark, scratch):
     StreamLoad(COVID, wh, "t.covid", "t.error").start(
         stream_messages(spark, topic, max_files_per_trigger=2), os.path.join(scratch, "ck2")).awaitTermination()
     assert wh.read("t.covid", COVID.schema).count() == 2 * expected.count()
+
+
+def test_emptied_checkpoint_loads_again_beside_earlier_rows(spark, scratch):
+    topic, ck = os.path.join(scratch, "topic"), os.path.join(scratch, "ck")
+    _write_folder(spark, topic, files=2)
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    for run in (1, 2):
+        StreamLoad(COVID, wh, "t.covid", "t.error").start(stream_messages(spark, topic), ck).awaitTermination()
+        assert wh.read("t.covid", COVID.schema).count() == 12 * run
+        shutil.rmtree(ck)
+
+
+def test_hourly_counts_do_not_depend_on_batches_or_lateness(spark, scratch):
+    start = dt.datetime(2022, 3, 13)
+    # Made-up messages that jump back and forth over ten days; hours 2 and 3 of one day are apart in every zone.
+    rows = [(i, f"{i}", start + dt.timedelta(hours=(i * 97) % 240 if i % 5 else 2 + i % 2, minutes=i),
+             bytearray(PAYLOADS[i % len(PAYLOADS)])) for i in range(120)]
+    df = spark.createDataFrame(rows, "msg_offset long, message_id string, publish_ts timestamp_ntz, value binary")
+    expected = {}
+    for i, _, at, _ in rows:
+        hour = expected.setdefault(at.replace(minute=0), [0, 0, set()])
+        hour[0] += 1
+        if i % len(PAYLOADS) < 12:
+            hour[1] += 1
+            hour[2].add(i % len(PAYLOADS))
+    for files in (1, 6):
+        topic = os.path.join(scratch, f"topic{files}")
+        for k in range(files):
+            df.where(f"msg_offset % {files} = {k}").coalesce(1).write.mode("append").parquet(topic)
+        counts = HourlyCounts(Warehouse(spark, os.path.join(scratch, f"wh{files}")), "t.hours")
+        counts.start(stream_messages(spark, topic, max_files_per_trigger=1),
+                     os.path.join(scratch, f"ck{files}")).awaitTermination()
+        assert {r[0]: tuple(r)[1:] for r in counts.read().collect()} == {
+            hour: (n, good, len(ids)) for hour, (n, good, ids) in expected.items()}

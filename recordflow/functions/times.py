@@ -1,8 +1,8 @@
 """Conversions between times without time zone and UTC instants.
 
-Streaming watermarks need instants (TIMESTAMP); the landing tables hold
-wall-clock times without time zone.  These conversions read the wall-clock
-time as UTC, so results never depend on the session time zone.
+A broker stamps its messages with instants (TIMESTAMP); the tables hold
+wall-clock times without time zone.  They are read as UTC, so results never
+depend on the session time zone.
 """
 
 from __future__ import annotations
@@ -15,11 +15,6 @@ def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
-def ntz_as_utc_instant(ts: Column) -> Column:
-    """The instant whose UTC wall-clock time equals ``ts``."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), ts))
-
-
 def utc_instant_as_ntz(ts: Column) -> Column:
     """The UTC wall-clock time of an instant, without time zone."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch())

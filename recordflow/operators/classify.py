@@ -237,22 +237,10 @@ def classify_messages(df: DataFrame, spec: RecordSpec, value: str = "value") ->
     return classify_text(df, spec, decode_utf8(F.col(value)))
 
 
-def split_outcomes(classified: DataFrame, spec: RecordSpec) -> tuple[DataFrame, DataFrame]:
-    """Split a classified frame into (data rows, error rows).
-
-    Data rows hold exactly the spec's columns; error rows hold ``error``
-    and ``error_kind``.  Every input record lands in exactly one of them.
-    """
-    data = classified.where(F.col("error_kind").isNull()).select(*spec.columns)
-    errors = classified.where(F.col("error_kind").isNotNull()).select("error", "error_kind")
-    return data, errors
-
-
 __all__ = [
     "ERROR_TEXT",
     "classify_lines",
     "classify_messages",
     "classify_text",
     "parse_text",
-    "split_outcomes",
 ]

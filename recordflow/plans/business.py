@@ -25,19 +25,6 @@ def business_latest_state(business_data: DataFrame) -> DataFrame:
     return latest.select(*BUSINESS.columns, F.col("file_ts").alias("updated_ts"))
 
 
-def merge_latest_state(current: DataFrame | None, snapshot: DataFrame) -> DataFrame:
-    """Merge one snapshot's business rows into a current-state table.
-
-    A row replaces the stored one when its (updated_ts, path, line_no) is
-    greater and is inserted when the business is new; merging the same
-    snapshot again changes nothing.  Both inputs carry the business columns
-    and updated_ts, path and line_no.
-    """
-    both = snapshot if current is None else current.unionByName(snapshot)
-    values = [c for c in both.columns if c != "business_id"]
-    return latest_by_key(both, ["business_id"], ["updated_ts", "path", "line_no"], values)
-
-
 def _versions(business_data: DataFrame) -> DataFrame:
     """Distinct consecutive versions of each business, one per snapshot at most."""
     per_snapshot = latest_by_key(

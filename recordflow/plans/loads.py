@@ -57,16 +57,6 @@ def error_rows(classified: DataFrame, spec: RecordSpec, columns: tuple[str, ...]
     return bad.select(*[exprs[c].alias(c) for c in columns])
 
 
-def outcome_counts(classified: DataFrame) -> dict[str, int]:
-    """Records per outcome (``data`` or an error kind) of a classified frame."""
-    rows = (
-        classified.groupBy(F.coalesce(F.col("error_kind"), F.lit("data")).alias("outcome"))
-        .count()
-        .collect()
-    )
-    return {r["outcome"]: int(r["count"]) for r in rows}
-
-
 def write_outcomes(classified: DataFrame, spec: RecordSpec, warehouse: Warehouse, table: str,
                    error_table: str, load_id: str, error_columns: tuple[str, ...] = ("error",),
                    data_extra: tuple[str, ...] = (), after_data_write=None) -> dict[str, int]:

@@ -11,8 +11,6 @@ in one pass and written with one append per destination table.
 
 from __future__ import annotations
 
-import re
-
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,24 +21,8 @@ from recordflow.plans.quality import inferred_kind
 from recordflow.sources.tables import LOAD_ID, Warehouse, new_load_id
 from recordflow.specs import spec_for
 
-_WILDCARDS = "*?["
-
-
-def glob_to_regex(glob: str) -> str:
-    """Anchored regex for a file glob: ``*`` is any run of characters except ``/``, ``?`` one of them."""
-    out = []
-    for ch in glob:
-        if ch == "*":
-            out.append("[^/]*")
-        elif ch == "?":
-            out.append("[^/]")
-        else:
-            out.append(re.escape(ch))
-    return "^" + "".join(out) + "$"
-
-
 def _glob_regex(col: Column) -> Column:
-    """Spark expression form of :func:`glob_to_regex`."""
+    """Anchored regex for a file glob: ``*`` is any run of characters except ``/``, ``?`` one of them."""
     escaped = F.regexp_replace(col, r"([.\\+^$()|{}\[\]])", r"\\$1")
     return F.concat(F.lit("^"), F.regexp_replace(F.regexp_replace(escaped, r"\*", "[^/]*"), r"\?", "[^/]"), F.lit("$"))
 
@@ -74,10 +56,11 @@ def match_paths(requests: DataFrame, lines: DataFrame) -> DataFrame:
         F.explode(
             F.transform(
                 F.sequence(F.lit(1), F.size(F.split("path", "/"))),
-                lambda i: F.concat(F.array_join(F.slice(F.split("path", "/"), 1, i - 1), "/"), F.lit("/")),
+                lambda i: F.when(i == 1, "").otherwise(  # the folders above the path, none first
+                    F.concat(F.array_join(F.slice(F.split("path", "/"), 1, i - 1), "/"), F.lit("/"))),
             )
         ).alias("_prefix"),
-    ).withColumn("_prefix", F.when(F.col("_prefix") == "/", F.lit("")).otherwise(F.col("_prefix")))
+    )
     pats = requests.select("request_id", _literal_prefix(F.col("input_path")).alias("_prefix"),
                            _glob_regex(F.col("input_path")).alias("_re"))
     joined = ancestors.join(pats, "_prefix")

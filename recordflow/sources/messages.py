@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordflow.functions.times import utc_instant_as_ntz
+
 MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("msg_offset", T.LongType()),
@@ -23,6 +25,19 @@ MESSAGE_SCHEMA = T.StructType(
 )
 
 
+def broker_messages(records: DataFrame) -> DataFrame:
+    """A broker's own columns (topic, partition, offset, timestamp, value) as message rows.
+
+    The message id is the record's place in its topic; the publish time is in UTC.
+    """
+    return records.select(
+        F.col("offset").alias("msg_offset"),
+        F.concat_ws("-", "topic", "partition", "offset").alias("message_id"),
+        utc_instant_as_ntz(F.col("timestamp")).alias("publish_ts"),
+        "value",
+    )
+
+
 def read_messages(
     spark: SparkSession,
     source: str | None,
@@ -41,7 +56,7 @@ def read_messages(
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     if fmt == "kafka":
-        return reader.load()
+        return broker_messages(reader.load())
     reader = reader.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

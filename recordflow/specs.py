@@ -164,20 +164,3 @@ def infer_kind(table_name: str | None) -> str | None:
     if has_business and not has_review:
         return "business"
     return None
-
-
-def resolve_kind(table_name: str | None, kind: str | None = None) -> str:
-    """Pick the one spec that drives both projection and sink for a load.
-
-    An explicit kind wins and must be ``review`` or ``business``; otherwise
-    the kind is inferred from the table name.  Raises ValueError when the
-    kind is not clear, before any input is read.
-    """
-    if kind is not None:
-        if kind not in ("review", "business"):
-            raise ValueError(f"bad record kind {kind!r}")
-        return kind
-    inferred = infer_kind(table_name)
-    if inferred is None:
-        raise ValueError(f"cannot tell the record kind from table name {table_name!r}; pass kind=")
-    return inferred

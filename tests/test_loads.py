@@ -80,3 +80,25 @@ def test_read_lines_from_text_files(spark, scratch):
     lines = read_lines(spark, folder + "/*.json")
     assert sorted(r["value"] for r in lines.collect()) == sorted(['{"a":1}', "", '{"b":2}\r', "x\ry"])
     assert {r["path"].rsplit("/", 1)[-1] for r in lines.collect()} == {"a.json"}
+
+
+def test_globs_match_from_the_root(spark):
+    from recordflow.plans.requests import match_paths
+
+    lines = spark.createDataFrame([("/x/a.json",), ("/x/y/a.json",), ("x/a.json",)], "path string")
+    globs = [(1, "/*/a.json"), (2, "*/a.json"), (3, "/x/*/a.json"), (4, "/x/a.json")]
+    got = match_paths(spark.createDataFrame(globs, "request_id long, input_path string"), lines)
+    assert sorted(map(tuple, got.collect())) == [(1, "/x/a.json"), (2, "x/a.json"), (3, "/x/y/a.json"), (4, "/x/a.json")]
+
+
+def test_broker_columns_become_message_rows(spark):
+    import datetime as dt
+
+    from recordflow.sources.messages import MESSAGE_SCHEMA, broker_messages
+
+    # A made-up broker record.
+    record = spark.sql("select cast(null as binary) key, cast('{}' as binary) value, 'covid' topic, 3 partition, 17L offset, "
+                       "timestamp '2022-03-13 02:30:00+00:00' timestamp")
+    got = broker_messages(record)
+    assert [(f.name, f.dataType) for f in got.schema] == [(f.name, f.dataType) for f in MESSAGE_SCHEMA]
+    assert tuple(got.first())[:3] == (17, "covid-3-17", dt.datetime(2022, 3, 13, 2, 30))

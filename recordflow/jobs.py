@@ -9,6 +9,8 @@ session's shared checkpoint root and return what they wrote.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,7 @@ from recordflow.plans import joined as J
 from recordflow.plans import quality as Q
 from recordflow.plans import reviews as R
 from recordflow.plans.loads import load_lines, load_messages
+from recordflow.plans.quarantine import Quarantine
 from recordflow.plans.requests import run_load_requests as _run_requests
 from recordflow.session import work_dir
 from recordflow.sources.lines import line_table
@@ -204,13 +207,25 @@ def error_rate_by_file(spark, tables_dir):
     })
 
 
+def _quarantined(spark, tables_dir, folder: str) -> Quarantine:
+    quarantine = Quarantine(spark, folder)
+    quarantine.add(
+        Q.quarantine_rows(classify_lines(review_lines(spark, tables_dir), REVIEW), "review").unionByName(
+            Q.quarantine_rows(classify_lines(business_lines(spark, tables_dir), BUSINESS), "business")))
+    return quarantine
+
+
 def quarantine_bad_lines(spark, tables_dir):
     """Append rejected review and business lines, raw and located, to a quarantine table."""
-    wh = Warehouse(spark, work_dir(spark, "quarantine_bad_lines"))
-    rows = Q.quarantine_rows(classify_lines(review_lines(spark, tables_dir), REVIEW), "review").unionByName(
-        Q.quarantine_rows(classify_lines(business_lines(spark, tables_dir), BUSINESS), "business"))
-    wh.append(rows, "ops.quarantine")
-    return wh.read("ops.quarantine", rows.schema)
+    return _quarantined(spark, tables_dir, work_dir(spark, "quarantine_bad_lines")).read()
+
+
+def replay_quarantined_lines(spark, tables_dir):
+    """Quarantine rejected lines, then load those that only lack keys of columns that may be null."""
+    root = work_dir(spark, "replay_quarantined_lines")
+    return _quarantined(spark, tables_dir, f"{root}/quarantine").replay(
+        {"review": (replace(REVIEW, optional_keys=True), "test.review"),
+         "business": (replace(BUSINESS, optional_keys=True), "test.business")}, Warehouse(spark, root))
 
 
 def landing_gaps(spark, tables_dir):
@@ -270,6 +285,10 @@ def review_sentiment_words(spark, tables_dir):
     return R.review_sentiment_words(valid_reviews(spark, tables_dir, "stars", "text"))
 
 
+def also_reviewed_businesses(spark, tables_dir):
+    return R.also_reviewed_businesses(valid_reviews(spark, tables_dir, "user_id", "business_id"))
+
+
 def late_review_arrivals(spark, tables_dir):
     return R.late_review_arrivals(valid_reviews(spark, tables_dir, "date", keep_origin=True))
 

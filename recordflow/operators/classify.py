@@ -3,10 +3,10 @@
 Every input record gets exactly one outcome.  The rules apply in order and
 the first match wins:
 
-1. ``invalid_utf8``   the payload is not valid UTF-8 (messages only)
+1. ``invalid_utf8``   the payload or line is not valid UTF-8
 2. ``malformed_json`` the text is not exactly one JSON value
 3. ``not_an_object``  valid JSON that is not an object
-4. ``missing_key``    a declared source key is absent (null counts as present)
+4. ``missing_key``    an expected source key is absent (null counts as present)
 5. ``required_null``  a required column holds null
 6. ``type_mismatch``  a value does not coerce to its column type
 7. ``unknown_field``  a key inside ``hours`` is not an exact-case day name
@@ -120,7 +120,7 @@ def _hours_struct(hmap: Column) -> Column:
 def _stage_raw(parsed: DataFrame, spec: RecordSpec, keep: list[str]) -> DataFrame:
     """Look up the last value of every declared key and the first absent key."""
     doc = F.col(f"{_P}doc")
-    expected = F.array(*[F.lit(k) for k in spec.source_keys])
+    expected = F.array(*[F.lit(k) for k in spec.expected_keys]).cast("array<string>")
     extra = [F.col(c) for c in parsed.columns if c.startswith(f"{_P}hours_")]
     return _barrier(
         parsed.select(
@@ -225,8 +225,11 @@ def classify_text(df: DataFrame, spec: RecordSpec, text: Column) -> DataFrame:
 
 
 def classify_lines(df: DataFrame, spec: RecordSpec, value: str = "value") -> DataFrame:
-    """Classify text lines; one trailing carriage return is dropped first."""
-    return classify_text(df, spec, strip_one_cr(F.col(value)))
+    """Classify text lines; one trailing carriage return is dropped first.
+
+    Text files may hold lines that are not valid UTF-8; those are ``invalid_utf8``.
+    """
+    return classify_text(df, spec, strip_one_cr(decode_utf8(F.col(value))))
 
 
 def classify_messages(df: DataFrame, spec: RecordSpec, value: str = "value") -> DataFrame:

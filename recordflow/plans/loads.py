@@ -9,14 +9,16 @@ independent appends.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.operators.classify import classify_lines, classify_messages
-from recordflow.sources.tables import Warehouse, new_load_id
+from recordflow.sources.lines import list_files, read_lines
+from recordflow.sources.tables import LOAD_ID, Warehouse, new_load_id
 from recordflow.specs import ERROR_KINDS, RecordSpec
 
 DEFAULT_ERROR_TABLE = "test.error"
@@ -24,6 +26,9 @@ DEFAULT_ERROR_TABLE = "test.error"
 # Opt-in columns of the error table, beside the default ``error`` text.
 ERROR_COLUMNS = ("error", "error_kind", "source", "raw")
 
+# Columns of the table that accounts for every loaded file.
+FILE_COLUMNS = ("path", "table_name", "lines", "data_rows", "error_rows")
+
 
 @dataclass
 class LoadResult:
@@ -59,11 +64,13 @@ def error_rows(classified: DataFrame, spec: RecordSpec, columns: tuple[str, ...]
 
 def write_outcomes(classified: DataFrame, spec: RecordSpec, warehouse: Warehouse, table: str,
                    error_table: str, load_id: str, error_columns: tuple[str, ...] = ("error",),
-                   data_extra: tuple[str, ...] = (), after_data_write=None) -> dict[str, int]:
+                   data_extra: tuple[str, ...] = (), after_data_write=None,
+                   account: Callable[[DataFrame], None] | None = None) -> dict[str, int]:
     """Write one classified frame to its data and error tables; returns outcome counts.
 
     ``data_extra`` names input columns kept in front of the spec's columns
-    in the data table (such as a message id).
+    in the data table (such as a message id).  ``account`` is called with the
+    classified rows after both writes, while they are still kept.
     """
     kept = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -78,6 +85,8 @@ def write_outcomes(classified: DataFrame, spec: RecordSpec, warehouse: Warehouse
         if after_data_write is not None:
             after_data_write()
         warehouse.append(error_rows(kept, spec, error_columns), error_table, load_id)
+        if account is not None:
+            account(kept)
         return counts
     finally:
         kept.unpersist()
@@ -109,3 +118,25 @@ def load_messages(messages: DataFrame, spec: RecordSpec, warehouse: Warehouse, t
     classified = classify_messages(messages.select(value), spec, value)
     outcomes = write_outcomes(classified, spec, warehouse, table, error_table, load_id, error_columns)
     return LoadResult(load_id, table, error_table, outcomes)
+
+
+def load_files(spark: SparkSession, input_path: str, spec: RecordSpec, warehouse: Warehouse, table: str,
+               error_table: str | None = DEFAULT_ERROR_TABLE, file_table: str = "test.loaded_files") -> DataFrame:
+    """Load the landing files that match the glob ``input_path``, plain or gzip-compressed.
+
+    Appends one row per file, empty files included, to ``file_table`` (path,
+    table_name, lines, data_rows, error_rows) and returns this load's rows of it.
+    """
+    load_id = new_load_id()
+
+    def account(classified: DataFrame) -> None:
+        is_data = F.col("error_kind").isNull()
+        counts = classified.groupBy("path").agg(
+            F.count(F.lit(1)).alias("lines"), F.count_if(is_data).alias("data_rows"), F.count_if(~is_data).alias("error_rows"))
+        files = list_files(spark, input_path).join(counts, "path", "left").fillna(0)
+        warehouse.append(files.withColumn("table_name", F.lit(table)).select(*FILE_COLUMNS), file_table, load_id)
+
+    lines = read_lines(spark, input_path).select("path", "value")
+    write_outcomes(classify_lines(lines, spec), spec, warehouse, table, error_table or DEFAULT_ERROR_TABLE, load_id,
+                   account=account)
+    return warehouse.read(file_table, with_load_id=True).where(F.col(LOAD_ID) == load_id).select(*FILE_COLUMNS)

@@ -47,6 +47,25 @@ def reviews_per_business(valid: DataFrame) -> DataFrame:
     )
 
 
+def also_reviewed_businesses(valid: DataFrame, k: int = 3) -> DataFrame:
+    """Per business, the ``k`` others with the most reviewers in common; ties go to the smaller id.
+
+    Each pair of businesses is counted once, in one direction.  Adaptive
+    execution splits the join of a reviewer of very many businesses.
+    """
+    reviewed = valid.select("user_id", "business_id").distinct()
+    others = reviewed.select("user_id", F.col("business_id").alias("other_business_id"))
+    pairs = reviewed.join(others, "user_id").where("business_id < other_business_id").groupBy(
+        "business_id", "other_business_id").agg(F.count(F.lit(1)).alias("shared_reviewers"))
+    a, b = F.col("business_id"), F.col("other_business_id")
+    both_ways = pairs.select("shared_reviewers", F.inline(F.array(
+        F.struct(a.alias("business_id"), b.alias("other_business_id")),
+        F.struct(b.alias("business_id"), a.alias("other_business_id")))))
+    best = [F.desc("shared_reviewers"), F.asc("other_business_id")]
+    return top_k_per_group(both_ways, ["business_id"], best, k, salt_by="other_business_id").select(
+        "business_id", "rank", "other_business_id", "shared_reviewers")
+
+
 def business_star_histogram(valid: DataFrame) -> DataFrame:
     """Reviews per exact star value (1.0 to 5.0) and the rest, per business."""
     counts = [F.count_if(F.col("stars") == s).alias(f"stars_{int(s)}") for s in STAR_VALUES]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,20 +39,46 @@ def spread(df: DataFrame, bytes_per_task: int = 1 << 20, max_partitions: int | N
     return df
 
 
-def read_lines(spark: SparkSession, glob: str) -> DataFrame:
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add ``line_no`` to lines that hold their ``_block`` (where a part of a file begins) and ``_row`` in scan order.
+
+    Only one count per block is brought into order, so a large file needs no task of its own.
+    """
+    blocks = lines.groupBy("path", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("path", "_block", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return lines.join(starts, ["path", "_block"]).withColumn("line_no", F.col("_row") + F.col("_shift") + 1)
+
+
+def read_lines(spark: SparkSession, glob: str, numbered: bool = False) -> DataFrame:
     """Read every line of the text files matching ``glob``.
 
     Lines are split on LF only, so a lone carriage return stays inside its
     line, and blank lines are kept (unlike the JSON reader, which skips
     them).  Compressed files are decoded by extension.  Returns ``path``,
-    ``file_ts`` (modification time) and ``value``.
+    ``file_ts`` (modification time) and ``value``, and with ``numbered`` also
+    ``line_no``, counted from 1 in each file; that reads the files twice.
     """
-    df = spark.read.option("lineSep", "\n").text(glob)
-    return spread(df).select(
+    lines = spark.read.option("lineSep", "\n").text(glob).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_ts"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
         F.col("value"),
     )
+    if numbered:
+        return _numbered(lines).select("path", "file_ts", "line_no", "value")
+    return spread(lines.select("path", "file_ts", "value"))
+
+
+def list_files(spark: SparkSession, glob: str) -> DataFrame:
+    """``path`` of every file matching ``glob``, empty ones included, named as :func:`read_lines` names it.
+
+    The names come from the listing that Spark keeps for any read; no file is opened.
+    """
+    # The listing writes file:///x where a row's metadata has file:/x.
+    found = [re.sub("^([^:/]+):///", r"\1:/", path) for path in spark.read.text(glob).inputFiles()]
+    return spark.createDataFrame([(path,) for path in found], "path string")
 
 
 def line_table(spark: SparkSession, path: str) -> DataFrame:

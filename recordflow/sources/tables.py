@@ -10,6 +10,7 @@ rows stay in place.  A new load id per run keeps reloading an append.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -99,34 +100,87 @@ class Warehouse:
         return df if with_load_id else df.drop(LOAD_ID)
 
 
-class KeyedTable:
+class CatalogTables(Warehouse):
+    """A warehouse whose tables are in the session's catalog, so that SQL can name them.
+
+    ``dataset.table`` is that table of the database ``dataset`` (with a
+    project, ``project_dataset``).  A table that the catalog has is appended
+    to where it lies; a missing one is created under ``root``.  The load id is
+    a column of each table.
+    """
+
+    def identifier(self, name: str) -> str:
+        *dataset, table = re.split(r"[:.]", name.strip())
+        return f"`{'_'.join(dataset) or 'default'}`.`{table}`"
+
+    def path(self, name: str) -> str:
+        table = self.identifier(name)
+        if not self.spark.catalog.tableExists(table):
+            return super().path(name)
+        return self.spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+
+    def append(self, df: DataFrame, name: str, load_id: str | None = None) -> str:
+        load_id = super().append(df, name, load_id)
+        table = self.identifier(name)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name != LOAD_ID)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.partition('.')[0]}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, {LOAD_ID} string) USING parquet "
+                       f"PARTITIONED BY ({LOAD_ID}) LOCATION '{self.path(name)}'")
+        self.spark.catalog.recoverPartitions(table)
+        return load_id
+
+
+class VersionedTable:
+    """A table folder whose content can be replaced as a whole.
+
+    A replacement is written to a new version folder, which later writes and
+    reads use once it is complete.  Earlier versions stay for readers that
+    still use them.  One writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def _versions(self) -> list[int]:
+        """All versions begun, in rising order."""
+        fs, folder = hadoop_fs(self.spark, self.path)
+        found = fs.listStatus(folder) if fs.exists(folder) else []
+        return sorted(int(f.getPath().getName().removeprefix("version-")) for f in found)
+
+    def _version(self) -> int:
+        """The newest complete version; 0 is the one that writes begin with."""
+        return next((v for v in reversed(self._versions()) if path_exists(self.spark, self._marker(v))), 0)
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/version-{version}"
+
+    def _marker(self, version: int) -> str:
+        return f"{self._folder(version)}/_complete"
+
+    def _replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, which carry their load id, the table's whole content."""
+        version = max(self._versions(), default=0) + 1
+        write_loads(rows, self._folder(version))
+        fs, marker = hadoop_fs(self.spark, self._marker(version))
+        fs.create(marker).close()
+
+
+class KeyedTable(VersionedTable):
     """A table with one row per key: the one with the greatest ``order`` of all that were merged.
 
     A merge writes only its own rows, at most one per key, under its load
     id; reading picks the greatest row per key.  So a merge costs as much as
     its own rows, and one that fails or is replayed harms no stored key.
-    ``compact`` writes the current rows to a new version folder, which later
-    merges and reads use once it is complete.  Earlier versions stay for
-    readers that still use them.  One writer at a time.
+    ``compact`` writes the current rows to a new version.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, order: list[str]):
-        self.spark = spark
-        self.path = path
+        super().__init__(spark, path)
         self.schema = schema
         self.key = key
         self.order = list(order)
 
-    def _version(self) -> int:
-        """The newest complete version; 0 is the one that merges begin with."""
-        fs, folder = hadoop_fs(self.spark, self.path)
-        found = [f.getPath() for f in fs.listStatus(folder)] if fs.exists(folder) else []
-        return max((int(p.getName().partition("-")[2]) for p in found
-                    if path_exists(self.spark, f"{p}/_SUCCESS")), default=0)
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version-{version}"
-
     def merge(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Merge ``rows``, which hold the table's columns; the same load id replaces what it merged before."""
         newest = latest_by_key(rows.select(*self.schema.names), [self.key], self.order)
@@ -134,8 +188,7 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Keep one stored row per key."""
-        version = self._version()
-        write_loads(self.read().withColumn(LOAD_ID, F.lit("compacted")), self._folder(version + 1))
+        self._replace(self.read().withColumn(LOAD_ID, F.lit("compacted")))
 
     def read(self) -> DataFrame:
         rows = read_loads(self.spark, self._folder(self._version()), self.schema).drop(LOAD_ID)

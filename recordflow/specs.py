@@ -48,10 +48,14 @@ class Field:
 
 @dataclass(frozen=True)
 class RecordSpec:
-    """An ordered set of fields that a JSON object must provide."""
+    """An ordered set of fields that a JSON object must provide.
+
+    With ``optional_keys`` only the keys of required fields must be there; the others count as null when absent.
+    """
 
     kind: str
     fields: tuple[Field, ...]
+    optional_keys: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -61,6 +65,10 @@ class RecordSpec:
     def source_keys(self) -> list[str]:
         return [f.source_key for f in self.fields]
 
+    @property
+    def expected_keys(self) -> list[str]:
+        return [f.source_key for f in self.fields if f.required or not self.optional_keys]
+
     @property
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(f.name, f.spark_type, not f.required) for f in self.fields])

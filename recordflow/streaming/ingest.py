@@ -49,9 +49,13 @@ class StreamLoad:
     def _after_data_write(self) -> None:
         """Hook between the two writes of a micro-batch (no-op)."""
 
+    def _account(self, classified: DataFrame, load_id: str) -> None:
+        """Hook after both writes of a micro-batch (no-op)."""
+
     def write_batch(self, batch: DataFrame, load_id: str) -> None:
         write_outcomes(self.classify(batch), self.spec, self.warehouse, self.table, self.error_table, load_id,
-                       self.error_columns, self.data_extra, self._after_data_write)
+                       self.error_columns, self.data_extra, self._after_data_write,
+                       lambda classified: self._account(classified, load_id))
 
     def start(self, stream: DataFrame, checkpoint: str, *, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:

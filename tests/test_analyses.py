@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ import pytest
 
 import rules_model as M
 from recordflow.operators.classify import classify_lines, classify_messages
+from recordflow.operators.running import running_max
 from recordflow.plans import business as B
 from recordflow.plans import covid as C
 from recordflow.plans import joined as J
@@ -95,6 +97,32 @@ def test_top_useful_reviews(valid, model):
     assert got == expected
 
 
+def test_also_reviewed_businesses(valid, model):
+    reviewers = defaultdict(set)
+    for r in model["reviews"].values():
+        reviewers[r["business_id"]].add(r["user_id"])
+    expected = {}
+    for b, users in reviewers.items():
+        shared = sorted((-len(users & theirs), o) for o, theirs in reviewers.items() if o != b and users & theirs)
+        expected |= {(b, rank): (o, -n) for rank, (n, o) in enumerate(shared[:3], 1)}
+    got = {(r[0], r[1]): tuple(r)[2:] for r in R.also_reviewed_businesses(valid).collect()}
+    assert got == expected
+
+
+def test_running_max_matches_a_sequential_scan(spark):
+    rng = random.Random(2)
+    # One key holds most rows.
+    rows = [(0 if i % 5 else rng.randrange(6), i, rng.choice([None, rng.randrange(i + 1)])) for i in range(400)]
+    expected, top = {}, {}
+    for key, i, value in rows:
+        top[key] = max((v for v in (top.get(key), value) if v is not None), default=None)
+        expected[i] = top[key]
+    df = spark.createDataFrame(rows, "k int, i long, v long")
+    for partitions in (1, 5, 40):
+        got = running_max(df, "k", ["i"], "v", "top", partitions)
+        assert got.columns == ["k", "i", "v", "top"] and {r.i: r.top for r in got.collect()} == expected
+
+
 def test_business_latest_state(latest, model):
     got = {r["business_id"]: r for r in latest.collect()}
     assert set(got) == set(model["business"])
@@ -350,9 +378,11 @@ def test_keyed_table_replay_and_compaction(spark, scratch):
     assert got() == [("a", 2, "new"), ("b", 5, None), ("c", 1, "x")]
     os.makedirs(os.path.join(scratch, "keyed", "version-7"))  # a compaction that never finished
     table.compact()
+    assert spark.read.parquet(os.path.join(scratch, "keyed", "version-8")).count() == 3
     assert got() == [("a", 2, "new"), ("b", 5, None), ("c", 1, "x")]
     table.merge(rows(("b", 6, "y")), "three")
     assert got() == [("a", 2, "new"), ("b", 6, "y"), ("c", 1, "x")]
+    assert spark.read.parquet(os.path.join(scratch, "keyed", "version-8")).count() == 4
 
 
 def test_text_stays_out_of_shuffles_that_do_not_need_it(spark, sf001):

@@ -5,10 +5,15 @@ import os
 import shutil
 from collections import Counter
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from recordflow.operators.classify import classify_messages
+from recordflow.sources.messages import read_messages
 from recordflow.sources.tables import Warehouse
 from recordflow.specs import COVID
 from recordflow.streaming.ingest import StreamLoad, stream_messages
+from recordflow.streaming.lateness import LateArrivals, TopicLoad
 from recordflow.streaming.windows import HourlyCounts
 
 # Made-up COVID feature payloads: valid ones, a missing key, bad UTF-8, junk.
@@ -99,3 +104,72 @@ def test_hourly_counts_do_not_depend_on_batches_or_lateness(spark, scratch):
                      os.path.join(scratch, f"ck{files}")).awaitTermination()
         assert {r[0]: tuple(r)[1:] for r in counts.read().collect()} == {
             hour: (n, good, len(ids)) for hour, (n, good, ids) in expected.items()}
+
+
+def _jumping_records(n=150):
+    """Made-up records of three partitions: times mostly rise, some fall back, some repeat; offsets have gaps."""
+    start = dt.datetime(2022, 3, 13)
+    return [(i, 0 if i % 4 else i % 3, i + i // 40, start + dt.timedelta(minutes=20 * i - (0, 0, 0, 60, 0, 61, 900)[i % 7]),
+             bytearray(PAYLOADS[i % len(PAYLOADS)])) for i in range(n)]
+
+
+def _in_order(df, column, folder, files, n=150):
+    """Write the rows as files whose times follow the order of arrival."""
+    for k in range(files):
+        df.where(f"{column} * {files} div {n} = {k}").coalesce(1).write.mode("append").parquet(folder)
+        for name in os.listdir(folder):
+            path = os.path.join(folder, name)
+            if name.endswith(".parquet") and os.path.getmtime(path) > 1_700_000_000:
+                os.utime(path, (1_600_000_000 + 60 * k,) * 2)
+
+
+def test_late_arrivals_do_not_depend_on_batches(spark, scratch):
+    rows, expected, newest = _jumping_records(), {}, dt.datetime.min
+    for _, _, _, at, _ in rows:
+        newest = max(newest, at)
+        counts = expected.setdefault(newest.replace(minute=0), [0, 0])
+        counts[0] += 1
+        counts[1] += newest - at > dt.timedelta(hours=1)
+    assert sum(late for _, late in expected.values()) > 20
+    df = spark.createDataFrame(rows, "msg_offset long, partition int, offset long, publish_ts timestamp_ntz, value binary")
+    for files in (1, 5):
+        topic = os.path.join(scratch, f"topic{files}")
+        _in_order(df.selectExpr("msg_offset", "'m' message_id", "publish_ts", "value"), "msg_offset", topic, files)
+        late = LateArrivals(Warehouse(spark, os.path.join(scratch, f"wh{files}")), "t.late")
+        for _ in range(2):  # the second start finds nothing new
+            late.start(stream_messages(spark, topic, max_files_per_trigger=1),
+                       os.path.join(scratch, f"ck{files}")).awaitTermination()
+        assert {r[0]: list(r)[1:] for r in late.read().collect()} == expected
+
+
+class _TopicCrash(TopicLoad):
+    """Fails after both writes of its second micro-batch (made up to test recovery)."""
+
+    def _account(self, classified, load_id):
+        super()._account(classified, load_id)
+        if load_id.endswith("-1"):
+            raise RuntimeError("simulated crash")
+
+
+def test_topic_load_accounts_for_every_partition(spark, scratch):
+    rows, expected, newest = _jumping_records(), {}, {}
+    for i, part, offset, at, _ in rows:
+        p = expected.setdefault(part, [0, 0, 0, offset, offset, 0, 0])
+        good = i % len(PAYLOADS) < 12
+        newest[part] = max(newest.get(part, at), at)
+        p[:3] = p[0] + 1, p[1] + good, p[2] + (not good)
+        p[4] = offset
+        p[5] = p[4] - p[3] + 1 - p[0]
+        p[6] += at < newest[part]
+    df = spark.createDataFrame(rows, "record_id long, partition int, offset long, timestamp timestamp_ntz, value binary")
+    topic, wh = os.path.join(scratch, "topic"), Warehouse(spark, os.path.join(scratch, "wh"))
+    _in_order(df.selectExpr("*", "'t' topic", "cast(null as binary) key"), "record_id", topic, 4)
+    stream = lambda: read_messages(spark, topic, schema=spark.read.parquet(topic).schema, max_files_per_trigger=1)
+    names = (COVID, wh, "t.covid", "t.partitions", "t.error")
+    with pytest.raises(StreamingQueryException):
+        _TopicCrash(*names).start(stream(), os.path.join(scratch, "ck")).awaitTermination()
+    load = TopicLoad(*names)
+    load.start(stream(), os.path.join(scratch, "ck")).awaitTermination()
+    assert {r[0]: list(r)[1:] for r in load.partitions().collect()} == expected
+    assert wh.read("t.covid", COVID.schema).count() == sum(p[1] for p in expected.values())
+    assert wh.read("t.error").count() == sum(p[2] for p in expected.values())

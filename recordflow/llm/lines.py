@@ -1,20 +1,22 @@
-"""Removal of runs of lines that repeat across the corpus.
-
-A text's lines are hashed, and a rolling hash over each two neighbouring line
-hashes decides whether a chunk ends there.  Boundaries so depend only on the
-lines around them: lines added or removed elsewhere shift nothing, and a copied
-run of lines falls into the same chunks in every document.  A chunk of at least
-two lines that stands in several documents stays in the one with the smallest
-id, and in that document at its first place.  Hashes only propose: a chunk is
-removed when its text equals the kept chunk's text byte by byte.
-
-Chunk hashes are grouped and joined without text; then the kept copies of
-repeated chunks are fetched and sent to the documents that must compare them.
-
-Defined cases: null texts stay null.  Single-line chunks always stay, and
-so do chunks of blank lines only.  A document made only of repeats becomes
-empty.  Rows that share an id count as one document.  Rows with a null id
-lose only what they repeat themselves.
+"""Removal of runs of lines that repeat within or across documents.
+
+Every two neighbouring lines of a text form a pair, and each pair is looked up
+in the whole corpus.  A pair depends on nothing but its own two lines, so a
+copied run of two or more lines is found whole, however short it is and
+whatever stands around it.  A pair that stands in several documents stays in the
+one with the smallest id, and in that document at its first place; elsewhere both
+of its lines go.  Every removed line so still stands in an earlier place.  Hashes
+only propose: a pair is removed when its text equals the kept pair's text byte by
+byte.
+
+Pair hashes are grouped and joined without text; then the kept copies of
+repeated pairs are fetched and sent to the documents that must compare them.
+
+Defined cases: null texts stay null.  A single line that repeats between
+differing neighbours stays, and so do runs of blank lines only.  A repeat that
+overlaps its first place (three equal lines in a row) stays.  A document made
+only of repeats becomes empty.  Rows that share an id count as one document.
+Rows with a null id lose only what they repeat themselves.
 """
 
 from __future__ import annotations
@@ -25,72 +27,73 @@ from pyspark.sql import functions as F
 from recordflow.llm.storage import saved
 
 
-def line_chunks(text: Column, lines_per_chunk: int) -> Column:
-    """The text as an array of chunks (text, several lines?) that joined by line feeds are the text again."""
-    lines = F.split(text, "\n", -1)
+def _let(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-    def ends(hashes: Column) -> Column:
-        rolling = lambda h, i: F.xxhash64(F.get(hashes, i - 1), h)
-        return F.filter(
-            F.transform(hashes, lambda h, i: F.when(
-                (i == F.size(hashes) - 1) | (F.pmod(rolling(h, i), F.lit(lines_per_chunk)) == 0), i)),
-            lambda i: i.isNotNull())
 
-    def cut(parts: Column) -> Column:
-        where = ends(F.transform(parts, lambda line: F.xxhash64(line)))
-        first = lambda k, stops: F.coalesce(F.get(stops, k - 1) + 1, F.lit(0))
-        spans = _let(where, lambda stops: F.transform(
-            stops, lambda stop, k: F.struct(first(k, stops).alias("at"), (stop - first(k, stops) + 1).alias("n"))))
-        return F.transform(spans, lambda s: F.struct(
-            F.array_join(F.slice(parts, s["at"] + 1, s["n"]), "\n", "").alias("text"), (s["n"] > 1).alias("several")))
+def _lines(text: Column) -> Column:
+    return F.split(text, "\n", -1)
 
-    return _let(lines, cut)
 
+def line_pairs(lines: Column) -> Column:
+    """Each two neighbouring lines that are not both blank, as (hash, text, place of the first line)."""
+    pairs = F.transform(F.slice(lines, 2, F.size(lines)), lambda line, i: F.when(
+        line.rlike(r"\S") | F.get(lines, i).rlike(r"\S"),
+        F.struct(F.xxhash64(F.get(lines, i), line).alias("pair"),
+                 F.concat(F.get(lines, i), F.lit("\n"), line).alias("text"), i.alias("at"))))
+    return F.filter(pairs, lambda p: p.isNotNull())
 
-def _let(value: Column, use) -> Column:
-    """``use(value)`` with the value computed once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
 
+def _without_repeats(lines: Column, elsewhere: Column) -> Column:
+    """The lines, joined, without pairs that are in ``elsewhere`` or stood earlier among these lines."""
+    foreign = F.transform(elsewhere, lambda p: F.struct(p["pair"], p["text"], F.lit(-2).alias("at")))
+
+    def repeats(pairs: Column) -> Column:
+        # Equal pairs follow each other by place, those from elsewhere first.
+        same = lambda p, i: F.coalesce(F.get(pairs, i)["text"] == p["text"], F.lit(False))
+        return F.filter(pairs, lambda p, i: (p["at"] >= 0) & same(p, i - 1) & (
+            same(p, i - 2) | (p["at"] > F.get(pairs, i - 1)["at"] + 1)))
 
-def _removable(chunk: Column) -> Column:
-    return chunk["several"] & chunk["text"].rlike(r"\S")
+    found = _let(F.sort_array(F.concat(foreign, line_pairs(lines))), repeats)
+    gone = F.flatten(F.transform(found, lambda p: F.array(p["at"], p["at"] + 1)))
+    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+    return F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n")
 
 
-def remove_repeated_lines(docs: DataFrame, lines_per_chunk: int = 3,
-                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the same rows and columns, and repeated multi-line chunks removed from the text."""
+def _kept_pairs(lines: Column, own: Column) -> Column:
+    """(hash, text) of the pairs whose hash is in ``own``, each once."""
+    wanted = F.transform(own, lambda h: F.struct(
+        h.alias("pair"), F.lit(None).cast("string").alias("text"), F.lit(-1).alias("at")))
+    return _let(F.sort_array(F.concat(wanted, line_pairs(lines))), lambda pairs: F.filter(
+        pairs, lambda p, i: (p["at"] >= 0) & (F.get(pairs, i - 1)["at"] < 0)))
+
+
+def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with the same rows and columns, and repeated runs of two or more lines removed from the text."""
+    named = docs.where(F.col(id_col).isNotNull())
     hashes = saved(
-        docs.select(F.col(id_col).alias("id"), line_chunks(F.col(text_col), lines_per_chunk).alias("chunks"))
-        .where("id is not null")
-        .select("id", F.explode(F.array_distinct(F.transform(
-            F.filter("chunks", _removable), lambda c: F.xxhash64(c["text"])))).alias("chunk")),
-        "line-chunks",
+        named.select(F.col(id_col).alias("id"), F.explode(F.array_distinct(F.transform(
+            _let(_lines(F.col(text_col)), line_pairs), lambda p: p["pair"]))).alias("pair")),
+        "line-pairs",
     )
     owners = saved(
-        hashes.groupBy("chunk").agg(F.min("id").alias("owner"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1").select("chunk", "owner"),
-        "repeated-chunks",
+        hashes.groupBy("pair").agg(F.min("id").alias("owner"), F.count(F.lit(1)).alias("n"))
+        .where("n > 1").select("pair", "owner"),
+        "repeated-pairs",
     )
-    # The same rows meet twice by id, first those that keep a chunk, then those that must compare;
+    # The same rows meet twice by id, first those that keep a pair, then those that must compare;
     # both meetings read one shuffle of the texts.
-    named = docs.where(F.col(id_col).isNotNull())
-    kept = owners.groupBy(F.col("owner").alias("_line_owner")).agg(F.collect_set("chunk").alias("_own"))
-    kept_texts = named.join(kept, F.col(id_col) == F.col("_line_owner")).select(F.explode(F.array_distinct(F.filter(
-        F.transform(F.filter(line_chunks(F.col(text_col), lines_per_chunk), _removable),
-                    lambda c: F.struct(F.xxhash64(c["text"]).alias("chunk"), c["text"].alias("text"))),
-        lambda c: F.array_contains("_own", c["chunk"])))).alias("c"), "_line_owner").select("c.chunk", F.col("c.text").alias("kept_text"), F.col("_line_owner").alias("owner"))
+    kept = owners.groupBy(F.col("owner").alias("_line_owner")).agg(F.collect_set("pair").alias("_own"))
+    kept_texts = named.join(kept, F.col(id_col) == F.col("_line_owner")).select(
+        F.explode(_let(_lines(F.col(text_col)), lambda lines: _kept_pairs(lines, F.col("_own")))).alias("p"),
+        F.col("_line_owner").alias("owner")).select("p.pair", "p.text", "owner")
     to_compare = (
-        hashes.join(kept_texts, "chunk").where("id != owner")
-        .groupBy(F.col("id").alias("_line_id")).agg(F.collect_set("kept_text").alias("_kept_elsewhere"))
+        hashes.join(kept_texts, "pair").where("id != owner")
+        .groupBy(F.col("id").alias("_line_id")).agg(F.collect_set(F.struct("pair", "text")).alias("_kept_elsewhere"))
     )
     met = named.join(to_compare, F.col(id_col) == F.col("_line_id"), "left").select(*[named[c] for c in named.columns], "_kept_elsewhere")
-    met = met.unionByName(docs.where(F.col(id_col).isNull()).withColumn("_kept_elsewhere", F.lit(None).cast("array<string>")))
-
-    def stays(chunks: Column) -> Column:
-        all_texts = F.transform(chunks, lambda c: c["text"])
-        return _let(all_texts, lambda ts: F.filter(chunks, lambda c, i: ~(
-            _removable(c) & (F.coalesce(F.array_contains("_kept_elsewhere", c["text"]), F.lit(False))
-                             | (F.array_position(ts, c["text"]) <= i)))))
-
-    rest = _let(line_chunks(F.col(text_col), lines_per_chunk), stays)
-    return met.withColumn(text_col, F.array_join(F.transform(rest, lambda c: c["text"]), "\n")).select(*docs.columns)
+    none = F.array().cast("array<struct<pair:bigint,text:string>>")
+    met = met.unionByName(docs.where(F.col(id_col).isNull()).withColumn("_kept_elsewhere", none))
+    rest = _let(_lines(F.col(text_col)), lambda lines: _without_repeats(lines, F.coalesce("_kept_elsewhere", none)))
+    return met.withColumn(text_col, rest).select(*docs.columns)

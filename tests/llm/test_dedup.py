@@ -143,18 +143,46 @@ def test_repeated_line_runs_match_plain_python(spark):
         cut = rng.randrange(3)
         rows.append((i, "\n".join([line() for _ in range(rng.randint(0, 6))] + shared[cut:] + [line(), "", line()])))
     df = spark.createDataFrame(rows, "doc_id bigint, text string")
-    chunks = {r.doc_id: r.c for r in df.select("doc_id", lines.line_chunks(df.text, 3).alias("c")).collect()}
-    owner = {}
-    for i, text in rows:
-        assert "\n".join(c.text for c in chunks[i]) == text
-        for c in chunks[i]:
-            owner.setdefault(c.text, i)
     got = {r.doc_id: r.text for r in lines.remove_repeated_lines(df).collect()}
+    assert got == without_repeated_lines(rows)
     for i, text in rows:
-        assert got[i] == "\n".join(c.text for c in chunks[i] if not c.several or owner[c.text] == i)
         assert i == 0 or len(got[i].split("\n")) < 25
 
 
+def without_repeated_lines(rows):
+    seen, rest = set(), {}
+    for i, text in sorted(rows):
+        parts, first, gone = text.split("\n"), {}, set()
+        for at, pair in enumerate(zip(parts, parts[1:])):
+            if "".join(pair).strip() and (pair in seen or at > first.setdefault(pair, at) + 1):
+                gone |= {at, at + 1}
+        seen |= set(first)
+        rest[i] = "\n".join(p for at, p in enumerate(parts) if at not in gone)
+    return rest
+
+
+def test_short_repeated_line_runs_go_whole(spark):
+    rng = random.Random(8)
+    line = lambda: f"line {rng.randrange(10**9)}"
+    rows, expected = [], {}
+    for n in range(2, 11):
+        for _ in range(20):
+            run = [line() for _ in range(n)]
+            for first in (True, False):
+                before, after = ([line() for _ in range(rng.randint(1, 4))] for _ in range(2))
+                expected[len(rows)] = "\n".join(before + run * first + after)
+                rows.append((len(rows), "\n".join(before + run + after)))
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.doc_id: r.text for r in lines.remove_repeated_lines(df).collect()} == expected
+
+
+def test_lines_repeated_within_one_document(spark):
+    texts = ["a\nb\nc\na\nb", "a\na\na", "a\na\na\na\na", "\n\n\n\n\n", "x\n\ny\nx\n\nz", "a\nb\na"]
+    rest = ["a\nb\nc", "a\na\na", "a\na", "\n\n\n\n\n", "x\n\ny\nz", "a\nb\na"]
+    df = spark.createDataFrame([(None, t, i) for i, t in enumerate(texts)], "doc_id bigint, text string, n int")
+    assert [r.text for r in lines.remove_repeated_lines(df).orderBy("n").collect()] == rest
+
+
 def test_lines_odd_rows(odd_docs, no_docs):
     got = lines.remove_repeated_lines(odd_docs)
     assert sorted(map(repr, got.collect())) == sorted(map(repr, odd_docs.collect()))

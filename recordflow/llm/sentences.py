@@ -1,27 +1,35 @@
 """Removal of passages that repeat within or across documents.
 
-A document is cut into sentences.  At every sentence starts a span: the
-fewest consecutive sentences, ``least_sentences`` at least, that hold
-``least_words`` words together.  Where a span starts and ends depends only on
-the words in it, so a copied passage gives the same spans wherever it
-stands.  All spans are hashed and counted over the whole corpus.  The first
-document with a span (the smallest id, then the earliest place in it) keeps
-it; elsewhere each sentence that the span covers is removed.  Text that no repeated span covers
-stays as it was, character by character.
+Windows of ``least_words`` words are hashed and counted over the whole corpus.
+A window begins at every sentence start and ends at every sentence end; in
+longer sentences more begin at words that their neighbours choose: of any eight
+words in a row, the one with the smallest hash.  Which windows a copied
+passage holds so depends on its own words alone, wherever it begins, ends and
+stands, and successive windows leave no gap.  The first document with a window
+(the smallest id, then the earliest place in it) keeps it; elsewhere the words that
+the window covers are removed.  Text that no repeated window covers stays as it
+was, character by character.
+
+A repeated passage of whole sentences goes whole if it has ``least_words`` words.
+One that begins or ends within a sentence is found if it has ``least_words`` + 7
+words, and may leave up to seven words at such an end.
 
 Only (hash, id) pairs are grouped and joined.  Texts move once, to meet the
 hashes to remove.
 
-Defined cases: null texts stay null, and texts of fewer sentences or words
-than a span stay whole.  A document whose every sentence repeats becomes
-empty.  Rows that share an id count as one document, so a passage that only
-they share stays in each.  Rows with a null id come after all others.
+Defined cases: null texts stay null, and texts of fewer words than a window stay
+whole.  A repeat that overlaps its first place (one word over and over) stays.
+A document whose every word repeats becomes empty.  Rows that share an id
+count as one document, so a passage that only they share stays in each.  Rows
+with a null id come after all others.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +42,10 @@ from recordflow.llm.batches import few_rows
 from recordflow.llm.storage import saved
 
 #: A sentence with the white space after it: up to closing punctuation before a space, or a line end.
-_SENTENCE = re.compile(r"(?:[^.!?。！？\n]|[.!?](?![\s\"')\]]|$))*(?:[.!?。！？]+[\"')\]]*|\n|$)\s*")
+_SENTENCE = re.compile(r"(?:[^.!?。！？\n]++|[.!?](?![\s\"')\]]|$))*+(?:[.!?。！？]+[\"')\]]*|\n|$)\s*")
+_WORD = re.compile(r"\s*\S+\s*")
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_LOW = np.uint64(0xFFFFFFFF)
 
 
 def sentences(text: str) -> list[str]:
@@ -42,59 +53,100 @@ def sentences(text: str) -> list[str]:
     return [s for s in _SENTENCE.findall(text) if s]
 
 
-def spans(parts: list[str], least_sentences: int, least_words: int) -> Iterator[tuple[int, int, int]]:
-    """(hash, first sentence, sentence after the last) of each span."""
-    words = [s.split() for s in parts]
-    lines = [" ".join(w) for w in words]
-    full = [i for i, w in enumerate(words) if w]  # blank parts neither count nor break a span
-    ahead = held = 0
-    for k, first in enumerate(full):
-        while ahead < len(full) and (held < least_words or ahead - k < least_sentences):
-            held += len(words[full[ahead]])
-            ahead += 1
-        if held < least_words or ahead - k < least_sentences:
-            return
-        last = full[ahead - 1]
-        yield xxhash.xxh3_64_intdigest("\n".join([lines[i] for i in full[k:ahead]])), first, last + 1
-        held -= len(words[first])
-
-
-def _signed(hashes: list[int]) -> pa.Array:
-    return pa.array(np.array(hashes, np.uint64).view(np.int64))
-
-
-def document_spans(docs: DataFrame, least_sentences: int, least_words: int, id_col: str, text_col: str) -> DataFrame:
-    """(span, id): the distinct span hashes of each row."""
+class _WordHashes(dict):
+    def __missing__(self, word: str) -> int:
+        self[word] = found = xxhash.xxh3_64_intdigest(word)
+        return found
+
+
+class Windows(NamedTuple):
+    """Windows of several texts, ordered by text, hash and place; words are counted through all texts."""
+
+    span: np.ndarray  # hash
+    text: np.ndarray  # number of the text
+    at: np.ndarray  # first word
+    first: np.ndarray  # first word of the first equal window in the same text
+    text_ends: np.ndarray  # word after the last of each text
+
+
+def _chosen(words: np.ndarray, sentence: np.ndarray) -> np.ndarray:
+    """Of any eight words in a row within a sentence, the place of the one with the smallest hash (the last such)."""
+    least = words & ~_LOW | _LOW - np.arange(len(words), dtype=np.uint64)
+    for step in (1, 2, 4):
+        least = np.minimum(least[:-step], least[step:])
+    return (_LOW - (least & _LOW))[sentence[:-7] == sentence[7:]].astype(np.int64)
+
+
+def windows(texts: list[str | None], least_words: int) -> Windows:
+    hash_of, words, ends, text_ends = _WordHashes(), array("Q"), array("q"), array("q")
+    for text in texts:
+        for s in sentences(text or ""):
+            words.extend(map(hash_of.__getitem__, s.split()))
+            ends.append(len(words))
+        text_ends.append(len(words))
+    words, ends, text_ends = np.array(words, np.uint64), np.unique(np.array(ends, np.int64)), np.array(text_ends, np.int64)
+    places = [np.zeros(1, np.int64), ends, ends - least_words]
+    if len(words) > 7:
+        places.append(_chosen(words, np.searchsorted(ends, np.arange(len(words)), side="right")))
+    at = np.unique(np.concatenate(places))
+    at = at[(at >= 0) & (at + least_words <= len(words))]
+    text = np.searchsorted(text_ends, at, side="right")
+    within = at + least_words <= text_ends[text]
+    at, text = at[within], text[within]
+    span = np.zeros(len(at), np.uint64)
+    for i in range(least_words):
+        span = span * _FACTOR + words[at + i]
+    order = np.lexsort((at, span, text))
+    span, text, at = span[order], text[order], at[order]
+    new = np.ones(len(at), bool)
+    new[1:] = (span[1:] != span[:-1]) | (text[1:] != text[:-1])
+    first = at[np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))]
+    return Windows(span.view(np.int64), text, at, first, text_ends)
+
+
+def document_spans(docs: DataFrame, least_words: int, id_col: str, text_col: str) -> DataFrame:
+    """(span, id): the distinct window hashes of each row."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in few_rows(batches):
-            found, where = [], []
-            for i, text in enumerate(batch.column(1).to_pylist()):
-                own = {h for h, _, _ in spans(sentences(text), least_sentences, least_words)}
-                found.extend(own)
-                where.extend([i] * len(own))
+            found = windows(batch.column(1).to_pylist(), least_words)
+            new = found.at == found.first
             yield pa.RecordBatch.from_arrays(
-                [_signed(found), batch.column(0).take(pa.array(where, pa.int64()))], names=["span", "id"])
+                [pa.array(found.span[new]), batch.column(0).take(pa.array(found.text[new]))], names=["span", "id"])
 
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return texts.mapInArrow(find, T.StructType([T.StructField("span", T.LongType()), texts.schema["id"]]))
 
 
-def without_spans(text: str, elsewhere: set[int], least_sentences: int, least_words: int) -> str:
-    """The text without sentences covered by a span that is in ``elsewhere`` or stood earlier in this text."""
-    parts = sentences(text)
-    seen, gone = set(), set()
-    for span, first, end in spans(parts, least_sentences, least_words):
-        if span in elsewhere or span in seen:
-            gone.update(range(first, end))
-        seen.add(span)
-    return "".join(s for i, s in enumerate(parts) if i not in gone) if gone else text
-
-
-def remove_repeated_passages(docs: DataFrame, least_sentences: int = 2, least_words: int = 15,
+def _without_words(text: str, gone: np.ndarray) -> str:
+    parts, left = [], iter(gone.tolist())
+    for s in sentences(text):
+        words = _WORD.findall(s)
+        parts.extend([w for w in words if not next(left)] if words else [s])
+    return "".join(parts)
+
+
+def without_spans(texts: list[str | None], elsewhere: list[np.ndarray | None], least_words: int) -> list[str | None]:
+    """Each text without words covered by a window that is in its ``elsewhere`` or stood earlier in this text."""
+    found = windows(texts, least_words)
+    repeats = found.at >= found.first + least_words
+    borders = np.searchsorted(found.text, np.arange(len(texts) + 1))
+    for foreign, lo, hi in zip(elsewhere, borders, borders[1:]):
+        if foreign is not None:
+            repeats[lo:hi] |= np.isin(found.span[lo:hi], foreign)
+    total = int(found.text_ends[-1]) if len(texts) else 0
+    begun = np.bincount(found.at[repeats], minlength=total + 1) - np.bincount(found.at[repeats] + least_words, minlength=total + 1)
+    gone = np.cumsum(begun) > 0
+    rest = list(texts)
+    for i in np.unique(found.text[repeats]):
+        rest[i] = _without_words(texts[i], gone[found.text_ends[i - 1] if i else 0: found.text_ends[i]])
+    return rest
+
+
+def remove_repeated_passages(docs: DataFrame, least_words: int = 15,
                              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the same rows and columns, and repeated passages removed from the text."""
-    found = saved(document_spans(docs, least_sentences, least_words, id_col, text_col), "spans")
+    found = saved(document_spans(docs, least_words, id_col, text_col), "spans")
     owners = saved(
         found.groupBy("span").agg(F.min("id").alias("owner"), F.max("id").alias("last"),
                                   F.max(F.col("id").isNull()).alias("nameless"))
@@ -109,11 +161,8 @@ def remove_repeated_passages(docs: DataFrame, least_sentences: int = 2, least_wo
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in few_rows(batches):
             *columns, foreign = batch.columns
-            columns[at] = pa.array([
-                t if t is None else without_spans(
-                    t, {h & (1 << 64) - 1 for h in hashes or ()}, least_sentences, least_words)
-                for t, hashes in zip(columns[at].to_pylist(), foreign.to_pylist())
-            ], columns[at].type)
+            hashes = [None if not h.is_valid else h.values.to_numpy() for h in foreign]
+            columns[at] = pa.array(without_spans(columns[at].to_pylist(), hashes, least_words), columns[at].type)
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     met = docs.join(per_doc, docs[id_col].eqNullSafe(per_doc["_span_id"]), "left")

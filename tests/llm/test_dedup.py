@@ -118,7 +118,32 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
 
 def test_passages_repeated_within_one_document():
     text = made_up_sentences(random.Random(4), 6) + "\n"
-    assert sentences.without_spans(text + text, set(), 2, 15) == text
+    assert sentences.without_spans([text + text, None, text], [None] * 3, 15) == [text, None, text]
+    assert sentences.without_spans(["la " * 100], [None], 15) == ["la " * 15]
+
+
+def test_passages_within_sentences_go(spark):
+    rng = random.Random(9)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    stopped = lambda ws, every: [w + "." * (i % every == every - 1) for i, w in enumerate(ws)]
+    rows, own = [], {}
+    for n, every in ((22, 1000), (50, 1000), (50, 30), (50, 9), (400, 1000)):
+        for _ in range(40):
+            passage = stopped(words(n), every)
+            for first in (True, False):
+                before, after = words(rng.randint(1, 30)), words(rng.randint(1, 30))
+                own[len(rows)] = (before, passage, after, first)
+                rows.append((len(rows), " ".join(before + passage + after)))
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in sentences.remove_repeated_passages(df).collect()}
+    for i, text in rows:
+        before, passage, after, first = own[i]
+        if first:
+            assert got[i] == text
+        else:
+            rest = got[i].split()
+            assert rest[:len(before)] == before and rest[-len(after):] == after
+            assert len(rest) - len(before) - len(after) <= 14
 
 
 def test_sentences_join_to_the_text(docs, odd_docs):

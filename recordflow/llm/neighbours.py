@@ -14,8 +14,10 @@ others are dropped before any product is taken.
 
 Defined cases: vectors that are null, empty, all zero, or hold null or
 non-finite components take no part.  Vectors are only compared with others of
-the same length.  Rows with a null id take no part.  With fewer than ``k``
-candidates a query gets all of them.
+the same length.  Rows with a null id take no part.  Of several usable rows with
+one id, on either side, the one with the smallest vector counts (shorter first,
+then by its components in order).  With fewer than ``k`` candidates a query gets
+all of them.
 """
 
 from __future__ import annotations
@@ -109,7 +111,8 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 20, b
 
     def clean(rows: DataFrame) -> DataFrame:
         rows = rows.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector"))
-        return rows.where(F.col("id").isNotNull() & usable(F.col("vector")))
+        rows = rows.where(F.col("id").isNotNull() & usable(F.col("vector")))
+        return rows.groupBy("id").agg(F.min(F.struct(F.size("vector").alias("width"), "vector"))["vector"].alias("vector"))
 
     copies = Window.partitionBy("vector").orderBy("id")
     useful = clean(candidates).withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k + 1)

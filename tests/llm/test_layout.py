@@ -59,6 +59,18 @@ def test_neighbours_match_brute_force(spark):
             assert all(s == scores[i] for _, i, s in found)
 
 
+def test_neighbours_of_repeated_rows(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(60, 6)).astype(np.float32))]
+    larger = [(i, [v[0] + 1.0, *v[1:]]) for i, v in rows[:20]] + [(i, v + [9.0]) for i, v in rows[20:30]]
+    schema = "vec_id bigint, embedding array<float>"
+    once, often = spark.createDataFrame(rows, schema), spark.createDataFrame(rows * 12 + larger, schema)
+    found = lambda df, block: sorted(neighbours.nearest_neighbours(df.where("vec_id % 5 = 0"), df, k=9, block=block).collect())
+    expected = found(once, 4096)
+    assert len(expected) == 12 * 9
+    assert found(often, 4096) == found(often, 64) == expected
+
+
 def test_neighbours_of_nothing(spark):
     none = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
     assert neighbours.nearest_neighbours(none, none).count() == 0

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # A review date is usable when it is exactly ``yyyy-MM-dd HH:mm:ss``.
 DATETIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
-# Word separators: anything that is not a Unicode letter or number.
-NON_WORD = r"[^\p{L}\p{N}]+"
+# Word separators: anything that is not a Unicode letter or decimal digit.
+NON_WORD = r"[^\p{L}\p{Nd}]+"
 
 
 def usable_datetime(text: Column) -> Column:

@@ -60,5 +60,5 @@ class Quarantine(VersionedTable):
             verdicts.append(found.select(
                 "_line.source", "_line.path", "_line.line_no", F.col("error_kind").isNull().alias("recovered"),
                 "error_kind", "error"))
-        self._replace(reduce(DataFrame.unionByName, still_bad).select(*SCHEMA.names, LOAD_ID))
+        self.replace(reduce(DataFrame.unionByName, still_bad).select(*SCHEMA.names, LOAD_ID))
         return reduce(DataFrame.unionByName, verdicts)

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from recordflow.operators.classify import classify_lines
 from recordflow.plans.loads import DEFAULT_ERROR_TABLE
 from recordflow.plans.quality import inferred_kind
+from recordflow.sources.lines import glob_escape, matching_files, read_files
 from recordflow.sources.tables import LOAD_ID, Warehouse, new_load_id
-from recordflow.specs import spec_for
+from recordflow.specs import RecordSpec, spec_for
+
 
 def _glob_regex(col: Column) -> Column:
     """Anchored regex for a file glob: ``*`` is any run of characters except ``/``, ``?`` one of them."""
@@ -67,6 +69,29 @@ def match_paths(requests: DataFrame, lines: DataFrame) -> DataFrame:
     return joined.where(F.regexp_like(F.col("path"), F.col("_re"))).select("request_id", "path").distinct()
 
 
+def _load_matched(lines: DataFrame, spec: RecordSpec, warehouse: Warehouse, run_id: str) -> dict[int, tuple[int, int]]:
+    """Load lines (request_id, table_name, error_table, value) into their requests' tables.
+
+    Returns the data and error rows of each request that had lines.
+    """
+    classified = classify_lines(lines, spec).withColumn(
+        LOAD_ID, F.concat(F.lit(run_id + "-"), F.col("request_id").cast("string"))).persist(StorageLevel.MEMORY_AND_DISK)
+    is_data = F.col("error_kind").isNull()
+    try:
+        # One small row per request; the request table is a bounded control table.
+        counts = classified.groupBy("request_id", "table_name", "error_table").agg(
+            F.count_if(is_data).alias("data_rows"), F.count_if(~is_data).alias("error_rows")).collect()
+        for table in sorted({r.table_name for r in counts}):
+            data = classified.where(is_data & (F.col("table_name") == table))
+            warehouse.append(data.select(*spec.columns, LOAD_ID), table)
+        for table in sorted({r.error_table for r in counts if r.error_rows}):
+            bad = classified.where(~is_data & (F.col("error_table") == table))
+            warehouse.append(bad.select("error", LOAD_ID), table)
+        return {r.request_id: (r.data_rows, r.error_rows) for r in counts}
+    finally:
+        classified.unpersist()
+
+
 def run_load_requests(requests: DataFrame, landing: dict[str, DataFrame], warehouse: Warehouse,
                       default_error_table: str = DEFAULT_ERROR_TABLE, run_id: str | None = None) -> DataFrame:
     """Run every load request and report one row per request.
@@ -81,52 +106,46 @@ def run_load_requests(requests: DataFrame, landing: dict[str, DataFrame], wareho
     """
     run_id = run_id or new_load_id()
     resolved = resolve_requests(requests, default_error_table)
-    counts = []
+    counts: dict[int, tuple[int, int]] = {}
     for kind, lines in landing.items():
-        spec = spec_for(kind)
         todo = resolved.where(F.col("refusal").isNull() & (F.col("kind") == kind))
-        matched = match_paths(todo, lines)
-        req_lines = (
-            lines.select("path", "value")
-            .join(matched, "path")
-            .join(todo.select("request_id", "table_name", "error_table"), "request_id")
-        )
-        classified = classify_lines(req_lines, spec).withColumn(
-            LOAD_ID, F.concat(F.lit(run_id + "-"), F.col("request_id").cast("string"))
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            targets = [r["table_name"] for r in classified.select("table_name").distinct().collect()]
-            for table in targets:
-                data = classified.where(F.col("error_kind").isNull() & (F.col("table_name") == table))
-                warehouse.append(data.select(*spec.columns, LOAD_ID), table)
-            error_targets = [r["error_table"] for r in classified.where(F.col("error_kind").isNotNull())
-                             .select("error_table").distinct().collect()]
-            for table in error_targets:
-                bad = classified.where(F.col("error_kind").isNotNull() & (F.col("error_table") == table))
-                warehouse.append(bad.select("error", LOAD_ID), table)
-            # One small row per request; the request table is a bounded control table.
-            counts.extend(
-                classified.groupBy("request_id").agg(
-                    F.count_if(F.col("error_kind").isNull()).alias("data_rows"),
-                    F.count_if(F.col("error_kind").isNotNull()).alias("error_rows"),
-                ).collect()
-            )
-        finally:
-            classified.unpersist()
-    per_request = {r["request_id"]: (int(r["data_rows"]), int(r["error_rows"])) for r in counts}
-    spark = requests.sparkSession
-    loaded = spark.createDataFrame(
-        [(k, v[0], v[1]) for k, v in per_request.items()], "request_id bigint, data_rows bigint, error_rows bigint"
-    )
-    out = resolved.join(loaded, "request_id", "left").select(
-        "request_id",
-        "kind",
-        F.when(F.col("refusal").isNotNull(), F.col("refusal"))
-        .when(F.col("data_rows").isNull(), F.lit("no_input"))
-        .otherwise(F.lit("loaded"))
-        .alias("status"),
-        F.coalesce(F.col("data_rows"), F.lit(0)).cast("bigint").alias("data_rows"),
-        F.coalesce(F.col("error_rows"), F.lit(0)).cast("bigint").alias("error_rows"),
-        "error_table",
-    )
-    return out
+        matched = match_paths(todo, lines).join(todo.select("request_id", "table_name", "error_table"), "request_id")
+        counts |= _load_matched(lines.select("path", "value").join(matched, "path"), spec_for(kind), warehouse, run_id)
+    loaded = requests.sparkSession.createDataFrame(
+        [(k, *v) for k, v in counts.items()], "request_id bigint, data_rows bigint, error_rows bigint")
+    found = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    status = F.coalesce("refusal", F.when(F.col("data_rows").isNull(), "no_input").otherwise("loaded"))
+    return resolved.join(loaded, "request_id", "left").select(
+        "request_id", "kind", status.alias("status"), found("data_rows"), found("error_rows"), "error_table")
+
+
+def run_requests_on_files(requests: DataFrame, root: str, warehouse: Warehouse,
+                          default_error_table: str = DEFAULT_ERROR_TABLE, run_id: str | None = None) -> DataFrame:
+    """Run every load request on the landing files under the folder ``root``.
+
+    A request's ``input_path`` is a pattern for whole paths below ``root``, in
+    which ``*`` stands for any run of characters except ``/``, also for a dot
+    or underscore at the front of a name; everything else is meant literally.
+    Files may be plain or gzip-compressed, and each is read once however many
+    requests name it.  Their lines are taken as records of the request's kind.
+    Status and tables are as in :func:`run_load_requests`; ``files`` counts
+    the matching files, empty ones included.
+    """
+    spark, run_id = requests.sparkSession, run_id or new_load_id()
+    resolved = resolve_requests(requests, default_error_table)
+    # The requests are a control table, and what they match is a list of file names.
+    todo = resolved.where("refusal is null").collect()
+    files = {p: matching_files(spark, "*".join(map(glob_escape, f"{root}/{p}".split("*")))) for p in {r.input_path for r in todo}}
+    counts: dict[int, tuple[int, int]] = {}
+    for kind in sorted({r.kind for r in todo if files[r.input_path]}):
+        wanted = [(path, r.request_id, r.table_name, r.error_table) for r in todo if r.kind == kind for path in files[r.input_path]]
+        matched = spark.createDataFrame(wanted, "path string, request_id bigint, table_name string, error_table string")
+        lines = read_files(spark, sorted({w[0] for w in wanted}))
+        counts |= _load_matched(lines.select("path", "value").join(matched, "path"), spec_for(kind), warehouse, run_id)
+    report = [(r.request_id, len(files[r.input_path]), *counts.get(r.request_id, (0, 0))) for r in todo]
+    loaded = spark.createDataFrame(report, "request_id bigint, files bigint, data_rows bigint, error_rows bigint")
+    found = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    status = F.coalesce("refusal", F.when(F.col("files") > 0, "loaded").otherwise("no_input"))
+    return resolved.join(loaded, "request_id", "left").select(
+        "request_id", F.when(F.col("refusal").isNull(), F.col("kind")).alias("kind"), status.alias("status"),
+        found("files"), found("data_rows"), found("error_rows"))

@@ -4,7 +4,7 @@ On a cluster the topic is Kafka (``fmt="kafka"`` with the usual options);
 here a message folder of Parquet files plays the topic and the streaming
 checkpoint plays the subscription.  A message row has the payload ``value``
 (binary) and, when the broker provides them, ``msg_offset``, ``message_id``
-and ``publish_ts``.
+and ``publish_ts``; rows from Kafka also keep Kafka's own columns.
 """
 
 from __future__ import annotations
@@ -26,15 +26,16 @@ MESSAGE_SCHEMA = T.StructType(
 
 
 def broker_messages(records: DataFrame) -> DataFrame:
-    """A broker's own columns (topic, partition, offset, timestamp, value) as message rows.
+    """A broker's records (topic, partition, offset, timestamp, key, value) as message rows.
 
-    The message id is the record's place in its topic; the publish time is in UTC.
+    The message id is the record's place in its topic; the publish time is in
+    UTC.  The broker's own columns stay, for jobs that account for partitions.
     """
     return records.select(
         F.col("offset").alias("msg_offset"),
         F.concat_ws("-", "topic", "partition", "offset").alias("message_id"),
         utc_instant_as_ntz(F.col("timestamp")).alias("publish_ts"),
-        "value",
+        *records.columns,
     )
 
 

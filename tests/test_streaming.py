@@ -9,9 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from recordflow.operators.classify import classify_messages
-from recordflow.sources.messages import read_messages
+from recordflow.sources.messages import broker_messages, read_messages
 from recordflow.sources.tables import Warehouse
 from recordflow.specs import COVID
+from recordflow.streaming.dedupe import first_deliveries
 from recordflow.streaming.ingest import StreamLoad, stream_messages
 from recordflow.streaming.lateness import LateArrivals, TopicLoad
 from recordflow.streaming.windows import HourlyCounts
@@ -173,3 +174,37 @@ def test_topic_load_accounts_for_every_partition(spark, scratch):
     assert {r[0]: list(r)[1:] for r in load.partitions().collect()} == expected
     assert wh.read("t.covid", COVID.schema).count() == sum(p[1] for p in expected.values())
     assert wh.read("t.error").count() == sum(p[2] for p in expected.values())
+
+
+def test_only_the_first_delivery_counts(spark, scratch):
+    # Made-up messages: copies with other payloads, in one micro-batch and in later ones, also after a restart.
+    rows = [(i, f"m{i * 7 % 40}", i, bytearray((GOOD % i).encode())) for i in range(120)]
+    df = spark.createDataFrame(rows, "msg_offset long, message_id string, n long, value binary").selectExpr(
+        "msg_offset", "message_id", "cast(null as timestamp_ntz) publish_ts", "value")
+    topic, wh = os.path.join(scratch, "topic"), Warehouse(spark, os.path.join(scratch, "wh"))
+    start = lambda: StreamLoad(COVID, wh, "t.covid", "t.error", data_extra=("message_id",)).start(
+        first_deliveries(stream_messages(spark, topic, max_files_per_trigger=1)), os.path.join(scratch, "ck")).awaitTermination()
+    _in_order(df.where("msg_offset < 60"), "msg_offset", topic, 2, n=60)
+    start()
+    df.where("msg_offset >= 60").coalesce(1).write.mode("append").parquet(topic)
+    start()
+    first = {}
+    for i, message, *_ in rows:
+        first.setdefault(message, f"b{i}")
+    assert sorted((r.message_id, r.business_id) for r in wh.read("t.covid").collect()) == sorted(first.items())
+
+
+def test_kafka_records_feed_the_topic_load(spark, scratch):
+    # A made-up table with the columns of Spark's Kafka source.
+    start = dt.datetime(2022, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(None, bytearray(PAYLOADS[i % 16]), "covid", i % 2, i // 2 + 5, start + dt.timedelta(minutes=i), 0) for i in range(32)]
+    records = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    folder = os.path.join(scratch, "topic")
+    broker_messages(records).coalesce(1).write.parquet(folder)
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    stream = read_messages(spark, folder, schema=spark.read.parquet(folder).schema)
+    load = TopicLoad(COVID, wh, "t.covid", "t.partitions", "t.error")
+    load.start(stream, os.path.join(scratch, "ck")).awaitTermination()
+    assert sorted(map(tuple, load.partitions().collect())) == [(0, 16, 12, 4, 5, 20, 0, 0), (1, 16, 12, 4, 5, 20, 0, 0)]
+    first = broker_messages(records).orderBy("publish_ts").first()
+    assert (first.msg_offset, first.message_id, first.publish_ts) == (5, "covid-0-5", dt.datetime(2022, 3, 1))

@@ -7,7 +7,8 @@ is no padding at all and no attention across documents.  Sequences of equal
 length are numbered consecutively, longest first, so a training run can read
 one length after another, or mix lengths, with even batches.
 
-Token ids are those of a byte-level BPE vocabulary given as ranks.
+Token ids are those of a byte-level BPE vocabulary given as ranks.  Special tokens
+that are spelt out in a text get their own ids, as the vocabulary's tokenizer gives them.
 
 Defined cases: a text that is null or empty is the end id alone.  Rows that
 repeat an id are packed each on its own.  An empty table gives no sequences.
@@ -18,7 +19,7 @@ from __future__ import annotations
 import base64
 from collections import Counter
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -36,13 +37,17 @@ from recordflow.llm.storage import saved
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Special tokens of the vocabulary and their ids; rank files leave them out.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
+
 @cache
 def byte_pair_encoding(ranks: bytes):
-    """A tokenizer from the content of a rank file; strings of special tokens are ordinary text to it."""
+    """A tokenizer from the content of a rank file."""
     import tiktoken
 
     pairs = map(bytes.split, ranks.splitlines())
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, special_tokens={},
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, special_tokens=SPECIAL_TOKENS,
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
@@ -66,7 +71,7 @@ def binary_pieces(docs: DataFrame, ranks_file: str, longest: int = 1024, end_id:
     id_type = source.schema["id"].dataType
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, made, part = byte_pair_encoding(ranks).encode_ordinary, Counter(), TaskContext.get().partitionId()
+        encode, made, part = partial(byte_pair_encoding(ranks).encode, allowed_special="all"), Counter(), TaskContext.get().partitionId()
         for batch in few_rows(batches):
             rows, where, starts, lengths, totals, nth = [], [], [], [], [], []
             for i, text in enumerate(batch.column(1).to_pylist()):

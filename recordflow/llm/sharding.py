@@ -13,7 +13,8 @@ a third of all rows spreads over as many tasks and shards as it needs.
 
 Defined cases: nulls take the lowest step of their dimension.  Repeated rows
 each get a place of their own.  With fewer rows than shards some shards
-are empty.
+are empty.  Input columns named like a result (``position``, ``shard``, ``slot``)
+are kept as ``input_position`` and so on.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.llm.ordering import with_global_position
@@ -56,49 +57,87 @@ def hilbert_index(coordinates: np.ndarray, bits: int) -> np.ndarray:
     return place
 
 
-def _as_number(rows: DataFrame, column: str) -> Column:
-    """A number in the column's order; of strings, the first six bytes count."""
-    if rows.schema[column].dataType.simpleString() != "string":
-        return F.col(column).cast("double")
-    start = F.rpad(F.hex(F.substring(F.encode(F.col(column), "UTF-8"), 1, 6)), 12, "0")
-    return F.conv(start, 16, 10).cast("double")
+def _text_borders(rows: DataFrame, column: str, steps: int) -> list[str]:
+    """The value at each of ``steps`` - 1 equally filled steps of a text column; whole values are compared.
 
+    Only running counts of distinct values are brought into order.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    ranged = saved(counts.repartitionByRange(tasks, "value").withColumn("part", F.spark_partition_id()), "value-counts")
+    everything = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    parts = ranged.groupBy("part").agg(F.sum("n").alias("in_part")).select(
+        "part", F.sum("in_part").over(everything).alias("total"),
+        (F.sum("in_part").over(Window.orderBy("part")) - F.col("in_part")).alias("before"))
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    reached = ranged.join(parts, "part").select("value", "n", "total", upto.alias("upto")).select(
+        "value", F.expr(f"(upto - n) * {steps} div total").alias("after"), F.expr(f"upto * {steps} div total").alias("last"))
+    found = reached.where("last > after").orderBy("value").collect()  # at most one value per step
+    return [r.value for r in found for _ in range(r.after, r["last"])][:steps - 1]
 
-def hilbert_order(rows: DataFrame, dimensions: Sequence[str], tie: str, bits: int = 6) -> DataFrame:
-    """``rows`` plus ``position``, each row's gapless place (from 0) in the order along the curve.
 
-    The step borders are quantiles over all rows.
+def _beside(found: DataFrame, *added: str) -> DataFrame:
+    """The columns inside ``row`` and the ``added`` ones; an own column of such a name becomes ``input_<name>``."""
+    own = found.schema["row"].dataType.names
+
+    def free(name: str) -> str:
+        new = name
+        while new in added or (new != name and new in own):
+            new = f"input_{new}"
+        return new
+
+    return found.select(*[F.col("row")[c].alias(free(c)) for c in own], *added)
+
+
+def _placed(rows: DataFrame, dimensions: Sequence[str], tie: str, bits: int) -> DataFrame:
+    """(row, position): each row's gapless place (from 0) in the order along the curve.
+
+    A dimension's coordinate is the number of its step, so the grid is filled
+    evenly.  The step borders are quantiles over all rows.
     """
     if bits * len(dimensions) > 62:
         raise ValueError("too many dimensions for the number of bits")
-    numbers = {d: _as_number(rows, d) for d in dimensions}
-    steps = [i / (1 << bits) for i in range(1, 1 << bits)]
-    found = rows.agg(*[F.percentile_approx(numbers[d], steps, 10_000) for d in dimensions]).first()
-    borders = [np.unique(b or []) for b in found]
+    steps = 1 << bits
+    texts = {d for d in dimensions if rows.schema[d].dataType.simpleString() == "string"}
+    numbers = [d for d in dimensions if d not in texts]
+    quantiles = [i / steps for i in range(1, steps)]
+    found = rows.agg(F.count(F.lit(1)), *[F.percentile_approx(F.col(d).cast("double"), quantiles, 10_000) for d in numbers]).first()
+    borders = {d: np.array(b or [], np.float64) for d, b in zip(numbers, found[1:])}
+
+    def coordinate(d: str) -> Column:
+        if d in borders:
+            return F.col(d).cast("double")
+        passed = F.filter(F.array(*map(F.lit, _text_borders(rows, d, steps))).cast("array<string>"), lambda b: b < F.col(d))
+        return F.coalesce(F.size(passed), F.lit(0)).cast("double")
 
     @F.pandas_udf("bigint")
     def curve(*columns: pd.Series) -> pd.Series:
-        grid = [np.searchsorted(b, c.fillna(-np.inf).to_numpy(), side="left") for b, c in zip(borders, columns)]
+        grid = [np.searchsorted(borders[d], c.fillna(-np.inf).to_numpy(), side="left") if d in borders else c.to_numpy(np.int64)
+                for d, c in zip(dimensions, columns)]
         return pd.Series(hilbert_index(np.stack(grid), bits))
 
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = rows.withColumn("_curve", curve(*numbers.values())).withColumn("_tie", F.xxhash64(F.col(tie)))
-    ordered = placed.repartitionByRange(tasks, "_curve", "_tie").sortWithinPartitions("_curve", "_tie", tie)
+    placed = rows.select(F.struct("*").alias("row"), curve(*map(coordinate, dimensions)).alias("curve"), F.xxhash64(tie).alias("tie"))
+    order = ["curve", "tie", F.col("row")[tie]]
+    ordered = placed.repartitionByRange(tasks, "curve", "tie").sortWithinPartitions(*order)
     # The generated id holds the task's number above bit 33 and the row's place in the task below.
-    kept = saved(ordered.drop("_curve", "_tie").withColumn("_at", F.monotonically_increasing_id()), "curve-order")
-    parts = kept.withColumn("_part", F.shiftright("_at", 33)).withColumn("_nth", F.col("_at").bitwiseAND((1 << 33) - 1))
-    return with_global_position(parts.drop("_at"), "_part", "_nth", "position")
+    kept = saved(ordered.select("row", F.monotonically_increasing_id().alias("at")), "curve-order")
+    parts = kept.select("row", F.shiftright("at", 33).alias("part"), F.col("at").bitwiseAND((1 << 33) - 1).alias("nth"))
+    return with_global_position(parts, "part", "nth", "position")
+
+
+def hilbert_order(rows: DataFrame, dimensions: Sequence[str], tie: str, bits: int = 6) -> DataFrame:
+    """``rows`` plus ``position``, each row's gapless place (from 0) in the order along the curve."""
+    return _beside(_placed(rows, dimensions, tie, bits), "position")
 
 
 def hilbert_shards(rows: DataFrame, dimensions: Sequence[str], shards: int, tie: str, bits: int = 6) -> DataFrame:
     """``rows`` plus ``shard`` (from 0) and ``slot``, the row's gapless place in its shard."""
     total = rows.count()
-    shard = F.expr(f"position * {shards} div {max(total, 1)}")
+    placed = _placed(rows, dimensions, tie, bits).withColumn(
+        "shard", F.expr(f"position * {shards} div {max(total, 1)}").cast("int"))
     first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
-    return (
-        hilbert_order(rows, dimensions, tie, bits).withColumn("shard", shard.cast("int"))
-        .withColumn("slot", F.col("position") - first).drop("position")
-    )
+    return _beside(placed.withColumn("slot", F.col("position") - first), "shard", "slot")
 
 
 def write_shards(rows: DataFrame, path: str, dimensions: Sequence[str], shards: int, tie: str) -> None:

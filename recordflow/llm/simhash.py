@@ -190,7 +190,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4,
     groups = connected_components(fingerprint_links(distinct, distance), "a", "b")
     rooted = distinct.join(groups.withColumnRenamed("node", "fp"), "fp", "left").select(
         "fp", "least", F.coalesce("component", "fp").alias("root"))
-    named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    named = saved(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "simhash-names")
     by_print = saved(rooted.join(named, "root").select("fp", "component_id"), "simhash-groups")
     return prints.join(by_print, "fp").select("id", "fp", "component_id")
 

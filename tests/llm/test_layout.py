@@ -2,6 +2,7 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from recordflow.llm import neighbours, sharding
 
@@ -20,7 +21,8 @@ def test_shards_are_even_gapless_and_narrow(spark):
     rows = [(i, "hot" if i % 3 == 0 else f"s{rng.randrange(20):02}", rng.randrange(1000), None if i % 50 == 0 else i, i)
             for i in range(1003)]
     df = spark.createDataFrame(rows, "doc_id bigint, source string, size bigint, position bigint, label int")
-    got = sharding.hilbert_shards(df.drop("position"), ["source", "size"], 7, tie="doc_id").collect()
+    got = sharding.hilbert_shards(df, ["source", "size"], 7, tie="doc_id").collect()
+    assert {(r.doc_id, r.position) for r in got} == {(i, p) for i, _, _, p, _ in rows}
     assert sorted(r.doc_id for r in got) == list(range(1003))
     slots = {s: sorted(r.slot for r in got if r.shard == s) for s in range(7)}
     assert all(v == list(range(len(v))) for v in slots.values())
@@ -30,6 +32,20 @@ def test_shards_are_even_gapless_and_narrow(spark):
     assert sum(spread) / 7 < 800
 
 
+def test_values_with_a_long_common_beginning_are_kept_apart(spark):
+    df = spark.range(5000).selectExpr("id", "concat('https://example.org/source_', id % 10) shard", "id slot")
+    got = sharding.hilbert_shards(df, ["shard"], 10, tie="id").groupBy("shard").agg(F.collect_set("input_shard").alias("s")).collect()
+    assert sorted(r.s for r in got) == [[f"https://example.org/source_{i}"] for i in range(10)]
+
+
+def test_text_borders_are_quantiles(spark):
+    rng = random.Random(9)
+    values = [None if rng.random() < 0.1 else "hot" if rng.random() < 0.3 else f"é{rng.randrange(300)}" for _ in range(3000)]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    known = sorted(filter(None, values), key=str.encode)
+    assert sharding._text_borders(df, "v", 16) == [known[-(-i * len(known) // 16) - 1] for i in range(1, 16)]
+
+
 def test_shards_of_odd_rows(spark, odd_docs, no_docs, tmp_path):
     got = sharding.hilbert_shards(odd_docs, ["lang", "id"], 16, tie="doc_id")
     assert sorted(r.slot for r in got.collect()) == [0] * odd_docs.count()

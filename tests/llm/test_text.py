@@ -70,8 +70,8 @@ def test_pieces_hold_every_id_once(docs, odd_docs):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    for source in (docs, odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"])):
+    marked = docs.limit(3).withColumn("text", F.concat(F.lit("a <|endoftext|> b<|endoftext|>"), "text", F.lit("\n<|endoftext|>")))
+    for source in (docs, marked, odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"])):
         rows = packing.pack(source, tokenizer_path("byte_bpe_50k.tiktoken"), longest=256).collect()
         pieces = {}
         for r in rows:

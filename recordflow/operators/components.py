@@ -8,9 +8,11 @@ star per component around its least node.  The number of rounds grows with
 the logarithm of the longest chain, not with its length, and has no limit.
 
 Every rewrite is a grouped minimum, which combines on the map side, and one
-equi-join, whose hot keys adaptive execution splits.  The edges are
-checkpointed to the shared checkpoint folder after each round, so a lost
-executor recomputes one round and the plan stays small.
+equi-join.  The minima are checkpointed before the join: a side that comes
+straight from a grouping keeps its partitioning, and adaptive execution could
+not split a hot key.  The edges are checkpointed after each round too, in the
+shared checkpoint folder, so a lost executor recomputes one step and the plan
+stays small.
 """
 
 from __future__ import annotations
@@ -50,18 +52,19 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to the least node around it."""
     both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")).checkpoint()
     return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the least of them; ``u`` is the larger end."""
-    least = links.groupBy("u").agg(F.min("v").alias("m"))
+    links = links.checkpoint()
+    least = links.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
     moved = links.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.unionByName(least.select("u", F.col("m").alias("v")))
 
 
 def component_table(labels: DataFrame) -> DataFrame:
     """(node, component, size) from (node, component) rows of all nodes."""
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")).checkpoint()
     return labels.join(sizes, "component").select("node", "component", "size")

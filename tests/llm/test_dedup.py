@@ -4,6 +4,7 @@ import uuid
 from collections import defaultdict
 
 import xxhash
+from pyspark.sql import functions as F
 
 from recordflow.llm import exact, lines, sentences, simhash
 from recordflow.operators.components import connected_components
@@ -212,3 +213,22 @@ def test_lines_odd_rows(odd_docs, no_docs):
     got = lines.remove_repeated_lines(odd_docs)
     assert sorted(map(repr, got.collect())) == sorted(map(repr, odd_docs.collect()))
     assert lines.remove_repeated_lines(no_docs).count() == 0
+
+
+def test_chunks_of_a_copied_run_do_not_depend_on_what_surrounds_it(spark):
+    rng = random.Random(10)
+    line = lambda: f"line {rng.randrange(10**9)}"
+    run = [line() for _ in range(60)]
+    rows = [(i, "\n".join([line() for _ in range(i)] + run[i:] + [line()])) for i in range(9)]
+    df = spark.createDataFrame(rows, "id bigint, text string")
+    chunks = df.select("id", F.inline(lines._let(lines._lines(df.text), lines.line_chunks))).where("chunk is not null").collect()
+    of = [{r.chunk for r in chunks if r.id == i} for i in range(9)]
+    assert all(len(found & of[0]) >= 4 for found in of)
+
+
+def test_chunks_change_no_result(spark, docs, monkeypatch):
+    texts = docs.where("text like '%\n%'").select("doc_id", "text")
+    expected = without_repeated_lines([tuple(r) for r in texts.collect()])
+    for every in (1, 4, 10**9):  # only pairs, the usual chunks, whole texts as chunks
+        monkeypatch.setattr(lines, "CUT_EVERY", every)
+        assert {r.doc_id: r.text for r in lines.remove_repeated_lines(texts).collect()} == expected

@@ -19,8 +19,10 @@ from recordflow.operators.classify import classify_lines, classify_messages
 from recordflow.plans import business as B
 from recordflow.plans import covid as C
 from recordflow.plans import joined as J
+from recordflow.plans import listings as L
 from recordflow.plans import quality as Q
 from recordflow.plans import reviews as R
+from recordflow.plans import trends
 from recordflow.plans.loads import load_lines, load_messages
 from recordflow.plans.quarantine import Quarantine
 from recordflow.plans.requests import run_load_requests as _run_requests
@@ -365,6 +367,42 @@ def business_rating_drift(spark, tables_dir):
     return J.business_rating_drift(valid_reviews(spark, tables_dir, "business_id", "stars"), current_businesses(spark, tables_dir))
 
 
+def business_attributes(spark, tables_dir):
+    """Load the listings with every undeclared field, and list the attributes of each current business."""
+    wh = Warehouse(spark, work_dir(spark, "business_attributes"))
+    return L.business_attributes(L.load_listings_with_extras(business_lines(spark, tables_dir), wh, "test.business_full"))
+
+
+def reviews_with_listing_then(spark, tables_dir):
+    return L.reviews_with_listing_then(
+        valid_reviews(spark, tables_dir, "review_id", "business_id", "date"), B.business_history(business_data(spark, tables_dir)))
+
+
+def duplicate_listings(spark, tables_dir):
+    return L.duplicate_listings(current_businesses(spark, tables_dir))
+
+
+def trusted_business_ratings(spark, tables_dir):
+    """Rate businesses by reviewers' weights; the weights go to the table ``analytics.reviewer_weights``."""
+    from recordflow.plans.trust import trusted_ratings
+
+    ratings, weights = trusted_ratings(valid_reviews(spark, tables_dir, "user_id", "business_id", "stars"))
+    Warehouse(spark, work_dir(spark, "trusted_business_ratings")).append(weights, "analytics.reviewer_weights")
+    return ratings
+
+
+def review_rate_changes(spark, tables_dir):
+    return trends.review_rate_changes(valid_reviews(spark, tables_dir, "business_id", "date"))
+
+
+def active_reviewers(spark, tables_dir):
+    """Store one sketch of reviewers per day, and answer every period from the stored sketches."""
+    wh = Warehouse(spark, work_dir(spark, "active_reviewers"))
+    daily = trends.daily_reviewers(valid_reviews(spark, tables_dir, "user_id", "date"))
+    wh.append(daily, "analytics.daily_reviewers")
+    return trends.active_reviewers(wh.read("analytics.daily_reviewers", daily.schema))
+
+
 # -------------------------------------------------------------- COVID analyses
 
 
@@ -421,6 +459,12 @@ def business_geo_clusters(spark, tables_dir):
     return clusters(current_businesses(spark, tables_dir))
 
 
+def nearest_competitors(spark, tables_dir):
+    from recordflow.plans.geo import nearest_competitors as nearest
+
+    return nearest(current_businesses(spark, tables_dir))
+
+
 def predict_review_stars(spark, tables_dir):
     """Train the star model on earlier reviews, save it, and score the latest ones."""
     from recordflow.plans.ml import predict_review_stars as predict

@@ -5,15 +5,17 @@ business first and only the small per-business rows are joined, so the
 business holding a large share of all reviews never reaches the join as
 one huge key.  Row-level joins rely on adaptive execution: it broadcasts
 the listing side when its measured size is small and splits skewed
-partitions otherwise.
+partitions otherwise.  The listings are written before such a join, since a
+side that comes straight from a grouping could not be split.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.operators.topk import top_k_per_group
+from recordflow.session import shared_root
 
 
 def _per_business(valid: DataFrame) -> DataFrame:
@@ -26,14 +28,16 @@ def _per_business(valid: DataFrame) -> DataFrame:
 
 def orphan_reviews(valid: DataFrame, latest: DataFrame) -> DataFrame:
     """Valid reviews whose business id is not in the current listings."""
-    return valid.join(latest.select("business_id"), "business_id", "left_anti").select(
+    shared_root(valid.sparkSession)
+    return valid.join(latest.select("business_id").checkpoint(), "business_id", "left_anti").select(
         "review_id", "business_id", "user_id"
     )
 
 
 def enrich_reviews_with_business(valid: DataFrame, latest: DataFrame) -> DataFrame:
     """Every valid review with its business's current name, place, categories and status."""
-    biz = latest.select("business_id", "name", "city", "state", "categories", "is_open")
+    shared_root(valid.sparkSession)
+    biz = latest.select("business_id", "name", "city", "state", "categories", "is_open").checkpoint()
     return valid.select("review_id", "business_id", "user_id", "stars", "date").join(biz, "business_id", "left").select(
         "review_id", "business_id", "user_id", "stars", "date", "name", "city", "state", "categories", "is_open"
     )
@@ -49,12 +53,15 @@ def city_review_summary(valid: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
+def listed_categories(categories: Column) -> Column:
+    """The distinct categories of a comma-separated list, without white space around them."""
+    parts = F.transform(F.split(categories, ","), lambda p: F.regexp_replace(p, r"^\s+|\s+\z", ""))
+    return F.array_distinct(F.filter(parts, lambda p: p != ""))
+
+
 def category_review_counts(valid: DataFrame, latest: DataFrame) -> DataFrame:
     """Businesses, reviews and mean stars per listed category."""
-    parts = F.transform(F.split(F.col("categories"), ","), lambda p: F.regexp_replace(p, r"^\s+|\s+\z", ""))
-    cats = latest.select(
-        "business_id", F.explode(F.array_distinct(F.filter(parts, lambda p: p != ""))).alias("category")
-    )
+    cats = latest.select("business_id", F.explode(listed_categories(F.col("categories"))).alias("category"))
     per = cats.join(_per_business(valid), "business_id", "left")
     return per.groupBy("category").agg(
         F.count(F.lit(1)).alias("businesses"),
@@ -91,6 +98,7 @@ __all__ = [
     "category_review_counts",
     "city_review_summary",
     "enrich_reviews_with_business",
+    "listed_categories",
     "orphan_reviews",
     "top_businesses_per_city",
 ]

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 import shutil
 from collections import Counter
 
@@ -12,6 +13,7 @@ from recordflow.operators.classify import classify_messages
 from recordflow.sources.messages import broker_messages, read_messages
 from recordflow.sources.tables import Warehouse
 from recordflow.specs import COVID
+from recordflow.streaming.bursts import UpdateBursts
 from recordflow.streaming.dedupe import first_deliveries
 from recordflow.streaming.ingest import StreamLoad, stream_messages
 from recordflow.streaming.lateness import LateArrivals, TopicLoad
@@ -208,3 +210,32 @@ def test_kafka_records_feed_the_topic_load(spark, scratch):
     assert sorted(map(tuple, load.partitions().collect())) == [(0, 16, 12, 4, 5, 20, 0, 0), (1, 16, 12, 4, 5, 20, 0, 0)]
     first = broker_messages(records).orderBy("publish_ts").first()
     assert (first.msg_offset, first.message_id, first.publish_ts) == (5, "covid-0-5", dt.datetime(2022, 3, 1))
+
+
+def test_bursts_do_not_depend_on_batches(spark, scratch):
+    rng, start = random.Random(3), dt.datetime(2022, 3, 1)
+    # Made-up updates of a few businesses, some redelivered, in an order that is far from that of their times.
+    at = [start + dt.timedelta(minutes=rng.choice([20, 30, 60]) * rng.randrange(120), seconds=rng.choice([0, 0, 1])) for _ in range(150)]
+    rows = [(i, f"m{i}", at[i], bytearray(PAYLOADS[i % 4 if i % 9 else 14])) for i in range(150)]
+    rows = [(i, *rows[rng.randrange(i + 1) if i % 5 == 4 else i][1:]) for i in range(150)]
+    times, expected = {}, set()
+    for _, message, t, payload in rows:
+        if bytes(payload) in PAYLOADS[:4]:
+            times.setdefault(f"b{PAYLOADS.index(bytes(payload))}", {})[message] = t
+    for business, seen in times.items():
+        group = []
+        for t in [*sorted(seen.values()), dt.datetime.max]:
+            if group and t - group[-1] > dt.timedelta(hours=1):
+                if len(group) > 2:
+                    expected.add((business, group[0], group[-1], len(group)))
+                group = []
+            group.append(t)
+    df = spark.createDataFrame(rows, "msg_offset long, message_id string, publish_ts timestamp_ntz, value binary")
+    for files in (1, 5):
+        topic = os.path.join(scratch, f"topic{files}")
+        _in_order(df, "msg_offset", topic, files)
+        bursts = UpdateBursts(Warehouse(spark, os.path.join(scratch, f"wh{files}")), "t.bursts")
+        for _ in range(2):  # the second start finds nothing new
+            bursts.start(stream_messages(spark, topic, max_files_per_trigger=1), os.path.join(scratch, f"ck{files}")).awaitTermination()
+        got = [tuple(r) for r in bursts.read().collect()]
+        assert len(got) == len(expected) > 5 and set(got) == expected

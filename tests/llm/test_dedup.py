@@ -152,6 +152,35 @@ def test_sentences_join_to_the_text(docs, odd_docs):
         assert "".join(sentences.sentences(r.text or "")) == (r.text or "")
 
 
+def plain_without_passages(rows, least_words):
+    """Remove every run of sentences that stands in an earlier row; sentences are short, and rows do not repeat themselves."""
+    seen, rest = {}, {}
+    parts = {i: sentences.sentences(text) for i, text in rows}
+    runs = {}
+    for i, own in parts.items():
+        sizes = [len(s.split()) for s in own]
+        runs[i] = {(a, b) for a in range(len(own)) for b in range(a + 1, len(own) + 1) if sum(sizes[a:b]) >= least_words and (
+            sum(sizes[a: b - 1]) < least_words or sum(sizes[a + 1: b]) < least_words)}
+        for a, b in runs[i]:
+            seen.setdefault("".join(own[a:b]).strip(), i)
+    for i, own in parts.items():
+        gone = {k for a, b in runs[i] if seen["".join(own[a:b]).strip()] < i for k in range(a, b)}
+        rest[i] = "".join(s for k, s in enumerate(own) if k not in gone)
+    return rest
+
+
+def test_repeated_sentences_match_plain_python(spark):
+    rng = random.Random(12)
+    stock = [made_up_sentences(rng, 1) for _ in range(300)]
+    rows = []
+    for i in range(60):
+        at = rng.randrange(280)
+        rows.append((i, " ".join([made_up_sentences(rng, rng.randint(1, 4)), *stock[at: at + rng.randint(1, 12)], made_up_sentences(rng, 2)])))
+    got = {r.doc_id: r.text for r in sentences.remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    expected = plain_without_passages(rows, 15)
+    assert got == expected and sum(expected[i] != text for i, text in rows) > 20
+
+
 def test_passages_odd_rows(odd_docs, no_docs):
     got = sentences.remove_repeated_passages(odd_docs)
     assert got.columns == odd_docs.columns and got.count() == odd_docs.count()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import uuid
 from functools import reduce
@@ -102,13 +103,23 @@ def glob_escape(text: str) -> str:
     return re.sub(r"([][{}*?\\])", r"\\\1", text)
 
 
-def matching_files(spark: SparkSession, glob: str, hidden_only: bool = False) -> list[str]:
-    """Paths of all files that match ``glob``, whatever their names; folders are left out."""
+def files_with_times(spark: SparkSession, glob: str, names: str = "*") -> list[tuple[str, dt.datetime]]:
+    """Path and modification time (UTC) of all files that match ``glob`` and have such ``names``; folders are left out."""
     fs, pattern = hadoop_fs(spark, glob)
     jvm = spark.sparkContext._jvm
-    found = fs.globStatus(pattern, jvm.org.apache.hadoop.fs.GlobFilter("{[_.]*,*._COPYING_}" if hidden_only else "*")) or []
-    paths = [f.getPath().toString() for f in found if f.isFile()]
-    return [p for p in paths if _is_hidden(p)] if hidden_only else paths
+    found = fs.globStatus(pattern, jvm.org.apache.hadoop.fs.GlobFilter(names)) or []
+    at = lambda ms: dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).replace(tzinfo=None)
+    return [(f.getPath().toString(), at(f.getModificationTime())) for f in found if f.isFile()]
+
+
+def matching_files(spark: SparkSession, glob: str) -> list[str]:
+    """Paths of all files that match ``glob``, whatever their names."""
+    return [path for path, _ in files_with_times(spark, glob)]
+
+
+def _hidden_files(spark: SparkSession, glob: str) -> list[str]:
+    """Paths of the files that match ``glob`` and that Spark's own listing leaves out."""
+    return [path for path, _ in files_with_times(spark, glob, "{[_.]*,*._COPYING_}") if _is_hidden(path)]
 
 
 def read_lines(spark: SparkSession, glob: str, numbered: bool = False) -> DataFrame:
@@ -122,7 +133,7 @@ def read_lines(spark: SparkSession, glob: str, numbered: bool = False) -> DataFr
     ``file_ts`` (modification time) and ``value``, and with ``numbered`` also
     ``line_no``, counted from 1 in each file; that reads the files twice.
     """
-    lines, hidden = _scan(spark.read, glob), matching_files(spark, glob, hidden_only=True)
+    lines, hidden = _scan(spark.read, glob), _hidden_files(spark, glob)
     if hidden:
         lines = lines.unionByName(_linked(spark, hidden))
     return _numbered(lines) if numbered else spread(lines.select("path", "file_ts", "value"))
@@ -146,7 +157,7 @@ def list_files(spark: SparkSession, glob: str) -> DataFrame:
     """
     # The listing writes file:///x where a row has file:/x.
     found = [re.sub("^([^:/]+):///", r"\1:/", unquote(path)) for path in spark.read.text(glob).inputFiles()]
-    found += matching_files(spark, glob, hidden_only=True)
+    found += _hidden_files(spark, glob)
     return spark.createDataFrame([(path,) for path in found], "path string")
 
 

@@ -62,16 +62,13 @@ class BusinessPages:
     def run_day(self, day: dt.date, reviews_glob: str, listings_glob: str) -> None:
         """Take the files of one day, by their modification times, and refresh the pages they touch."""
         run = f"day-{day:%Y%m%d}"
-        of_day = lambda glob: read_files(self.spark, [p for p, t in files_with_times(self.spark, glob) if t.date() == day], numbered=True)
-        reviews = classify_lines(of_day(reviews_glob), REVIEW).persist(StorageLevel.MEMORY_AND_DISK)
-        listings = classify_lines(of_day(listings_glob), BUSINESS).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self._add_errors(error_rows(reviews, REVIEW).unionByName(error_rows(listings, BUSINESS)), run)
-            self.listings.merge(listings.where("error_kind is null"), run)
-            self.reviews.merge(reviews.where("error_kind is null"), run)
-        finally:
-            reviews.unpersist()
-            listings.unpersist()
+        for spec, glob, table in ((REVIEW, reviews_glob, self.reviews), (BUSINESS, listings_glob, self.listings)):
+            files = [path for path, at in files_with_times(self.spark, glob) if at.date() == day]
+            if files:
+                found = classify_lines(read_files(self.spark, files, numbered=True), spec).persist(StorageLevel.MEMORY_AND_DISK)
+                self.warehouse.append(error_rows(found, spec), self.error_table, f"{run}-{spec.kind}")
+                table.merge(found.where("error_kind is null"), run)
+                found.unpersist()
         self._add_totals(run)
         touched = read_loads(self.spark, self.totals, _TOTALS).where(F.col(LOAD_ID) == run).select("business_id")
         self._refresh(touched.unionByName(self.listings.loaded(run).select("business_id")), run)
@@ -81,15 +78,12 @@ class BusinessPages:
         run = f"status-{run}"
         found = classify_messages(records.select("record_id", "timestamp", "value"), COVID).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self._add_errors(error_rows(found, COVID), run)
+            self.warehouse.append(error_rows(found, COVID), self.error_table, run)
             self.status.merge(found.where("error_kind is null and business_id is not null"), run)
         finally:
             found.unpersist()
         self._refresh(self.status.loaded(run).select("business_id"), run)
 
-    def _add_errors(self, errors: DataFrame, run: str) -> None:
-        self.warehouse.append(errors, self.error_table, run)
-
     def _add_totals(self, run: str) -> None:
         """Store what the run's reviews add to their businesses, and take from those that earlier versions named."""
         new = self.reviews.loaded(run)

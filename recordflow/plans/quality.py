@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.json import strip_one_cr
 from recordflow.operators.classify import classify_lines, parse_text
-from recordflow.specs import REVIEW, RecordSpec
+from recordflow.specs import ERROR_KINDS, REVIEW, RecordSpec
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
@@ -82,23 +82,16 @@ def column_null_rates(data: dict[str, tuple[DataFrame, RecordSpec]]) -> DataFram
 
 
 def error_rate_by_file(classified: dict[str, DataFrame]) -> DataFrame:
-    """Per landing file: lines, data rows, error rows and the most common error kind."""
-    per_kind = reduce(
-        DataFrame.unionByName,
-        [c.select(F.lit(s).alias("source"), "path", "file_ts", "error_kind") for s, c in classified.items()],
-    ).groupBy("source", "path", "error_kind").agg(F.count(F.lit(1)).alias("n"), F.max("file_ts").alias("file_ts"))
-    w = Window.partitionBy("path").orderBy(F.col("n").desc(), F.col("error_kind").asc())
-    ranked = per_kind.where(F.col("error_kind").isNotNull()).withColumn("_r", F.row_number().over(w))
-    top = ranked.where(F.col("_r") == 1).select("path", F.col("error_kind").alias("top_error"))
-    totals = per_kind.groupBy("source", "path").agg(
-        F.max("file_ts").alias("file_ts"),
-        F.sum("n").cast("bigint").alias("lines"),
-        F.sum(F.when(F.col("error_kind").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("data_rows"),
-    )
-    return totals.join(top, "path", "left").select(
-        "source", "path", "file_ts", "lines", "data_rows",
-        (F.col("lines") - F.col("data_rows")).alias("error_rows"), "top_error",
-    )
+    """Per landing file: lines, data rows, error rows and the most common error kind (ties by name); one pass over the lines."""
+    lines = reduce(DataFrame.unionByName, [
+        c.select(F.lit(s).alias("source"), "path", "file_ts", "error_kind") for s, c in classified.items()])
+    counts = lines.groupBy("source", "path").agg(
+        F.max("file_ts").alias("file_ts"), F.count(F.lit(1)).alias("lines"), F.count_if(F.col("error_kind").isNull()).alias("data_rows"),
+        *[F.count_if(F.col("error_kind") == k).alias(k) for k in ERROR_KINDS])
+    errors = F.col("lines") - F.col("data_rows")
+    first = F.array_min(F.array(*[F.struct((-F.col(k)).alias("n"), F.lit(k).alias("kind")) for k in ERROR_KINDS]))
+    return counts.select("source", "path", "file_ts", "lines", "data_rows", errors.alias("error_rows"),
+                         F.when(errors > 0, first["kind"]).alias("top_error"))
 
 
 def quarantine_rows(classified: DataFrame, source: str) -> DataFrame:

@@ -154,21 +154,3 @@ def spec_for(kind: str) -> RecordSpec:
         return SPECS[kind]
     except KeyError:
         raise ValueError(f"unknown record kind {kind!r}; expected one of {sorted(SPECS)}") from None
-
-
-def infer_kind(table_name: str | None) -> str | None:
-    """Infer a batch record kind from a destination table name.
-
-    The name must contain exactly one of the case-sensitive words
-    ``review`` and ``business``; otherwise the kind is ambiguous and None
-    is returned.
-    """
-    if table_name is None:
-        return None
-    has_review = "review" in table_name
-    has_business = "business" in table_name
-    if has_review and not has_business:
-        return "review"
-    if has_business and not has_review:
-        return "business"
-    return None

@@ -8,11 +8,11 @@ star per component around its least node.  The number of rounds grows with
 the logarithm of the longest chain, not with its length, and has no limit.
 
 Every rewrite is a grouped minimum, which combines on the map side, and one
-equi-join.  The minima are checkpointed before the join: a side that comes
+equi-join.  The minima are written before the join: a side that comes
 straight from a grouping keeps its partitioning, and adaptive execution could
-not split a hot key.  The edges are checkpointed after each round too, in the
-shared checkpoint folder, so a lost executor recomputes one step and the plan
-stays small.
+not split a hot key.  The edges are written after each rewrite too, in the
+shared checkpoint folder, so a lost executor recomputes one step, the plan
+stays small and its size estimates stay true.
 """
 
 from __future__ import annotations
@@ -20,7 +20,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.session import shared_root
+from recordflow.session import work_dir
+
+
+def _written(rows: DataFrame) -> DataFrame:
+    path = work_dir(rows.sparkSession, "components")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
@@ -29,13 +35,12 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     Edges have no direction.  Loops name their node; edges with a null end
     are ignored.  Both columns must have the same, ordered type.
     """
-    shared_root(edges.sparkSession)
     pairs = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where("u is not null and v is not null")
-    pairs = pairs.distinct().checkpoint(eager=True)
+    pairs = _written(pairs.distinct())
     links = pairs.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
     state = None
     while True:
-        links = _small_star(_large_star(links)).distinct().checkpoint(eager=True)
+        links = _written(_small_star(_large_star(links)).distinct())
         now = links.agg(
             F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.hash("u", "v")),
         ).first()
@@ -52,19 +57,20 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to the least node around it."""
     both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")).checkpoint()
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    least = _written(least)
     return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the least of them; ``u`` is the larger end."""
-    links = links.checkpoint()
-    least = links.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
+    links = _written(links)
+    least = _written(links.groupBy("u").agg(F.min("v").alias("m")))
     moved = links.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.unionByName(least.select("u", F.col("m").alias("v")))
 
 
 def component_table(labels: DataFrame) -> DataFrame:
     """(node, component, size) from (node, component) rows of all nodes."""
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")).checkpoint()
+    sizes = _written(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
     return labels.join(sizes, "component").select("node", "component", "size")

@@ -25,17 +25,18 @@ MESSAGE_SCHEMA = T.StructType(
 )
 
 
-def broker_messages(records: DataFrame) -> DataFrame:
+def broker_messages(records: DataFrame, keep_own: bool = False) -> DataFrame:
     """A broker's records (topic, partition, offset, timestamp, key, value) as message rows.
 
     The message id is the record's place in its topic; the publish time is in
-    UTC.  The broker's own columns stay, for jobs that account for partitions.
+    UTC.  With ``keep_own`` the broker's own columns stay too, for jobs that
+    account for partitions.
     """
     return records.select(
         F.col("offset").alias("msg_offset"),
         F.concat_ws("-", "topic", "partition", "offset").alias("message_id"),
         utc_instant_as_ntz(F.col("timestamp")).alias("publish_ts"),
-        *records.columns,
+        *(records.columns if keep_own else ["value"]),
     )
 
 
@@ -57,7 +58,7 @@ def read_messages(
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     if fmt == "kafka":
-        return broker_messages(reader.load())
+        return broker_messages(reader.load(), keep_own=True)
     reader = reader.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

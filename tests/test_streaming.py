@@ -202,7 +202,7 @@ def test_kafka_records_feed_the_topic_load(spark, scratch):
     rows = [(None, bytearray(PAYLOADS[i % 16]), "covid", i % 2, i // 2 + 5, start + dt.timedelta(minutes=i), 0) for i in range(32)]
     records = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
     folder = os.path.join(scratch, "topic")
-    broker_messages(records).coalesce(1).write.parquet(folder)
+    broker_messages(records, keep_own=True).coalesce(1).write.parquet(folder)
     wh = Warehouse(spark, os.path.join(scratch, "wh"))
     stream = read_messages(spark, folder, schema=spark.read.parquet(folder).schema)
     load = TopicLoad(COVID, wh, "t.covid", "t.partitions", "t.error")

@@ -164,6 +164,22 @@ def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spelling.variants(spelling.frequent_words(words, least_length=6, least_count=5), ratio=5)
 
 
+def check_copies(docs: DataFrame, copied_col: str) -> DataFrame:
+    """Every document's proof against the manifest's root, and whether its text as copied still matches it.
+
+    ``copied_col`` holds the text of the copy; the manifest is built from the documents themselves.
+    """
+    leaf = lambda text: merkle.leaf_digest(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], F.col(text))
+    changed = ~F.col("text").eqNullSafe(F.col(copied_col))  # equal texts need no second digest
+    manifest = merkle.build_manifest(
+        docs.select("doc_id", "lang", leaf("text").alias("leaf"), F.when(changed, leaf(copied_col)).alias("copied")), "doc_id", "lang")
+    proofs = manifest.prove().select("row.*", "subroot", "root", "path")
+    folded = merkle.folded_root(F.coalesce("copied", "leaf"), "path")
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_digest("path").alias("proof_sha256"),
+        folded.alias("folded_root"), (folded == F.col("root")).alias("verified"))
+
+
 def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector's close neighbours (cosine of 0.95 or more) as a count, and the group they form."""
     return vectors.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"), least_cosine=0.95)

@@ -23,11 +23,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.llm.exact import folded
 from recordflow.llm.storage import saved
 
+#: Letters of western European words.
+LETTERS = r"[A-Za-z\u00C0-\u00FF]"
 _END = "\x00"  # sorts before every letter and stands in no word
 
 
+def letter_words(docs: DataFrame, least_length: int = 6, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, word) for every unbroken run of at least ``least_length`` letters, with A-Z in lower case."""
+    runs = F.regexp_extract_all(text_col, F.lit(f"({LETTERS}{{{int(least_length)},}})"))
+    return docs.select(F.col(id_col).alias("id"), F.explode(runs).alias("run")).select("id", folded(F.col("run")).alias("word"))
+
+
 def frequent_words(words: DataFrame, least_length: int = 6, least_count: int = 5, word_col: str = "word") -> DataFrame:
     """(word, n) of every distinct word that is long and frequent enough."""
     return (

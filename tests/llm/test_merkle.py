@@ -3,7 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from recordflow.llm import merkle
+from recordflow.llm import merkle, queries
 
 
 def h(*texts):
@@ -71,3 +71,12 @@ def test_manifest_of_odd_rows(odd_docs, no_docs):
     assert len(proven) == odd_docs.count() and all(r.folded == r.root for r in proven)
     assert len({r.root for r in proven}) == 1
     assert manifest_of(no_docs.withColumnsRenamed({"id": "n", "doc_id": "id"}), "lang").prove().count() == 0
+
+
+def test_changed_copies_do_not_match_the_manifest(spark):
+    rows = [(1, "Same", "Same"), (2, "Changed", "changed"), (3, None, None), (4, None, ""), (5, "Lost", None), (6, "", "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, copy string").selectExpr(
+        "*", "'web' source", "if(doc_id < 3, 'en', null) lang", "length(text) n_chars")
+    got = {r.doc_id: r for r in queries.check_copies(docs, "copy").collect()}
+    assert {i: r.verified for i, r in got.items()} == {1: True, 2: False, 3: True, 4: False, 5: False, 6: True}
+    assert all((r.folded_root == r.root) == r.verified for r in got.values())

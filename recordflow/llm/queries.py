@@ -17,16 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm import (
-    exact, langid, licenses, lines, merkle, neighbours, packing, sentences, sharding, simhash, spelling, vectors,
+    exact, langid, licenses, lines, merkle, neighbours, packing, sentences, sharding, simhash, vectors,
 )
 from recordflow.llm.batches import few_rows
 from recordflow.llm.subwords import codec
 
 
-#: Letters of western European words.
-_LETTERS = r"[A-Za-z\u00C0-\u00FF]"
-
-
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
@@ -128,42 +124,6 @@ def exact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
-def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's proof against the manifest's root, and whether its text still matches it.
-
-    A third of the documents are checked with their text in lower case, as a
-    careless copy would hold it.
-    """
-    docs = _table(spark, tables_dir, "documents")
-    leaf = lambda text: merkle.leaf_digest(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], text)
-    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
-    copied = F.when(changed & F.col("text").isNotNull(), leaf(exact.folded(F.col("text"))))
-    manifest = merkle.build_manifest(
-        docs.select("doc_id", "lang", leaf(F.col("text")).alias("leaf"), copied.alias("copied")), "doc_id", "lang")
-    proofs = manifest.prove().select("row.*", "subroot", "root", "path")
-    folded = merkle.folded_root(F.coalesce("copied", "leaf"), "path")
-    return proofs.select(
-        "doc_id", "leaf", "subroot", "root", merkle.proof_digest("path").alias("proof_sha256"),
-        folded.alias("folded_root"), (folded == F.col("root")).alias("verified"))
-
-
-def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words that are likely misspelt, with the far more frequent word they are close to.
-
-    One letter is dropped from about every 199th word first, so that there
-    are misspellings to find.
-    """
-    docs = _table(spark, tables_dir, "documents")
-    word = exact.folded(F.col("run"))
-    runs = docs.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(f"({_LETTERS}{{6,}})"))).alias("run")).select(
-        "doc_id", word.alias("word"))
-    chance = F.crc32(F.concat(F.col("doc_id").cast("string"), F.lit(":"), F.col("word")))
-    at = (chance % F.length("word")).cast("int")
-    damaged = F.concat(F.substring("word", F.lit(1), at), F.substring("word", at + 2, F.length("word")))
-    words = runs.select(F.when(chance % 199 == 0, damaged).otherwise(F.col("word")).alias("word"))
-    return spelling.variants(spelling.frequent_words(words, least_length=6, least_count=5), ratio=5)
-
-
 def check_copies(docs: DataFrame, copied_col: str) -> DataFrame:
     """Every document's proof against the manifest's root, and whether its text as copied still matches it.
 

@@ -24,6 +24,15 @@ from pyspark.sql import functions as F
 from recordflow.llm.storage import saved
 
 _DIGEST = "_text_digest"
+#: Every document with the one that stays of its equal texts, as DuckDB SQL over the table ``documents``.
+EQUAL_TEXTS_SQL = """
+WITH folded AS (
+    SELECT doc_id, sha256(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) AS text_sha256
+    FROM documents)
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = max(doc_id) OVER same AS kept, text_sha256
+FROM folded WINDOW same AS (PARTITION BY text_sha256)
+"""
 
 
 def folded(text: Column) -> Column:

@@ -20,13 +20,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.session import work_dir
+from recordflow.session import stored
 
 
 def _written(rows: DataFrame) -> DataFrame:
-    path = work_dir(rows.sparkSession, "components")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored(rows, "components")
 
 
 def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:

@@ -10,6 +10,13 @@ from recordflow.operators.latest import latest_by_key
 from recordflow.operators.sequence import previous_in_order
 from recordflow.specs import COVID
 
+#: What ``covid_redelivered_messages`` returns, as DuckDB SQL over the landing tables.
+REDELIVERED_MESSAGES_SQL = """
+SELECT message_id, count(*) AS copies, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+       count(DISTINCT (sha256(value), publish_ts)) = 1 AS same_payload
+FROM covid_messages GROUP BY message_id HAVING count(*) >= 2
+"""
+
 FEATURES = [c for c in COVID.columns if c != "business_id"]
 # ``yyyy-MM-ddTHH:mm:ss.SSSZ``: a UTC time with milliseconds.
 UNTIL_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.([0-9]{3})Z\z"

@@ -11,6 +11,22 @@ from recordflow.functions.json import strip_one_cr
 from recordflow.operators.classify import classify_lines, parse_text
 from recordflow.specs import ERROR_KINDS, REVIEW, RecordSpec
 
+#: What ``resolve_record_kind`` returns, as DuckDB SQL over the landing tables.
+RECORD_KINDS_SQL = """
+SELECT request_id,
+       CASE WHEN contains(table_name, 'review') AND NOT contains(table_name, 'business') THEN 'review'
+            WHEN contains(table_name, 'business') AND NOT contains(table_name, 'review') THEN 'business'
+       END AS inferred_kind,
+       CASE WHEN kind IN ('review', 'business') THEN kind
+            WHEN kind IS NULL THEN
+                CASE WHEN contains(table_name, 'review') AND NOT contains(table_name, 'business') THEN 'review'
+                     WHEN contains(table_name, 'business') AND NOT contains(table_name, 'review') THEN 'business'
+                END
+       END AS kind,
+       contains(table_name, 'review') = contains(table_name, 'business') AS legacy_mismatch
+FROM load_requests
+"""
+
 
 def _parsed(lines: DataFrame) -> DataFrame:
     return parse_text(lines, strip_one_cr(F.col("value")))

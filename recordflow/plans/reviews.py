@@ -17,11 +17,22 @@ from pyspark.sql import functions as F
 from recordflow.functions.text import usable_date_text, usable_datetime, words
 from recordflow.operators.latest import latest_by_key
 from recordflow.operators.topk import top_k_per_group
+from recordflow.session import stored
 from recordflow.specs import REVIEW
 
 LINE_ORDER = ("file_ts", "path", "line_no")
 STAR_VALUES = (1.0, 2.0, 3.0, 4.0, 5.0)
 
+#: What ``duplicate_review_lines`` returns, as DuckDB SQL over the landing tables.
+REPEATED_LINES_SQL = """
+WITH g AS (
+    SELECT value, count(*) AS copies, count(DISTINCT path) AS files,
+           arg_min(path, (file_ts, path, line_no)) AS first_path,
+           arg_min(line_no, (file_ts, path, line_no)) AS first_line_no
+    FROM review_lines GROUP BY value HAVING count(*) >= 2)
+SELECT value, copies, files, first_path, first_line_no FROM g
+"""
+
 
 def dedupe_reviews(review_data: DataFrame, keep_origin: bool = False, columns: Sequence[str] | None = None) -> DataFrame:
     """One current row per review id from review data rows with their line origin.
@@ -203,24 +214,24 @@ def conflicting_review_ids(review_data: DataFrame) -> DataFrame:
 def duplicate_review_lines(lines: DataFrame) -> DataFrame:
     """Lines delivered two or more times byte for byte, and where each first appeared.
 
-    Rows are grouped on a SHA-256 digest of the text, so the shuffle moves
-    digests rather than whole texts; only the repeated texts are joined back.
+    Rows are grouped on a SHA-256 digest of the text, so texts stay out of
+    that shuffle.  The first places are stored before they meet the texts:
+    few of them are then broadcast, by their measured size, and the texts are
+    not shuffled at all.
     """
-    keyed = lines.select("path", "line_no", "file_ts", "value", F.sha2(F.col("value"), 256).alias("_d"))
-    stats = keyed.groupBy("_d").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct("path").alias("files"),
-        F.min(F.struct("file_ts", "path", "line_no")).alias("_first"),
-    ).where(F.col("copies") >= 2)
-    firsts = stats.select(
-        "_d", "copies", "files",
-        F.col("_first.file_ts").alias("_ts"), F.col("_first.path").alias("first_path"),
-        F.col("_first.line_no").alias("first_line_no"),
+    firsts = stored(
+        lines.groupBy(F.sha2("value", 256).alias("_digest")).agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.count_distinct("path").alias("files"),
+            F.min(F.struct("file_ts", "path", "line_no")).alias("_first"),
+        ).where("copies >= 2").select(
+            "_digest", "copies", "files", F.col("_first.path").alias("first_path"), F.col("_first.line_no").alias("first_line_no")),
+        "repeated-lines",
     )
-    texts = keyed.select("_d", F.col("path").alias("_p"), F.col("line_no").alias("_l"), "value")
-    joined = firsts.join(texts, (firsts["_d"] == texts["_d"]) & (F.col("first_path") == F.col("_p"))
-                         & (F.col("first_line_no") == F.col("_l")))
-    return joined.select("value", "copies", "files", "first_path", "first_line_no")
+    here = (F.col("path") == F.col("first_path")) & (F.col("line_no") == F.col("first_line_no"))
+    found = lines.select("path", "line_no", "value").join(firsts, here & (F.sha2("value", 256) == F.col("_digest")))
+    found = found.dropDuplicates(["_digest"])  # a place may itself be listed twice
+    return found.select("value", "copies", "files", "first_path", "first_line_no")
 
 
 def approx_heavy_businesses(review_data: DataFrame, min_share: float = 0.01) -> DataFrame:

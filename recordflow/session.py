@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -35,6 +35,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/recordflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` to a new folder under the shared root and read them back.
+
+    They are computed once and survive lost executors.  Their size is known
+    afterwards, and a join on them can split a hot key.
+    """
+    path = work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """The Hadoop FileSystem and Path object for ``path`` (driver-side metadata only)."""
     jvm = spark.sparkContext._jvm

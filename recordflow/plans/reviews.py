@@ -58,25 +58,53 @@ def reviews_per_business(valid: DataFrame) -> DataFrame:
     )
 
 
-def also_reviewed_businesses(valid: DataFrame, k: int = 3) -> DataFrame:
-    """Per business, the ``k`` others with the most reviewers in common; ties go to the smaller id.
+def also_reviewed_businesses(valid: DataFrame, k: int = 3, busy: int = 1000) -> DataFrame:
+    """For each business, the ``k`` others that share most reviewers with it (ties by id).
 
-    Each pair of businesses is counted once, in one direction.  Adaptive
-    execution splits the join of a reviewer of very many businesses.
+    Reviewers of up to ``busy`` businesses give one row per pair of them.
+    That would grow with the square of what a reviewer covers, so busier ones
+    are counted otherwise: businesses with the same busy reviewers form one
+    circle, and only circles are paired.  The result is exact for every ``busy``.
     """
-    reviewed = valid.select("user_id", "business_id").distinct()
-    others = reviewed.select("user_id", F.col("business_id").alias("other_business_id"))
-    pairs = reviewed.join(others, "user_id").where("business_id < other_business_id").groupBy(
-        "business_id", "other_business_id").agg(F.count(F.lit(1)).alias("shared_reviewers"))
+    reviewed = stored(valid.select("user_id", "business_id").where(
+        "user_id is not null and business_id is not null").distinct(), "reviewed")
+    busiest = stored(reviewed.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > busy).select("user_id"),
+                     "busy-reviewers")
+    circles = stored(reviewed.join(busiest, "user_id").groupBy("business_id").agg(
+        F.sort_array(F.collect_set("user_id")).alias("circle")), "circles")
+    other = lambda df: df.withColumnRenamed("business_id", "other_business_id")
+
+    few = reviewed.join(busiest, "user_id", "left_anti")
+    pairs = few.join(other(few), "user_id").where("business_id < other_business_id").groupBy(
+        "business_id", "other_business_id").agg(F.count(F.lit(1)).alias("few"))
+    pairs = pairs.join(circles, "business_id", "left").join(
+        other(circles).withColumnRenamed("circle", "other_circle"), "other_business_id", "left")
+    busy_too = F.greatest(F.size(F.array_intersect("circle", "other_circle")), F.lit(0))  # a missing circle counts as none
     a, b = F.col("business_id"), F.col("other_business_id")
-    both_ways = pairs.select("shared_reviewers", F.inline(F.array(
+    both_ways = pairs.select((F.col("few") + busy_too).alias("shared_reviewers"), F.inline(F.array(
         F.struct(a.alias("business_id"), b.alias("other_business_id")),
         F.struct(b.alias("business_id"), a.alias("other_business_id")))))
+
+    # A business that shares busy reviewers only can be among the best k only if it is among its circle's best k + 1.
     best = [F.desc("shared_reviewers"), F.asc("other_business_id")]
-    return top_k_per_group(both_ways, ["business_id"], best, k, salt_by="other_business_id").select(
+    in_circles = top_k_per_group(_circle_partners(circles, k + 1), ["circle"], best, k + 1, salt_by="other_business_id")
+    by_circle = circles.join(in_circles.drop("rank"), "circle").where("business_id != other_business_id")
+    found = both_ways.unionByName(by_circle.drop("circle")).groupBy("business_id", "other_business_id").agg(
+        F.max("shared_reviewers").alias("shared_reviewers"))
+    return top_k_per_group(found, ["business_id"], best, k, salt_by="other_business_id").select(
         "business_id", "rank", "other_business_id", "shared_reviewers")
 
 
+def _circle_partners(circles: DataFrame, k: int) -> DataFrame:
+    """(circle, other_business_id, shared_reviewers): the first ``k`` businesses of every circle that shares a reviewer."""
+    members = top_k_per_group(circles, ["circle"], [F.asc("business_id")], k, salt_by="business_id").drop("rank")
+    named = stored(circles.select("circle").distinct().select("circle", F.explode("circle").alias("user_id")), "circle-reviewers")
+    shared = named.join(named.withColumnRenamed("circle", "other_circle"), "user_id").groupBy("circle", "other_circle").agg(
+        F.count(F.lit(1)).alias("shared_reviewers"))
+    return shared.join(members.select(F.col("circle").alias("other_circle"), F.col("business_id").alias("other_business_id")),
+                       "other_circle").drop("other_circle")
+
+
 def business_star_histogram(valid: DataFrame) -> DataFrame:
     """Reviews per exact star value (1.0 to 5.0) and the rest, per business."""
     counts = [F.count_if(F.col("stars") == s).alias(f"stars_{int(s)}") for s in STAR_VALUES]

@@ -109,6 +109,24 @@ def test_also_reviewed_businesses(valid, model):
     assert got == expected
 
 
+def test_busy_reviewers_change_no_recommendation(spark):
+    rng = random.Random(8)
+    places = [f"b{i:02}" for i in range(40)]
+    rows = {("everywhere", b) for b in places} | {("nearly", b) for b in places[5:]} | {("alone", "far away")}
+    rows |= {(f"u{rng.randrange(30)}", rng.choice(places)) for _ in range(150)}
+    reviewers = defaultdict(set)
+    for user, b in rows:
+        reviewers[b].add(user)
+    expected = set()
+    for b, users in reviewers.items():
+        shared = sorted((-len(users & theirs), o) for o, theirs in reviewers.items() if o != b and users & theirs)
+        expected |= {(b, rank, o, -n) for rank, (n, o) in enumerate(shared[:3], 1)}
+    reviews = spark.createDataFrame([*rows, *rows, (None, "b01"), ("u1", None)], "user_id string, business_id string")
+    for busy in (1000, 30, 6, 0):
+        got = R.also_reviewed_businesses(reviews, busy=busy).collect()
+        assert len(got) == len(expected) and {tuple(r) for r in got} == expected
+
+
 def test_running_max_matches_a_sequential_scan(spark):
     rng = random.Random(2)
     # One key holds most rows.

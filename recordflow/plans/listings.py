@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,31 +83,70 @@ def listing_label(*parts: Column) -> Column:
     return F.trim(F.regexp_replace(joined, r"[^\p{L}\p{Nd}]+", " "))
 
 
-def similar_sets(sets: DataFrame, least: float) -> DataFrame:
+def _signature(pieces: Column, word: int) -> Column:
+    """Word ``word`` of a set's 256-bit signature, in which every piece sets one bit."""
+    bit = lambda piece: F.xxhash64(piece).bitwiseAND(F.lit(255))
+    own = F.filter(pieces, lambda piece: F.shiftright(bit(piece), 6) == word)
+    return F.aggregate(own, F.lit(0).cast("long"), lambda bits, piece: bits.bitwiseOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), bit(piece).bitwiseAND(F.lit(63)).cast("int"))))
+
+
+def _may_be_similar(rows: pd.DataFrame, least: float) -> pd.DataFrame:
+    """(a, b) of the sets in two blocks whose signatures differ in no more bits than ``least`` allows.
+
+    Sets that share ``least`` of all their pieces have at most
+    (1 - least) / (1 + least) of the sum of their sizes in only one of them, and
+    each such piece changes one bit at most.
+    """
+    rows = rows.sort_values("size", kind="stable")
+    alone = rows["i"].iloc[0] == rows["j"].iloc[0]
+    left, right = (rows, rows) if alone else (rows[rows["block"] == rows["i"]], rows[rows["block"] == rows["j"]])
+    share = (1 - least) / (1 + least)
+    words = [side[["w0", "w1", "w2", "w3"]].to_numpy().view(np.uint64) for side in (left, right)]
+    short = [np.bitwise_or.reduce(w, axis=1) for w in words]  # all bits folded to 64, to pass most pairs over quickly
+    sizes, others = left["size"].to_numpy(), right["size"].to_numpy()
+    # Limits are rounded up, and over 64 bits no more than 64 can differ.
+    own, allowed = (np.minimum(np.ceil(share * s), 64).astype(np.uint8) for s in (sizes, others))
+    first = np.searchsorted(others, sizes * least - 1e-6)
+    last = np.searchsorted(others, sizes / least + 1e-6, side="right")
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+    for n in range(len(left)):
+        start = max(first[n], n + 1) if alone else first[n]
+        near = start + np.flatnonzero(np.bitwise_count(short[1][start:last[n]] ^ short[0][n]) <= allowed[start:last[n]] + own[n])
+        differ = np.bitwise_count(words[1][near] ^ words[0][n]).sum(axis=1)
+        near = near[differ <= share * (sizes[n] + others[near]) + 1e-6]
+        if len(near):
+            found.append((np.full(len(near), n), near))
+    a, b = (np.concatenate(x) for x in zip(*found))
+    return pd.DataFrame({"a": left["number"].to_numpy()[a], "b": right["number"].to_numpy()[b]})
+
+
+def similar_sets(sets: DataFrame, least: float, block_rows: int = 1 << 14) -> DataFrame:
     """(a, b, similarity) of all pairs of ``sets`` (id, pieces) whose shared pieces are ``least`` of all their pieces.
 
-    Sets that similar must share one of their rarest pieces: of n pieces, at
-    most n * (1 - least) can be missing from the other set, so one more than
-    that, taken from the rarest up, holds a common one.  Only sets that meet
-    there are compared, and each pair only at the rarest piece that both have.
+    The sets of a language share most of their pieces with very many others, so
+    no piece tells which ones to compare.  Instead the sets are dealt into blocks
+    of about ``block_rows``, and every two blocks meet in a task that compares
+    signatures of 256 bits, which takes a few nanoseconds a pair.  The few pairs
+    that remain are compared piece by piece.  Work grows with the square of the
+    number of sets, memory doesn't.
     """
-    shared_root(sets.sparkSession)
-    sets = sets.where("size(pieces) > 0").checkpoint()
-    pieces = sets.select("id", F.explode("pieces").alias("piece"))
-    counts = pieces.groupBy("piece").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    # Rarest first; a set is as long as its text, so its pieces fit in a row.
-    ordered = pieces.join(counts, "piece").groupBy("id").agg(
-        F.sort_array(F.collect_list(F.struct("n", "piece")))["piece"].alias("pieces"))
-    size = F.size("pieces")
-    front = F.slice("pieces", F.lit(1), F.floor(size * (1 - least) + 1e-9).cast("int") + 1)
-    filed = ordered.select("id", "pieces", front.alias("front")).select("*", F.explode("front").alias("piece")).checkpoint()
-    left, right = (filed.select("piece", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "pieces", "front")]) for side in "ab")
-    small, large = F.least(F.size("pieces_a"), F.size("pieces_b")), F.greatest(F.size("pieces_a"), F.size("pieces_b"))
-    met = left.join(right, "piece").where(F.col("id_a") < F.col("id_b")).where(small >= least * large - 1e-9).where(
-        F.get(F.array_intersect("front_a", "front_b"), F.lit(0)) == F.col("piece"))
+    spark = sets.sparkSession
+    shared_root(spark)
+    sets = sets.where("size(pieces) > 0").withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    blocks = max(8, -(-sets.count() // block_rows))
+    signed = sets.select("number", F.size("pieces").alias("size"), *[_signature(F.col("pieces"), w).alias(f"w{w}") for w in range(4)],
+                         F.pmod(F.xxhash64("number"), F.lit(blocks)).cast("int").alias("block")).checkpoint()
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    meeting = signed.withColumn("other", other).select("*", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    tasks = min(blocks * (blocks + 1) // 2, 2000)
+    met = meeting.drop("other").repartition(tasks, "i", "j").groupBy("i", "j").applyInPandas(
+        lambda rows: _may_be_similar(rows, least), "a long, b long").checkpoint()
+    side = lambda name: sets.select(F.col("number").alias(name), F.col("id").alias(f"id_{name}"), F.col("pieces").alias(f"pieces_{name}"))
     common = F.size(F.array_intersect("pieces_a", "pieces_b"))
     similarity = common / (F.size("pieces_a") + F.size("pieces_b") - common)
-    return met.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), similarity.alias("similarity")).where(
+    return met.join(side("a"), "a").join(side("b"), "b").select(
+        F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"), similarity.alias("similarity")).where(
         F.col("similarity") >= least)
 
 

@@ -7,7 +7,9 @@ import random
 import re
 
 from recordflow.plans.geo import nearest_competitors
-from recordflow.plans.listings import business_attributes, duplicate_listings, load_listings_with_extras, reviews_with_listing_then
+from recordflow.plans.listings import (
+    business_attributes, duplicate_listings, load_listings_with_extras, reviews_with_listing_then, similar_sets,
+)
 from recordflow.sources.tables import Warehouse
 from recordflow.specs import BUSINESS
 
@@ -80,6 +82,16 @@ def test_doubled_listings_match_all_pairs(spark):
         assert len(expected) > 100 and got == expected
 
 
+def test_similar_sets_meet_across_blocks(spark):
+    """Sets of few common pieces, so that every piece is in many of them."""
+    rng = random.Random(6)
+    sets = {f"{i:03}": set(rng.sample("abcdefghijklmnop", rng.randint(0, 12))) for i in range(300)}
+    df = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "id string, pieces array<string>")
+    expected = {(a, b): len(s & t) / len(s | t) for a, s in sets.items() for b, t in sets.items() if a < b and len(s & t) >= 0.7 * len(s | t) > 0}
+    found = similar_sets(df, 0.7, block_rows=25).collect()
+    assert len(found) == len(expected) > 100 and {(r.a, r.b): r.similarity for r in found} == expected
+
+
 def plain_competitors(rows, k):
     found = {}
     for a in rows:

@@ -36,6 +36,11 @@ def write_loads(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(LOAD_ID).parquet(path)
 
 
+def write_many_loads(rows: DataFrame, path: str) -> None:
+    """``write_loads`` for rows of many loads: each load's rows meet in one task, or in several if they are many."""
+    write_loads(rows.hint("rebalance", LOAD_ID), path)
+
+
 def read_loads(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All rows of a table with their load id; none if nothing was written yet."""
     full = T.StructType([*schema.fields, T.StructField(LOAD_ID, T.StringType())])

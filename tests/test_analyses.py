@@ -256,6 +256,36 @@ def test_snapshot_merges_equal_one_pass(spark, sf001, scratch):
     assert bag(history.read().select(*cols)) == bag(one_pass.select(*cols))
 
 
+def test_many_snapshots_take_no_more_jobs_than_few(spark, scratch):
+    """Made-up listings whose stars change now and then; the later snapshots are merged in a second run."""
+    import datetime as dt
+    import json
+
+    from recordflow.plans.snapshots import BusinessHistory, BusinessState, apply_snapshots
+
+    def lines(snapshots):
+        blank = dict.fromkeys(c for c in BUSINESS.source_keys)
+        return spark.createDataFrame(
+            [(dt.datetime(2022, 1, 1 + day), f"p{day}", n, json.dumps(blank | {"business_id": f"b{n}", "stars": day // (n + 2)}))
+             for day in snapshots for n in range(4) if (day + n) % 5],
+            "file_ts timestamp_ntz, path string, line_no long, value string")
+
+    tables = [BusinessState(spark, f"{scratch}/state"), BusinessHistory(spark, f"{scratch}/history")]
+    jobs = []
+    for run, snapshots in enumerate([range(2), range(1, 20)]):
+        for table in tables:
+            spark.sparkContext.setJobGroup(f"{scratch}-{run}", "merge")
+            apply_snapshots(lines(snapshots), table)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{scratch}-{run}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[1] < 2 * jobs[0]
+    rows = classify_lines(lines(range(20)), BUSINESS).where("error_kind is null")
+    bag = lambda df: sorted(map(str, df.collect()))
+    assert bag(tables[0].read()) == bag(B.business_latest_state(rows))
+    one_pass = B.business_history(rows)
+    assert bag(tables[1].read().select(*one_pass.columns)) == bag(one_pass)
+
+
 def test_components_match_union_find(spark):
     from recordflow.operators.components import component_table, connected_components
 

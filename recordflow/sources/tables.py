@@ -255,9 +255,16 @@ class KeyedTable(VersionedTable):
         self.order = list(order)
 
     def merge(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Merge ``rows``, which hold the table's columns; the same load id replaces what it merged before."""
-        newest = latest_by_key(rows.select(*self.schema.names), [self.key], self.order)
-        write_loads(newest.withColumn(LOAD_ID, F.lit(load_id or new_load_id())), self._folder(self._version()))
+        """Merge ``rows``, which hold the table's columns; the same load id replaces what it merged before.
+
+        Rows may instead carry their own ``_load_id`` column, for one merge that serves several loads.
+        """
+        folder = self._folder(self._version())
+        if load_id is None and LOAD_ID in rows.columns:
+            write_many_loads(latest_by_key(rows.select(*self.schema.names, LOAD_ID), [self.key, LOAD_ID], self.order), folder)
+        else:
+            newest = latest_by_key(rows.select(*self.schema.names), [self.key], self.order)
+            write_loads(newest.withColumn(LOAD_ID, F.lit(load_id or new_load_id())), folder)
 
     def compact(self) -> None:
         """Keep one stored row per key."""

@@ -6,7 +6,10 @@ import math
 import random
 import re
 
-from recordflow.plans.geo import nearest_competitors
+import numpy as np
+import pandas as pd
+
+from recordflow.plans.geo import _reach, _within_reach, nearest_competitors
 from recordflow.plans.listings import (
     business_attributes, duplicate_listings, load_listings_with_extras, reviews_with_listing_then, similar_sets,
 )
@@ -124,3 +127,32 @@ def test_nearest_competitors_match_all_pairs(spark):
     assert got.keys() == expected.keys()
     for key, (distance, competitor) in expected.items():
         assert abs(got[key][0] - distance) < 1e-6 and (got[key][1] == competitor or distance > 0), key
+
+
+def test_competitors_are_found_across_blocks(spark):
+    """Dense towns, a crowd at one spot and far places, in blocks that hold a few of them each."""
+    rng = random.Random(8)
+    towns = [(40.7, -74.0), (-33.9, 151.2), (0.0, 180.0)]
+    rows = [(f"c{i:02}", 1, 10.0, 20.0, {"Bars", "Food"}) for i in range(20)]
+    for i in range(400):
+        lat, lon = rng.choice(towns) if i % 20 else (rng.uniform(-90, 90), rng.uniform(-180, 179))
+        lon += rng.choice([-1, 1]) * rng.random() / 100
+        rows.append((f"{i:03}", 1, lat + rng.random() / 100 if lat < 89 else lat, lon - 360 * (lon > 180), set(rng.sample(["Bars", "Food", "Pets"], 2))))
+    df = spark.createDataFrame([(i, o, a, b, ", ".join(sorted(c))) for i, o, a, b, c in rows],
+                               "business_id string, is_open long, latitude double, longitude double, categories string")
+    got = {(r.business_id, r["rank"]): (r.distance_km, r.competitor_id) for r in nearest_competitors(df, block_rows=16).collect()}
+    expected = plain_competitors(rows, 3)
+    assert got.keys() == expected.keys()
+    for key, (distance, competitor) in expected.items():
+        assert abs(got[key][0] - distance) < 1e-6 and got[key][1] == competitor, key
+
+
+def test_competitor_search_keeps_few_places_in_a_dense_town():
+    rng = random.Random(9)
+    town = pd.DataFrame({"category": "Bars", "_nth": 1, "_block": 0, "business_id": [f"{i:04}" for i in range(3000)],
+                         "latitude": [rng.random() / 1000 for _ in range(3000)], "longitude": [rng.random() / 1000 for _ in range(3000)]})
+    rad = math.pi / 180
+    town["_x"], town["_y"], town["_z"] = (np.cos(town.latitude * rad) * np.cos(town.longitude * rad),
+                                          np.cos(town.latitude * rad) * np.sin(town.longitude * rad), np.sin(town.latitude * rad))
+    found = _within_reach(_reach(town, 4), town, 4)
+    assert 4 * 3000 <= len(found) < 4.1 * 3000

@@ -48,7 +48,7 @@ class LoadResult:
 
 def error_rows(classified: DataFrame, spec: RecordSpec, columns: tuple[str, ...] = ("error",),
                raw: str = "value") -> DataFrame:
-    """The rejected records as error-table rows with the chosen columns."""
+    """The rejected records as error-table rows with the chosen columns, and with their load id if they carry one."""
     bad = classified.where(F.col("error_kind").isNotNull())
     exprs = {
         "error": F.col("error"),
@@ -59,7 +59,7 @@ def error_rows(classified: DataFrame, spec: RecordSpec, columns: tuple[str, ...]
     unknown = [c for c in columns if c not in exprs]
     if unknown or "error" not in columns:
         raise ValueError(f"error columns must include 'error' and come from {ERROR_COLUMNS}")
-    return bad.select(*[exprs[c].alias(c) for c in columns])
+    return bad.select(*[exprs[c].alias(c) for c in columns], *[c for c in bad.columns if c == LOAD_ID])
 
 
 def write_outcomes(classified: DataFrame, spec: RecordSpec, warehouse: Warehouse, table: str,

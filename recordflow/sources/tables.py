@@ -270,20 +270,13 @@ class KeyedTable(VersionedTable):
         """Keep one stored row per key."""
         self.replace(self.read().withColumn(LOAD_ID, F.lit("compacted")))
 
-    def _loads(self) -> DataFrame:
+    def loads(self) -> DataFrame:
+        """All stored rows with the id of the load that merged them; ``compact`` gives the rows it keeps the id ``compacted``."""
         return read_loads(self.spark, self._folder(self._version()), self.schema)
 
-    def loaded(self, load_id: str) -> DataFrame:
-        """The rows that one load merged."""
-        return self._loads().where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
-
-    def loaded_before(self, load_id: str) -> DataFrame:
-        """All rows of loads whose ids sort before ``load_id``; those that ``compact`` joined count as earlier."""
-        return self._loads().where((F.col(LOAD_ID) < load_id) | (F.col(LOAD_ID) == "compacted")).drop(LOAD_ID)
-
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or of the ``keys`` (a table with the key's column)."""
-        rows = self._loads().drop(LOAD_ID)
+        rows = self.loads().drop(LOAD_ID)
         if keys is not None:
             rows = rows.join(keys, self.key, "left_semi")
         return latest_by_key(rows, [self.key], self.order)

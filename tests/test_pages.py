@@ -65,3 +65,22 @@ def test_pages_equal_one_pass_over_everything(spark, tmp_path):
     assert wh.read("test.error").count() == bad
     run(DAYS[1])  # repeating a finished day changes nothing
     assert set(found()) == expected and wh.read("test.error").count() == bad
+
+
+def test_days_taken_together_store_what_single_runs_do(spark, tmp_path):
+    write_files(str(tmp_path), random.Random(3))
+    globs = f"{tmp_path}/review/*/*", f"{tmp_path}/business/*/*"
+    stored, jobs = {}, {}
+    for name, batches in (("single", [[day] for day in DAYS]), ("together", [DAYS]), ("late", [DAYS[:1], DAYS[1:], DAYS[:2]])):
+        wh = Warehouse(spark, str(tmp_path / name))
+        pages = BusinessPages(wh)
+        spark.sparkContext.setJobGroup(name, name)
+        for days in batches:
+            pages.run_days(days, *globs)
+        jobs[name] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+        tables = [t.loads() for t in (pages.reviews, pages.listings, pages.pages)] + [
+            spark.read.parquet(pages.totals), wh.read("test.error", with_load_id=True)]
+        stored[name] = [sorted(map(str, t.select(*sorted(t.columns)).collect())) for t in tables]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert all(stored["single"]) and stored["single"] == stored["together"] == stored["late"]
+    assert jobs["together"] < jobs["single"] / 2  # one pass, not one per day

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.text import NON_WORD
 from recordflow.plans.reviews import STAR_VALUES
-from recordflow.session import shared_root
+from recordflow.session import stored
 
 
 def rated_reviews(valid_with_origin: DataFrame) -> DataFrame:
@@ -47,13 +47,24 @@ def median_class(probabilities: Column, classes: int = 5) -> Column:
 
 
 def train_star_model(train: DataFrame, model_path: str | None = None) -> PipelineModel:
-    """Fit the star model on ``train`` and save it to ``model_path`` when given."""
-    model = star_model_pipeline().fit(train.withColumn("_label", F.col("stars") - 1))
+    """Fit the star model on reviews ``with_terms`` and save it to ``model_path`` when given.
+
+    The model takes reviews with their text.
+    """
+    *text_stages, idf, classifier = star_model_pipeline().getStages()
+    weights = idf.fit(train)
+    labelled = weights.transform(train).select("_features", (F.col("stars") - 1).alias("_label"))
+    model = PipelineModel([*text_stages, weights, classifier.fit(labelled)])
     if model_path:
         model.write().overwrite().save(model_path)
     return model
 
 
+def with_terms(reviews: DataFrame) -> DataFrame:
+    """Reviews with their hashed words, as the star model counts them, in place of their text."""
+    return PipelineModel(star_model_pipeline().getStages()[:-2]).transform(reviews).drop("text", "_words")
+
+
 def predict_review_stars(valid_with_origin: DataFrame, cutoff: str = "2022-03-15 00:00:00",
                          model_path: str | None = None) -> DataFrame:
     """Train on reviews landed before ``cutoff`` and predict the stars of those landed at or after it.
@@ -61,11 +72,10 @@ def predict_review_stars(valid_with_origin: DataFrame, cutoff: str = "2022-03-15
     Only the earlier reviews are used for training; the fitted model is
     saved to ``model_path`` when given.  Predictions lie in [1, 5].
     """
-    shared_root(valid_with_origin.sparkSession)
-    # Fitting passes over the data several times; cut the lineage once so the
-    # reviews are parsed and deduplicated a single time.
-    rated = rated_reviews(valid_with_origin).select("review_id", "text", "stars", "file_ts").checkpoint(eager=True)
+    # Fitting passes over the data many times.  So the reviews are parsed and their words hashed once, and read
+    # back in few large parts: in every pass each part sends its own copy of all the model's coefficients.
+    rated = stored(with_terms(rated_reviews(valid_with_origin).select("review_id", "text", "stars", "file_ts")), "rated-reviews")
     cut = F.lit(cutoff).cast("timestamp_ntz")
     model = train_star_model(rated.where(F.col("file_ts") < cut), model_path)
-    scored = model.transform(rated.where(F.col("file_ts") >= cut))
+    scored = PipelineModel(model.stages[-2:]).transform(rated.where(F.col("file_ts") >= cut))
     return scored.select("review_id", median_class(F.col("_prob")).alias("predicted"))

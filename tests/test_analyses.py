@@ -367,6 +367,24 @@ def test_star_model_beats_mean_on_later_reviews(spark, sf001, scratch):
     assert os.path.isdir(os.path.join(scratch, "model"))
 
 
+def test_star_model_is_fitted_on_terms_and_takes_texts(spark, scratch):
+    """Made-up reviews: their words are hashed once, and the saved model gives the same predictions from the texts."""
+    from pyspark.ml import PipelineModel
+    from pyspark.sql import functions as F
+
+    from recordflow.plans.ml import median_class, predict_review_stars, with_terms
+
+    words = {1.0: "awful cold", 3.0: "plain fine", 5.0: "lovely warm"}
+    rows = [(f"r{i}", f"{words[s]} food {i % 7}", s, 1 + i % 4) for i, s in enumerate([1.0, 3.0, 5.0] * 40)]
+    reviews = spark.createDataFrame(rows, "review_id string, text string, stars double, month int").select(
+        "review_id", "text", "stars", F.expr("cast(make_date(2022, month, 1) as timestamp_ntz)").alias("file_ts"))
+    assert with_terms(reviews).columns == ["review_id", "stars", "file_ts", "_tf"]
+    got = {r.review_id: r.predicted for r in predict_review_stars(reviews, model_path=f"{scratch}/model").collect()}
+    assert got == {i: s for i, _, s, month in rows if month == 4}
+    scored = PipelineModel.load(f"{scratch}/model").transform(reviews.where("month(file_ts) = 4"))
+    assert got == {r.review_id: r.p for r in scored.select("review_id", median_class(F.col("_prob")).alias("p")).collect()}
+
+
 def test_geo_clusters_cover_located_businesses(latest):
     from pyspark.sql import functions as F
 

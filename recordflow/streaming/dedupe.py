@@ -1,15 +1,33 @@
-"""Dropping redelivered messages from a stream."""
+"""Dropping redelivered messages from a stream.
+
+Spark's ``dropDuplicates`` remembers the keys of a stream, but keeps any of
+the copies that one micro-batch holds.  So it sees only the keys here and tells
+which of them are new; each micro-batch then picks the first copy of those.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
+
+
+class FirstDeliveries(NamedTuple):
+    """A stream for ``start_batches``, whose micro-batches hold only the first message of each key."""
 
+    marked: DataFrame  # (key, copy): a row for every message, and one without a copy for every new key
+    order: str
 
-def first_deliveries(messages: DataFrame, key: str = "message_id", order: str = "msg_offset") -> DataFrame:
+    def pick(self, batch: DataFrame) -> DataFrame:
+        """The messages of a micro-batch of ``marked`` that count."""
+        place = F.col(f"copy.{self.order}")
+        first = F.min_by("copy", F.when(F.col("copy").isNotNull(), F.struct(place.isNull(), place)))  # without a place: last
+        return batch.groupBy("key").agg(first.alias("first"), F.count_if(F.col("copy").isNull()).alias("new")).where(
+            "new > 0").select("first.*")
+
+
+def first_deliveries(messages: DataFrame, key: str = "message_id", order: str = "msg_offset") -> FirstDeliveries:
     """The message with the least ``order`` for each ``key`` of a stream that arrives in that order.
 
     Of copies in one micro-batch the first counts, and later micro-batches add
@@ -17,15 +35,6 @@ def first_deliveries(messages: DataFrame, key: str = "message_id", order: str =
     every key for good; for a long stream choose its RocksDB store, which keeps
     them on disk.
     """
-
-    def first(_: tuple, copies: Iterator[pd.DataFrame], seen: GroupState) -> Iterator[pd.DataFrame]:
-        if not seen.exists:
-            least = None
-            for part in copies:
-                best = part.nsmallest(1, order)
-                least = best if least is None or best[order].iloc[0] < least[order].iloc[0] else least
-            seen.update((True,))
-            yield least
-
-    return messages.groupBy(key).applyInPandasWithState(
-        first, messages.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    keys = messages.select(F.col(key).alias("key"))
+    copies = messages.select(F.col(key).alias("key"), F.struct(*messages.columns).alias("copy"))
+    return FirstDeliveries(copies.unionByName(keys.dropDuplicates(), allowMissingColumns=True), order)

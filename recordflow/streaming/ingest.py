@@ -20,6 +20,7 @@ from recordflow.sources.messages import read_messages
 from recordflow.sources.tables import Warehouse
 from recordflow.specs import RecordSpec
 from recordflow.streaming.batches import start_batches
+from recordflow.streaming.dedupe import FirstDeliveries
 
 
 class StreamLoad:
@@ -57,7 +58,7 @@ class StreamLoad:
                        self.error_columns, self.data_extra, self._after_data_write,
                        lambda classified: self._account(classified, load_id))
 
-    def start(self, stream: DataFrame, checkpoint: str, *, available_now: bool = True,
+    def start(self, stream: DataFrame | FirstDeliveries, checkpoint: str, *, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:
         """Start the load; with ``available_now`` it stops once the input present at start is consumed."""
         return start_batches(stream, self.write_batch, checkpoint, available_now, processing_time)

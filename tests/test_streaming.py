@@ -13,6 +13,7 @@ from recordflow.operators.classify import classify_messages
 from recordflow.sources.messages import broker_messages, read_messages
 from recordflow.sources.tables import Warehouse
 from recordflow.specs import COVID
+from recordflow.streaming.batches import start_batches
 from recordflow.streaming.bursts import UpdateBursts
 from recordflow.streaming.dedupe import first_deliveries
 from recordflow.streaming.ingest import StreamLoad, stream_messages
@@ -196,6 +197,23 @@ def test_only_the_first_delivery_counts(spark, scratch):
     assert sorted((r.message_id, r.business_id) for r in wh.read("t.covid").collect()) == sorted(first.items())
 
 
+def test_first_deliveries_of_odd_messages_without_python(spark, scratch, capsys):
+    # Made-up messages without an id or a place, and one that comes twice; a message without a place comes last.
+    rows = [[(5, None, b"late"), (3, None, b"null id"), (None, "a", b"no place"), (4, "a", b"a"), (None, "b", b"b"), (6, "c", b"c"), (6, "c", b"c")],
+            [(7, None, b"again"), (8, "b", b"again"), (9, "d", None)]]
+    topic, found = os.path.join(scratch, "topic"), []
+    for k, part in enumerate(rows):
+        df = spark.createDataFrame(part, "msg_offset long, message_id string, value binary")
+        df.selectExpr("msg_offset", "message_id", "timestamp_ntz'2022-03-01' publish_ts", "value").repartition(3).write.mode("append").parquet(topic)
+        query = start_batches(first_deliveries(stream_messages(spark, topic)), lambda batch, _: found.append(
+            {(r.msg_offset, r.message_id, r.value and bytes(r.value)) for r in batch.collect()}), os.path.join(scratch, "ck"))
+        query.awaitTermination()
+        query.explain()
+    assert found == [{(3, None, b"null id"), (4, "a", b"a"), (None, "b", b"b"), (6, "c", b"c")}, {(9, "d", None)}]
+    plan = capsys.readouterr().out
+    assert "Deduplicate" in plan and "Pandas" not in plan
+
+
 def test_kafka_records_feed_the_topic_load(spark, scratch):
     # A made-up table with the columns of Spark's Kafka source.
     start = dt.datetime(2022, 3, 1, tzinfo=dt.timezone.utc)

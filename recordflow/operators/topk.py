@@ -1,11 +1,10 @@
 """Exact top-k rows per group without putting a whole group in one task.
 
-A plain ``row_number`` window sorts each group inside one task, which fails
-when one group holds a large share of the rows.  Here rows are first ranked
-within (group, salt) slices, where the salt is a hash of a tie-breaking
-column, and only the best ``k`` of each slice survive; the final ranking
-then sees at most ``k * salts`` rows per group.  The result is exact because
-every member of a group's top k is in the top k of its own slice.
+Spark applies a limit on ``row_number`` before the shuffle already: every task
+keeps only its own best ``k`` rows of each group.  So the final ranking sees at
+most ``k`` rows per group and task, however large a group is, and few rows are
+shuffled.  Spark does so for ``k`` up to
+``spark.sql.optimizer.windowGroupLimitThreshold`` (1000).
 """
 
 from __future__ import annotations
@@ -16,21 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int,
-                    salt_by: str, salts: int = 64, rank_col: str = "rank") -> DataFrame:
+def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """Keep the first ``k`` rows of each group by ``order`` and number them 1..k.
 
     ``order`` must be a total order within a group (add a unique tie-breaker)
-    so that the ranks are deterministic.  ``salt_by`` names a column that
-    spreads a group's rows across ``salts`` slices.
+    so that the ranks are deterministic.
     """
-    salt = F.pmod(F.xxhash64(F.col(salt_by)), F.lit(salts))
-    sliced = Window.partitionBy(*groups, "_rf_salt").orderBy(*order)
-    candidates = (
-        df.withColumn("_rf_salt", salt)
-        .withColumn("_rf_slice_rank", F.row_number().over(sliced))
-        .where(F.col("_rf_slice_rank") <= k)
-        .drop("_rf_salt", "_rf_slice_rank")
-    )
-    final = Window.partitionBy(*groups).orderBy(*order)
-    return candidates.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= k)
+    in_order = Window.partitionBy(*groups).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(in_order)).where(F.col(rank_col) <= k)

@@ -73,7 +73,7 @@ def category_review_counts(valid: DataFrame, latest: DataFrame) -> DataFrame:
 def top_businesses_per_city(valid: DataFrame, latest: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most reviewed businesses of each (state, city)."""
     per = _per_business(valid).join(latest.select("business_id", "state", "city", "name"), "business_id")
-    top = top_k_per_group(per, ["state", "city"], [F.col("_n").desc(), F.col("business_id").asc()], k, "business_id")
+    top = top_k_per_group(per, ["state", "city"], [F.col("_n").desc(), F.col("business_id").asc()], k)
     return top.select("state", "city", F.col("rank").cast("int").alias("rank"), "business_id", "name",
                       F.col("_n").alias("reviews"))
 

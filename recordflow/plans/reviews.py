@@ -87,17 +87,19 @@ def also_reviewed_businesses(valid: DataFrame, k: int = 3, busy: int = 1000) ->
 
     # A business that shares busy reviewers only can be among the best k only if it is among its circle's best k + 1.
     best = [F.desc("shared_reviewers"), F.asc("other_business_id")]
-    in_circles = top_k_per_group(_circle_partners(circles, k + 1), ["circle"], best, k + 1, salt_by="other_business_id")
+    in_circles = top_k_per_group(_circle_partners(circles, k + 1), ["circle"], best, k + 1)
     by_circle = circles.join(in_circles.drop("rank"), "circle").where("business_id != other_business_id")
-    found = both_ways.unionByName(by_circle.drop("circle")).groupBy("business_id", "other_business_id").agg(
+    # Only the best k pairs meet those of the circles: what circles add, or repeat with a lower count, lifts no other pair.
+    best_pairs = top_k_per_group(both_ways, ["business_id"], best, k).drop("rank")
+    found = best_pairs.unionByName(by_circle.drop("circle")).groupBy("business_id", "other_business_id").agg(
         F.max("shared_reviewers").alias("shared_reviewers"))
-    return top_k_per_group(found, ["business_id"], best, k, salt_by="other_business_id").select(
+    return top_k_per_group(found, ["business_id"], best, k).select(
         "business_id", "rank", "other_business_id", "shared_reviewers")
 
 
 def _circle_partners(circles: DataFrame, k: int) -> DataFrame:
     """(circle, other_business_id, shared_reviewers): the first ``k`` businesses of every circle that shares a reviewer."""
-    members = top_k_per_group(circles, ["circle"], [F.asc("business_id")], k, salt_by="business_id").drop("rank")
+    members = top_k_per_group(circles, ["circle"], [F.asc("business_id")], k).drop("rank")
     named = stored(circles.select("circle").distinct().select("circle", F.explode("circle").alias("user_id")), "circle-reviewers")
     shared = named.join(named.withColumnRenamed("circle", "other_circle"), "user_id").groupBy("circle", "other_circle").agg(
         F.count(F.lit(1)).alias("shared_reviewers"))
@@ -138,7 +140,7 @@ def user_review_activity(valid: DataFrame) -> DataFrame:
 def top_useful_reviews(valid: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most useful reviews of each business (ties by review id)."""
     rated = valid.where(F.col("useful").isNotNull()).select("business_id", "review_id", "useful", "stars")
-    top = top_k_per_group(rated, ["business_id"], [F.col("useful").desc(), F.col("review_id").asc()], k, "review_id")
+    top = top_k_per_group(rated, ["business_id"], [F.col("useful").desc(), F.col("review_id").asc()], k)
     return top.select("business_id", F.col("rank").cast("int").alias("rank"), "review_id", "useful", "stars")
 
 
@@ -174,7 +176,7 @@ def review_term_frequencies(valid: DataFrame, k: int = 20) -> DataFrame:
     per_word = marked.groupBy("stars", F.col("_w.word").alias("word")).agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_if("_w.first").alias("reviews")
     )
-    top = top_k_per_group(per_word, ["stars"], [F.col("occurrences").desc(), F.col("word").asc()], k, "word")
+    top = top_k_per_group(per_word, ["stars"], [F.col("occurrences").desc(), F.col("word").asc()], k)
     return top.select("stars", F.col("rank").cast("int").alias("rank"), "word", "occurrences", "reviews")
 
 

@@ -7,10 +7,12 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import rules_model as M
 from recordflow.operators.classify import classify_lines, classify_messages
 from recordflow.operators.running import running_max
+from recordflow.operators.topk import top_k_per_group
 from recordflow.plans import business as B
 from recordflow.plans import covid as C
 from recordflow.plans import joined as J
@@ -127,6 +129,22 @@ def test_busy_reviewers_change_no_recommendation(spark):
         assert len(got) == len(expected) and {tuple(r) for r in got} == expected
 
 
+def test_top_k_shuffles_only_the_best_rows_of_each_task(spark, capsys):
+    rng = random.Random(4)
+    # One group holds most rows; a missing group is a group too, and missing values come last.
+    rows = [(None if i % 50 == 0 else "hot" if i % 5 else f"g{i % 7}", rng.choice([None, 1, 2, 3]), i) for i in range(2000)]
+    expected = set()
+    for group in {g for g, _, _ in rows}:
+        best = sorted(((-(v or 0), i) for g, v, i in rows if g == group))[:3]
+        expected |= {(group, i, rank) for rank, (_, i) in enumerate(best, 1)}
+    top = top_k_per_group(spark.createDataFrame(rows, "g string, v int, i int").repartition(5), ["g"], [F.desc("v"), F.asc("i")], 3)
+    top.explain()
+    ranking, *before = capsys.readouterr().out.split("Exchange hashpartitioning")
+    assert "Window" in ranking and len(before) == 1 and "WindowGroupLimit" in before[0]
+    got = [(r.g, r.i, r["rank"]) for r in top.collect()]
+    assert len(got) == len(expected) and set(got) == expected
+
+
 def test_running_max_matches_a_sequential_scan(spark):
     rng = random.Random(2)
     # One key holds most rows.

stream_covid_update_bursts: shuffle only the columns that bursts need

Symptom: The report of bursts took 5257 CPU seconds a GB, 4603 of them in Python workers that dropped redelivered messages. The change to first_deliveries ended that, but the shuffles still carried whole messages.
Evidence: A broker's own columns (topic, partition, offset, timestamp, key) went through the shuffle that picks the first copy of each message, though bursts use only the publish time and the payload.
Fix: The stream is narrowed to the message id, its place, the publish time and the payload before redelivered messages are dropped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1366 -> 553 s, shuffle 0.07 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.06 GB, longest task 8 -> 2 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 3085 -> 718 s, shuffle 0.37 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.33 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 218 -> 252 MB; with hot keys, at 1 GB of input CPU 1163 -> 485 s, shuffle 0.07 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.06 GB, longest task 8 -> 2 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -48,7 +48,8 @@ class UpdateBursts:
         self.warehouse.append(joined_groups(alone, self.gap), self.table, load_id)
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        return start_batches(first_deliveries(stream), self.write_batch, checkpoint, available_now)
+        messages = stream.select("message_id", "msg_offset", "publish_ts", "value")  # a broker's own columns need no shuffle
+        return start_batches(first_deliveries(messages), self.write_batch, checkpoint, available_now)
 
     def read(self) -> DataFrame:
         """All bursts as they stand now."""

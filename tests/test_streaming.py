@@ -257,3 +257,20 @@ def test_bursts_do_not_depend_on_batches(spark, scratch):
             bursts.start(stream_messages(spark, topic, max_files_per_trigger=1), os.path.join(scratch, f"ck{files}")).awaitTermination()
         got = [tuple(r) for r in bursts.read().collect()]
         assert len(got) == len(expected) > 5 and set(got) == expected
+
+
+def test_bursts_of_odd_messages_read_only_what_they_need(spark, scratch, capsys):
+    # Made-up updates 40 minutes apart: one without a time, one rejected, one redelivered with another payload.
+    rows = [(i, f"m{i}", None if i == 2 else dt.datetime(2022, 3, 1) + dt.timedelta(minutes=40 * i), bytearray(PAYLOADS[0]), "x") for i in range(9)]
+    rows[6] = (6, "m6", rows[6][2], bytearray(PAYLOADS[-1]), "x")
+    rows.append((9, "m6", rows[6][2], bytearray(PAYLOADS[0]), "x"))
+    df = spark.createDataFrame(rows, "msg_offset long, message_id string, publish_ts timestamp_ntz, value binary, headers string")
+    topic = os.path.join(scratch, "topic")
+    df.repartition(3).write.parquet(topic)
+    bursts = UpdateBursts(Warehouse(spark, os.path.join(scratch, "wh")), "t.bursts")
+    query = bursts.start(read_messages(spark, topic, schema=df.schema), os.path.join(scratch, "ck"))
+    query.awaitTermination()
+    assert [tuple(r) for r in bursts.read().collect()] == [("b0", rows[3][2], rows[5][2], 3)]
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "value" in plan and "headers" not in plan and "Pandas" not in plan
